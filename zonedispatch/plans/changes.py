@@ -235,3 +235,139 @@ def apply_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     start = keyed.last_id((orders, "order_id"), (assignments, "order_id"))
     new = apply_feed(orders, feed, "order_id", ORDER_FIELDS, start)
     return _persist_one(spark, "apply_order_feed", "delivery_orders", new)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_TOP_ORDER_ID = """(SELECT coalesce(max(order_id), 0)
+   FROM (SELECT order_id FROM delivery_orders UNION ALL SELECT order_id FROM assignments))"""
+_TOP_COURIER_ID = "(SELECT coalesce(max(courier_id), 0) FROM couriers)"
+
+SEQUENTIAL_IDS_SQL = f"""
+SELECT seq, {_TOP_ORDER_ID} + row_number() OVER (ORDER BY seq) AS order_id
+FROM (SELECT DISTINCT seq FROM order_feed WHERE op = 'insert')
+"""
+
+TIME_BASED_IDS_SQL = f"""
+SELECT seq,
+       greatest(epoch_us(TIMESTAMP '2026-03-16 00:00:00') * 10 + 122192928000000000,
+                {_TOP_COURIER_ID} + 1) + row_number() OVER (ORDER BY seq) - 1 AS courier_id
+FROM (SELECT DISTINCT seq FROM courier_feed WHERE op = 'insert')
+"""
+
+COURIER_INSERT_SQL = f"""
+SELECT seq, {_TOP_COURIER_ID} + row_number() OVER (ORDER BY seq) AS courier_id, name, zone, is_available
+FROM (SELECT DISTINCT seq, name, zone, is_available FROM courier_feed WHERE op = 'insert')
+"""
+
+ORDER_INSERT_SQL = f"""
+SELECT seq, {_TOP_ORDER_ID} + row_number() OVER (ORDER BY seq) AS order_id, details, zone, added_at
+FROM (SELECT DISTINCT seq, details, zone, added_at FROM order_feed WHERE op = 'insert')
+"""
+
+COURIER_UPSERT_SQL = """
+WITH r AS (SELECT courier_id, arg_max(name, seq) AS name, arg_max(zone, seq) AS zone,
+                  arg_max(is_available, seq) AS is_available
+           FROM courier_feed
+           WHERE op = 'patch' AND name IS NOT NULL AND zone IS NOT NULL AND is_available IS NOT NULL
+           GROUP BY courier_id)
+SELECT courier_id, name, zone, is_available FROM r
+UNION ALL
+SELECT courier_id, name, zone, is_available FROM couriers WHERE courier_id NOT IN (SELECT courier_id FROM r)
+"""
+
+ORDER_UPSERT_SQL = """
+WITH r AS (SELECT order_id, arg_max(details, seq) AS details, arg_max(zone, seq) AS zone,
+                  arg_max(added_at, seq) AS added_at
+           FROM order_feed
+           WHERE op = 'patch' AND details IS NOT NULL AND zone IS NOT NULL AND added_at IS NOT NULL
+           GROUP BY order_id)
+SELECT order_id, details, zone, added_at FROM r
+UNION ALL
+SELECT order_id, details, zone, added_at FROM delivery_orders WHERE order_id NOT IN (SELECT order_id FROM r)
+"""
+
+ASSIGNMENT_UPSERT_SQL = """
+WITH r AS (SELECT order_id, arg_max(courier_id, seq) AS courier_id
+           FROM assignment_feed WHERE courier_id IS NOT NULL GROUP BY order_id)
+SELECT order_id, courier_id FROM r
+UNION ALL
+SELECT order_id, courier_id FROM assignments WHERE order_id NOT IN (SELECT order_id FROM r)
+"""
+
+
+def _fold_sql(feed: str, key: str, fields: list[str], where: str) -> str:
+    folds = ", ".join(f"arg_max({f}, seq) FILTER (WHERE {f} IS NOT NULL) AS {f}" for f in fields)
+    return f"SELECT {key}, {folds} FROM {feed} WHERE {where} GROUP BY {key}"
+
+
+def _patched_sql(table: str, key: str, fields: list[str], fold: str, where: str = "true") -> str:
+    cols = ", ".join(f"coalesce(p.{f}, t.{f}) AS {f}" for f in fields)
+    return f"""
+SELECT t.{key}, {cols}
+FROM {table} t LEFT JOIN ({fold}) p ON t.{key} = p.{key}
+WHERE {where}
+"""
+
+
+COURIER_PATCH_SQL = _patched_sql(
+    "couriers", "courier_id", COURIER_FIELDS, _fold_sql("courier_feed", "courier_id", COURIER_FIELDS, "op = 'patch'")
+)
+
+ORDER_PATCH_SQL = _patched_sql(
+    "delivery_orders", "order_id", ORDER_FIELDS, _fold_sql("order_feed", "order_id", ORDER_FIELDS, "op = 'patch'")
+)
+
+ASSIGNMENT_PATCH_SQL = _patched_sql(
+    "assignments", "order_id", ["courier_id"], _fold_sql("assignment_feed", "order_id", ["courier_id"], "true")
+)
+
+SET_AVAILABILITY_SQL = """
+SELECT courier_id, name, zone,
+       CASE WHEN courier_id IN (SELECT courier_id FROM assignment_feed WHERE courier_id <> -1)
+            THEN false ELSE is_available END AS is_available
+FROM couriers
+"""
+
+COURIER_DELETE_SQL = """
+SELECT courier_id, name, zone, is_available FROM couriers
+WHERE courier_id IN (SELECT courier_id FROM courier_feed WHERE op = 'delete')
+"""
+
+ORDER_DELETE_SQL = """
+SELECT order_id, details, zone, added_at FROM delivery_orders
+WHERE order_id IN (SELECT order_id FROM order_feed WHERE op = 'delete')
+"""
+
+COURIER_MISSING_KEYS_SQL = """
+SELECT courier_id, op, count(DISTINCT seq) AS requests FROM courier_feed
+WHERE op IN ('patch', 'delete') AND courier_id NOT IN (SELECT courier_id FROM couriers)
+GROUP BY courier_id, op
+"""
+
+ORDER_MISSING_KEYS_SQL = """
+SELECT order_id, op, count(DISTINCT seq) AS requests FROM order_feed
+WHERE op IN ('patch', 'delete') AND order_id NOT IN (SELECT order_id FROM delivery_orders)
+GROUP BY order_id, op
+"""
+
+APPLY_COURIER_FEED_SQL = f"""
+WITH kept AS ({_patched_sql(
+    "couriers", "courier_id", COURIER_FIELDS,
+    _fold_sql("courier_feed", "courier_id", COURIER_FIELDS, "op = 'patch'"),
+    "t.courier_id NOT IN (SELECT courier_id FROM courier_feed WHERE op = 'delete')")})
+SELECT courier_id, CAST(NULL AS BIGINT) AS insert_seq, name, zone, is_available FROM kept
+UNION ALL
+SELECT {_TOP_COURIER_ID} + row_number() OVER (ORDER BY seq), seq, name, zone, is_available
+FROM (SELECT DISTINCT seq, name, zone, is_available FROM courier_feed WHERE op = 'insert')
+"""
+
+APPLY_ORDER_FEED_SQL = f"""
+WITH kept AS ({_patched_sql(
+    "delivery_orders", "order_id", ORDER_FIELDS,
+    _fold_sql("order_feed", "order_id", ORDER_FIELDS, "op = 'patch'"),
+    "t.order_id NOT IN (SELECT order_id FROM order_feed WHERE op = 'delete')")})
+SELECT order_id, CAST(NULL AS BIGINT) AS insert_seq, details, zone, added_at FROM kept
+UNION ALL
+SELECT {_TOP_ORDER_ID} + row_number() OVER (ORDER BY seq), seq, details, zone, added_at
+FROM (SELECT DISTINCT seq, details, zone, added_at FROM order_feed WHERE op = 'insert')
+"""

@@ -90,3 +90,66 @@ def place_orders(spark: SparkSession, folder: str, seed: int = dispatch.DEFAULT_
     return placed.select("seq", "order_id", *ORDER_FIELDS, "courier_id")
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their names), seed 42.
+def _ranked_candidates_sql(round_no: int) -> str:
+    return f"""
+  SELECT courier_id, zone, row_number() OVER (
+           PARTITION BY zone
+           ORDER BY substr(md5('42:{round_no}:' || CAST(courier_id AS VARCHAR)), 1, 15), courier_id) AS k
+  FROM couriers WHERE is_available AND zone IS NOT NULL"""
+
+
+DISPATCH_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT order_id, zone, row_number() OVER (PARTITION BY zone ORDER BY order_id) AS k
+  FROM delivery_orders WHERE zone IS NOT NULL),
+c AS ({_ranked_candidates_sql(PLACE_ROUND)})
+SELECT d.order_id, coalesce(c.courier_id, -1) AS courier_id
+FROM delivery_orders d
+LEFT JOIN o ON d.order_id = o.order_id
+LEFT JOIN c ON o.zone = c.zone AND o.k = c.k
+"""
+
+RANDOM_COURIER_PICK_SQL = f"""
+SELECT zone, courier_id FROM ({_ranked_candidates_sql(PLACE_ROUND)}) WHERE k = 1
+"""
+
+RESERVE_COURIERS_SQL = """
+SELECT courier_id, name, zone,
+       CASE WHEN courier_id IN (SELECT courier_id FROM assignments WHERE courier_id <> -1)
+            THEN false ELSE is_available END AS is_available
+FROM couriers
+"""
+
+PENDING_WITH_ZONE_SQL = """
+SELECT a.order_id, o.zone
+FROM assignments a JOIN delivery_orders o ON a.order_id = o.order_id
+WHERE a.courier_id = -1
+"""
+
+RETRY_ASSIGNMENTS_SQL = f"""
+WITH p AS (
+  SELECT a.order_id, o.zone, row_number() OVER (PARTITION BY o.zone ORDER BY a.order_id) AS k
+  FROM assignments a JOIN delivery_orders o ON a.order_id = o.order_id
+  WHERE a.courier_id = -1 AND o.zone IS NOT NULL),
+c AS ({_ranked_candidates_sql(RETRY_ROUND)}),
+m AS (SELECT p.order_id, c.courier_id FROM p JOIN c ON p.zone = c.zone AND p.k = c.k)
+SELECT a.order_id, coalesce(m.courier_id, a.courier_id) AS courier_id
+FROM assignments a LEFT JOIN m ON a.order_id = m.order_id
+"""
+
+PLACE_ORDERS_SQL = f"""
+WITH top AS (
+  SELECT coalesce(max(order_id), 0) AS m
+  FROM (SELECT order_id FROM delivery_orders UNION ALL SELECT order_id FROM assignments)),
+ins AS (SELECT DISTINCT seq, details, zone, added_at FROM order_feed WHERE op = 'insert'),
+n AS (SELECT seq, (SELECT m FROM top) + row_number() OVER (ORDER BY seq) AS order_id, details, zone, added_at
+      FROM ins),
+o AS (SELECT order_id, zone, row_number() OVER (PARTITION BY zone ORDER BY order_id) AS k
+      FROM n WHERE zone IS NOT NULL),
+c AS ({_ranked_candidates_sql(PLACE_ROUND)})
+SELECT n.seq, n.order_id, n.details, n.zone, n.added_at, coalesce(c.courier_id, -1) AS courier_id
+FROM n LEFT JOIN o ON n.order_id = o.order_id LEFT JOIN c ON o.zone = c.zone AND o.k = c.k
+"""

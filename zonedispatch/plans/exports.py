@@ -51,3 +51,20 @@ def normalize_added_at(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's placement time as stored text, which reads back as the same timestamp."""
     orders = read_table(spark, folder, "delivery_orders")
     return orders.select("order_id", format_time(F.col("added_at")).alias("added_at_text"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+TABLE_WRITE_SQL = """
+SELECT 'couriers' AS table_name, count(*) AS row_count FROM couriers
+UNION ALL SELECT 'delivery_orders', count(*) FROM delivery_orders
+UNION ALL SELECT 'assignments', count(*) FROM assignments
+"""
+
+NORMALIZE_ADDED_AT_SQL = """
+SELECT order_id,
+       strftime(added_at, '%Y-%m-%d %H:%M:%S')
+       || CASE WHEN epoch_us(added_at) % 1000000 = 0 THEN ''
+               ELSE '.' || rtrim(lpad(CAST(((epoch_us(added_at) % 1000000) + 1000000) % 1000000 AS VARCHAR), 6, '0'), '0')
+          END AS added_at_text
+FROM delivery_orders
+"""

@@ -87,3 +87,55 @@ def orders_for_courier(spark: SparkSession, folder: str) -> DataFrame:
     matched = read_table(spark, folder, "assignments").where(F.col("courier_id") != F.lit(WAITING))
     orders = read_table(spark, folder, "delivery_orders")
     return matched.join(orders, "order_id").select("courier_id", "order_id", "details", "zone", "added_at")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_GET_IDS = """
+  SELECT TRY_CAST(regexp_extract(path, '^/v[12]/{resource}/([0-9]+)$', 1) AS BIGINT)
+  FROM api_requests WHERE method = 'GET'"""
+
+COURIER_BY_ID_SQL = f"""
+SELECT courier_id, name, zone, is_available FROM couriers
+WHERE courier_id IN ({_GET_IDS.format(resource='couriers')})
+"""
+
+ORDER_BY_ID_SQL = f"""
+SELECT order_id, details, zone, added_at FROM delivery_orders
+WHERE order_id IN ({_GET_IDS.format(resource='orders')})
+"""
+
+ASSIGNMENT_BY_ORDER_SQL = f"""
+SELECT order_id, courier_id FROM assignments
+WHERE order_id IN ({_GET_IDS.format(resource='orders')})
+"""
+
+ASSIGNMENT_BY_COURIER_SQL = f"""
+SELECT courier_id, min(order_id) AS order_id FROM assignments
+WHERE courier_id <> -1 AND courier_id IN ({_GET_IDS.format(resource='couriers')})
+GROUP BY courier_id
+"""
+
+AVAILABLE_BY_ZONE_SQL = """
+SELECT courier_id, name, zone, is_available FROM couriers WHERE zone = 'E' AND is_available
+"""
+
+UNASSIGNED_SQL = "SELECT order_id, courier_id FROM assignments WHERE courier_id = -1"
+
+INVALID_ZONES_SQL = """
+SELECT 'courier' AS entity, courier_id AS id, zone FROM couriers
+WHERE zone IS NULL OR zone NOT IN ('N', 'S', 'E', 'W')
+UNION ALL
+SELECT 'order', order_id, zone FROM delivery_orders
+WHERE zone IS NULL OR zone NOT IN ('N', 'S', 'E', 'W')
+"""
+
+COURIER_FOR_ORDER_SQL = """
+SELECT a.order_id, a.courier_id, c.name, c.zone, c.is_available
+FROM assignments a LEFT JOIN couriers c ON a.courier_id = c.courier_id
+"""
+
+ORDERS_FOR_COURIER_SQL = """
+SELECT a.courier_id, o.order_id, o.details, o.zone, o.added_at
+FROM assignments a JOIN delivery_orders o ON a.order_id = o.order_id
+WHERE a.courier_id <> -1
+"""

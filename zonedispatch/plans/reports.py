@@ -176,3 +176,79 @@ def product_sales_total(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_s._value").alias("value"),
         F.col("_t._total").cast("decimal(18,2)").alias("total_sales"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+ZONE_BACKLOG_SQL = """
+WITH w AS (SELECT o.zone, count(*) AS n FROM assignments a JOIN delivery_orders o ON a.order_id = o.order_id
+           WHERE a.courier_id = -1 AND o.zone IS NOT NULL GROUP BY o.zone),
+c AS (SELECT zone, count(*) AS n FROM couriers WHERE is_available AND zone IS NOT NULL GROUP BY zone)
+SELECT coalesce(w.zone, c.zone) AS zone, coalesce(w.n, 0) AS waiting_orders,
+       coalesce(c.n, 0) AS available_couriers, greatest(coalesce(w.n, 0) - coalesce(c.n, 0), 0) AS shortfall
+FROM w FULL OUTER JOIN c ON w.zone = c.zone
+"""
+
+COURIER_LOAD_SQL = """
+SELECT a.courier_id, count(*) AS orders, count(o.order_id) AS live_orders,
+       a.courier_id IN (SELECT courier_id FROM couriers) AS known
+FROM assignments a LEFT JOIN delivery_orders o ON a.order_id = o.order_id
+WHERE a.courier_id <> -1
+GROUP BY a.courier_id
+"""
+
+ASSIGNMENT_INTEGRITY_SQL = """
+SELECT order_id, courier_id, 'order_missing' AS problem FROM assignments
+WHERE order_id NOT IN (SELECT order_id FROM delivery_orders)
+UNION ALL
+SELECT order_id, courier_id, 'courier_missing' FROM assignments
+WHERE courier_id <> -1 AND courier_id NOT IN (SELECT courier_id FROM couriers)
+"""
+
+ORDERS_WITHOUT_ASSIGNMENT_SQL = """
+SELECT order_id, zone, added_at FROM delivery_orders
+WHERE order_id NOT IN (SELECT order_id FROM assignments)
+"""
+
+BUSIEST_COURIER_TARGETS_SQL = """
+WITH r AS (SELECT DISTINCT seq, path FROM api_requests),
+t AS (SELECT TRY_CAST(regexp_extract(path, '^/v[12]/couriers/([0-9]+)$', 1) AS BIGINT) AS courier_id FROM r),
+c AS (SELECT courier_id, count(*) AS requests FROM t WHERE courier_id IS NOT NULL GROUP BY courier_id)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, courier_id) AS INTEGER) AS rank, courier_id, requests
+FROM c ORDER BY requests DESC, courier_id LIMIT 10
+"""
+
+LATE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, received_at FROM api_requests),
+w AS (SELECT seq, received_at,
+             max(received_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
+      FROM r)
+SELECT seq, received_at, epoch_us(ahead) - epoch_us(received_at) AS behind_us FROM w WHERE received_at < ahead
+"""
+
+WAITING_ORDER_AGE_SQL = """
+SELECT a.order_id, o.zone, o.added_at,
+       CAST(trunc((epoch_us(TIMESTAMP '2026-03-16 00:00:00') - epoch_us(o.added_at)) / 60000000.0) AS BIGINT)
+         AS wait_minutes
+FROM assignments a JOIN delivery_orders o ON a.order_id = o.order_id
+WHERE a.courier_id = -1
+"""
+
+AVAILABILITY_CHANGES_SQL = """
+WITH p AS (SELECT DISTINCT seq, courier_id, is_available FROM courier_feed
+           WHERE op = 'patch' AND is_available IS NOT NULL),
+w AS (SELECT p.*, lag(is_available) OVER (PARTITION BY courier_id ORDER BY seq) AS prev FROM p)
+SELECT w.seq, w.courier_id, w.is_available
+FROM w LEFT JOIN couriers c ON w.courier_id = c.courier_id
+WHERE CASE WHEN w.prev IS NULL THEN c.is_available IS NULL OR w.is_available <> c.is_available
+           ELSE w.is_available <> w.prev END
+"""
+
+PRODUCT_SALES_TOTAL_SQL = """
+WITH s AS (SELECT key, sales_date, product,
+                  CASE WHEN regexp_full_match(value, '-?[0-9]+(\\.[0-9]{1,2})?')
+                       THEN TRY_CAST(value AS DECIMAL(18, 2)) END AS value
+           FROM salesfact),
+t AS (SELECT product, sum(value) AS total FROM s GROUP BY product)
+SELECT s.key, s.sales_date, s.product, s.value, CAST(t.total AS DECIMAL(18, 2)) AS total_sales
+FROM s LEFT JOIN t ON s.product IS NOT DISTINCT FROM t.product
+"""

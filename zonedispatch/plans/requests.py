@@ -57,3 +57,7 @@ def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
     tables["quarantine"] = req.rejects(decoded)
     tables["outcomes"] = req.outcomes(decoded)
     return write_set(spark, loc, tables)["outcomes"]
+
+
+# Reference SQL (DuckDB, tables as views under their names); copies are identical rows.
+REQUEST_LOG_DEDUP_SQL = "SELECT DISTINCT seq, received_at, method, path, body FROM api_requests"

@@ -34,3 +34,9 @@ def order_scan(spark: SparkSession, folder: str) -> DataFrame:
 def assignment_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every assignment, waiting rows and rows of deleted orders included."""
     return read_table(spark, folder, "assignments")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+COURIER_SCAN_SQL = "SELECT courier_id, name, zone, is_available FROM couriers"
+ORDER_SCAN_SQL = "SELECT order_id, details, zone, added_at FROM delivery_orders"
+ASSIGNMENT_SCAN_SQL = "SELECT order_id, courier_id FROM assignments"
