@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, job: str) -> str:
     """A location no earlier run has used, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialises a DataFrame in the checkpoint folder and returns it with a short plan.
+
+    Used between chained scans, whose plans would otherwise repeat their inputs.
+    The checkpoint is reliable storage, so a lost executor does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
