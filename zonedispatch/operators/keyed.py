@@ -98,3 +98,59 @@ def fresh_ids(
     """Gap-free ids ``start + 1, start + 2, ...`` in ascending seq order."""
     ranked = rank_within(new_rows, [], ["seq"], "_r", rows_per_bucket)
     return ranked.withColumn(name, start + F.col("_r")).drop("_r")
+
+
+def seq_column(field: str) -> str:
+    return f"_seq_{field}"
+
+
+def tracked(base: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """A stored table as change-tracking state: insert_seq and, per field, the seq that set it."""
+    cols = [F.col(key), F.lit(None).cast("long").alias("insert_seq")] + [F.col(f) for f in fields]
+    cols += [F.lit(None).cast("long").alias(seq_column(f)) for f in fields]
+    return base.select(*cols)
+
+
+def apply_changes(state: DataFrame, batch: DataFrame, key: str, fields: list[str], start: Column) -> DataFrame:
+    """Applies one batch of feed requests to change-tracking state.
+
+    Each field remembers the seq of the patch that set it and only a higher
+    seq replaces it, deletes are idempotent, and an insert whose seq is
+    already in the state is skipped. So replayed requests change nothing and
+    the final state does not depend on how the feed is cut into batches.
+    Deletes and patches target stored rows only; inserted rows get fresh ids
+    ``start + 1, ...`` in seq order.
+    """
+    stored = state.where(F.col("insert_seq").isNull())
+    inserted = state.where(F.col("insert_seq").isNotNull())
+    deletes = batch.where(F.col("op") == "delete")
+    kept, _ = delete_keys(stored, deletes, key)
+
+    patches = batch.where(F.col("op") == "patch")
+    folds = []
+    for f in fields:
+        setter = F.when(F.col(f).isNotNull(), F.col("seq"))
+        folds.append(F.max_by(F.struct(F.col(f).alias("v"), F.col("seq").alias("s")), setter).alias(f"_p_{f}"))
+    folded = patches.groupBy(key).agg(*folds)
+    joined = kept.join(folded, key, "left")
+    cols = [F.col(key), F.col("insert_seq")]
+    seqs = []
+    for f in fields:
+        newer = F.col(f"_p_{f}.s").isNotNull() & (
+            F.col(seq_column(f)).isNull() | (F.col(f"_p_{f}.s") > F.col(seq_column(f)))
+        )
+        cols.append(F.when(newer, F.col(f"_p_{f}.v")).otherwise(F.col(f)).alias(f))
+        seqs.append(F.when(newer, F.col(f"_p_{f}.s")).otherwise(F.col(seq_column(f))).alias(seq_column(f)))
+    patched = joined.select(*cols, *seqs)
+
+    seen = inserted.select(F.col("insert_seq").alias("seq"))
+    new = one_per_seq(batch.where(F.col("op") == "insert").select("seq", *fields)).join(seen, "seq", "left_anti")
+    added = fresh_ids(new, start, key).select(
+        key, F.col("seq").alias("insert_seq"), *fields, *[F.lit(None).cast("long").alias(seq_column(f)) for f in fields]
+    )
+    return patched.unionByName(inserted).unionByName(added)
+
+
+def untracked(state: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """The table part of change-tracking state: key, insert_seq and the fields."""
+    return state.select(key, "insert_seq", *fields)

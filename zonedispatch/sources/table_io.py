@@ -43,3 +43,29 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     path = jvm.org.apache.hadoop.fs.Path(f"{location}/{COMPLETE_MARKER}/_SUCCESS")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(path))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def batch_sets(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch id, location) of every complete set written under ``root/batch=<id>/attempt=<x>``.
+
+    Only the listing of directory names passes through the driver.
+    """
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    found = []
+    for batch in fs.listStatus(path):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch=")):
+            continue
+        for attempt in fs.listStatus(batch.getPath()):
+            location = attempt.getPath().toString()
+            if attempt.isDirectory() and is_complete(spark, location):
+                found.append((int(name.split("=", 1)[1]), location))
+    return sorted(found)
