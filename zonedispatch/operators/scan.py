@@ -6,7 +6,7 @@ split each group into buckets of the ordering key, so that every bucket is a
 task of bounded size:
 
 1. bucket = the position of the key between its minimum and maximum, in
-   ``ceil(rows / rows_per_bucket)`` equal steps (one scalar aggregate);
+   ``ceil(rows / rows_per_bucket)`` equal steps (one small aggregate job);
 2. a window per (group, bucket) gives the running value inside the bucket;
 3. per-bucket totals, one row per (group, bucket), are scanned in bucket order
    to get what all earlier buckets of the group contribute;
@@ -14,11 +14,13 @@ task of bounded size:
 
 The bucket table is small next to the data, and the rows keep the
 (group, bucket) partitioning of step 2 through the join, so only the small side
-moves. The result equals the plain window for any input.
+moves. The result equals the plain window for any input, and input that fits
+one bucket simply gets the plain window.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,18 +46,19 @@ class Running:
     inclusive: bool = True
 
 
-def with_buckets(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Adds a bucket number that never decreases as ``key`` grows."""
+def bucket_count(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, float, float]:
+    """(buckets, lowest key, key span) from one aggregate job; only three numbers reach the driver."""
     k = F.col(key).cast("double")
-    stats = df.agg(
-        F.struct(
-            F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(F.lit(1)).alias("n")
-        )
-    ).scalar()
-    buckets = F.greatest(F.lit(1), F.ceil(stats["n"] / F.lit(rows_per_bucket)))
-    span = F.greatest(stats["hi"] - stats["lo"], F.lit(1.0))
-    raw = F.floor((k - stats["lo"]) / span * buckets)
-    return df.withColumn(_BUCKET, F.least(buckets - 1, F.greatest(F.lit(0), raw)).cast("long"))
+    lo, hi, n = df.agg(F.min(k), F.max(k), F.count(F.lit(1))).first()
+    if not n:
+        return 1, 0.0, 1.0
+    return max(1, math.ceil(n / rows_per_bucket)), lo, max(hi - lo, 1.0)
+
+
+def with_buckets(df: DataFrame, key: str, buckets: int, lo: float, span: float) -> DataFrame:
+    """Adds a bucket number in [0, buckets) that never decreases as ``key`` grows."""
+    raw = F.floor((F.col(key).cast("double") - F.lit(lo)) / F.lit(span) * F.lit(buckets))
+    return df.withColumn(_BUCKET, F.least(F.lit(buckets - 1), F.greatest(F.lit(0), raw)).cast("long"))
 
 
 def _window_fn(kind: str, value: Column):
@@ -82,8 +85,11 @@ def running(
     ``order`` must make rows unique within a group; its first column must be
     numeric and is the one that is bucketed.
     """
+    buckets, lo, span = bucket_count(df, order[0], rows_per_bucket)
+    if buckets == 1:
+        return _plain(df, by, order, specs)
     part = [*by, _BUCKET]
-    x = with_buckets(df, order[0], rows_per_bucket)
+    x = with_buckets(df, order[0], buckets, lo, span)
     inside = Window.partitionBy(*part).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -128,6 +134,22 @@ def running(
     return joined.drop(*drop)
 
 
+def _plain(df: DataFrame, by: list[str], order: list[str], specs: list[Running]) -> DataFrame:
+    """The same aggregates as ordinary windows, for input that fits one bucket."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    for s in specs:
+        value = F.struct(s.value.alias("v")) if s.kind == "last" else s.value
+        out = _window_fn(s.kind, value).over(upto if s.inclusive else before)
+        if s.kind == "sum":
+            out = F.coalesce(out, F.lit(0))
+        elif s.kind == "last":
+            out = out["v"]
+        df = df.withColumn(s.name, out)
+    return df
+
+
 def rank_within(
     df: DataFrame,
     by: list[str],

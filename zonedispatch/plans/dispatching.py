@@ -20,7 +20,9 @@ def dispatch_orders(spark: SparkSession, folder: str, seed: int = dispatch.DEFAU
     """Each stored order with a distinct available courier of its zone, or -1."""
     orders = read_table(spark, folder, "delivery_orders")
     couriers = read_table(spark, folder, "couriers")
-    return dispatch.match(orders, couriers, "order_id", seed, PLACE_ROUND)
+    return dispatch.match(orders.select("order_id", "zone"), couriers, "order_id", seed, PLACE_ROUND).select(
+        "order_id", "courier_id"
+    )
 
 
 def random_courier_pick(spark: SparkSession, folder: str, seed: int = dispatch.DEFAULT_SEED) -> DataFrame:
@@ -73,11 +75,9 @@ def place_orders(spark: SparkSession, folder: str, seed: int = dispatch.DEFAULT_
     assignments = read_table(spark, folder, "assignments")
     couriers = read_table(spark, folder, "couriers")
     inserts = read_table(spark, folder, "order_feed").where(F.col("op") == "insert").select("seq", *ORDER_FIELDS)
-    new = new_order_ids(orders, assignments, inserts)
+    new = new_order_ids(orders, assignments, inserts).select("seq", "order_id", *ORDER_FIELDS)
     loc = new_location(spark, "place_orders")
-    new = write_and_read(spark, new.select("seq", "order_id", *ORDER_FIELDS), f"{loc}/keyed")
-    matches = dispatch.match(new, couriers, "order_id", seed, PLACE_ROUND)
-    placed = write_and_read(spark, new.join(matches, "order_id"), f"{loc}/placed")
+    placed = write_and_read(spark, dispatch.match(new, couriers, "order_id", seed, PLACE_ROUND), f"{loc}/placed")
     write_set(
         spark,
         loc,

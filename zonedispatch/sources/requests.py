@@ -57,18 +57,20 @@ def _first(conditions: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def _reason(obj: Column, spec, required_all: bool) -> tuple[Column, dict[str, Column]]:
-    types = {name: field_type(obj, name) for name, _ in spec}
-    present = {name: types[name].isNotNull() & (types[name] != "VOID") for name, _ in spec}
+def _type(name: str) -> Column:
+    return F.col(f"_t_{name}")
+
+
+def _reason(spec, required_all: bool) -> tuple[Column, dict[str, Column]]:
+    """First failing check of one kind of write, and its typed field values."""
+    present = {name: _type(name).isNotNull() & (_type(name) != "VOID") for name, _ in spec}
     missing = _first(
         [(~present[name], f"missing:{name}") for i, (name, _) in enumerate(spec) if required_all or i == 0]
     )
-    wrong = _first([(present[name] & (types[name] != FIELD_TYPES[kind]), f"type:{name}") for name, kind in spec])
-    values = {name: field_value(obj, name, kind) for name, kind in spec}
-    times = {name: parse_time(values[name]) for name, kind in spec if kind == "time"}
-    bad_time = _first([(present[name] & times[name].isNull(), "bad_time") for name in times])
-    for name in times:
-        values[name] = times[name]
+    wrong = _first([(present[name] & (_type(name) != FIELD_TYPES[kind]), f"type:{name}") for name, kind in spec])
+    values = {name: F.col(f"_v_{name}") for name, _ in spec}
+    times = [name for name, kind in spec if kind == "time"]
+    bad_time = _first([(present[name] & values[name].isNull(), "bad_time") for name in times])
     reason = F.coalesce(*[c for c in (missing, wrong, bad_time) if c is not None])
     return reason, values
 
@@ -79,6 +81,14 @@ def decode(requests: DataFrame) -> DataFrame:
     cand = requests.select("seq", "path", "body", kind.alias("kind")).where(F.col("kind").isNotNull())
     obj = F.col("_obj")
     cand = cand.withColumn("_obj", parse_object(F.col("body")))
+    # Each field's JSON type and typed value, computed once per row for all checks below.
+    fields = dict(COURIER_SPEC + ORDER_SPEC)
+    typed = []
+    for name, kind in fields.items():
+        value = field_value(obj, name, kind)
+        typed += [field_type(obj, name).alias(f"_t_{name}"),
+                  (parse_time(value) if kind == "time" else value).alias(f"_v_{name}")]
+    cand = cand.select("seq", "path", "kind", *typed, obj.isNotNull().alias("_is_object"))
     segment = F.coalesce(item_segment(F.col("path"), "couriers"), item_segment(F.col("path"), "orders"))
     is_patch = F.col("kind").endswith("_patch")
     target = F.when(is_patch, digits_id(segment))
@@ -86,7 +96,7 @@ def decode(requests: DataFrame) -> DataFrame:
 
     reasons, outputs = {}, {}
     for k, (spec, required_all) in SPECS.items():
-        reasons[k], outputs[k] = _reason(obj, spec, required_all)
+        reasons[k], outputs[k] = _reason(spec, required_all)
 
     def by_kind(per_kind: dict[str, Column]) -> Column:
         out = None
@@ -96,7 +106,7 @@ def decode(requests: DataFrame) -> DataFrame:
 
     reason = (
         F.when(bad_path, F.lit("bad_path"))
-        .when(obj.isNull(), F.lit("malformed"))
+        .when(~F.col("_is_object"), F.lit("malformed"))
         .otherwise(by_kind(reasons))
     )
     cols = [F.col("seq"), F.col("kind"), F.col("path"), target.alias("target_id"), reason.alias("reason")]
