@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonedispatch.session import new_location
+from zonedispatch.session import new_location, spread
 from zonedispatch.sources import requests as req
 from zonedispatch.sources.table_io import write_and_read, write_set
 from zonedispatch.sources.tables import read_table
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return req.decode_log(read_table(spark, folder, "api_requests"))
+    return req.decode_log(spread(read_table(spark, folder, "api_requests")))
 
 
 def request_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
