@@ -78,7 +78,8 @@ def _reason(spec, required_all: bool) -> tuple[Column, dict[str, Column]]:
 def decode(requests: DataFrame) -> DataFrame:
     """One decoded row per candidate write request of the log (copies included)."""
     kind = write_kind(F.col("method"), F.col("path"))
-    cand = requests.select("seq", "path", "body", kind.alias("kind")).where(F.col("kind").isNotNull())
+    writes = requests.where(F.col("method").isin("POST", "PUT"))
+    cand = writes.select("seq", "path", "body", kind.alias("kind")).where(F.col("kind").isNotNull())
     obj = F.col("_obj")
     cand = cand.withColumn("_obj", parse_object(F.col("body")))
     # Each field's JSON type and typed value, computed once per row for all checks below.
