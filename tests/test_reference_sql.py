@@ -20,6 +20,7 @@ CASES = [
     (lookups.available_by_zone, lookups.AVAILABLE_BY_ZONE_SQL),
     (lookups.unassigned, lookups.UNASSIGNED_SQL),
     (lookups.invalid_zones, lookups.INVALID_ZONES_SQL),
+    (lookups.zone_repairs, lookups.ZONE_REPAIRS_SQL),
     (lookups.courier_for_order, lookups.COURIER_FOR_ORDER_SQL),
     (lookups.orders_for_courier, lookups.ORDERS_FOR_COURIER_SQL),
     (dispatching.dispatch_orders, dispatching.DISPATCH_ORDERS_SQL),

@@ -27,3 +27,17 @@ def dispatch_timeline(spark: SparkSession, folder: str) -> DataFrame:
         one_per_seq(orders.select("seq", "zone")),
         one_per_seq(retries.select("seq")),
     )
+
+
+def retry_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per retry call and zone, how many waiting orders the retry served in the replay.
+
+    Shows which retries did useful work and in which zones, for tuning when
+    retries are issued. Retries that served nothing in a zone give no row.
+    """
+    timeline = dispatch_timeline(spark, folder)
+    retries = read_table(spark, folder, "retry_calls").select(F.col("seq").alias("served_seq")).distinct()
+    served = timeline.where(F.col("served_seq") != F.col("order_seq")).join(retries, "served_seq", "left_semi")
+    return served.groupBy(F.col("served_seq").alias("retry_seq"), "zone").agg(
+        F.count(F.lit(1)).alias("orders_served")
+    )

@@ -73,6 +73,25 @@ def invalid_zones(spark: SparkSession, folder: str, zones: tuple[str, ...] = ZON
     )
 
 
+def repaired_zone(zone, zones: tuple[str, ...] = ZONES):
+    """The allowed code a zone becomes once white space is trimmed and letters upper-cased, else null."""
+    fixed = F.upper(F.regexp_replace(zone, r"^\s+|\s+$", ""))
+    return F.when(fixed.isin(*zones), fixed)
+
+
+def zone_repairs(spark: SparkSession, folder: str, zones: tuple[str, ...] = ZONES) -> DataFrame:
+    """Couriers and orders with an invalid zone that trimming and upper-casing would make valid.
+
+    A variant such as ' S' or 'e' never matches in dispatch; this lists each
+    row where the fix is unambiguous, with the code it would become.
+    """
+    invalid = invalid_zones(spark, folder, zones)
+    fixed = repaired_zone(F.col("zone"), zones)
+    return invalid.select("entity", "id", "zone", fixed.alias("repaired_zone")).where(
+        F.col("repaired_zone").isNotNull()
+    )
+
+
 def courier_for_order(spark: SparkSession, folder: str) -> DataFrame:
     """Every assignment beside the record of its courier; nulls when waiting or unknown."""
     assignments = read_table(spark, folder, "assignments")
@@ -139,3 +158,9 @@ SELECT a.courier_id, o.order_id, o.details, o.zone, o.added_at
 FROM assignments a JOIN delivery_orders o ON a.order_id = o.order_id
 WHERE a.courier_id <> -1
 """
+
+ZONE_REPAIRS_SQL = f"""
+SELECT entity, id, zone, upper(regexp_replace(zone, '^\\s+|\\s+$', '', 'g')) AS repaired_zone
+FROM ({INVALID_ZONES_SQL})
+WHERE upper(regexp_replace(zone, '^\\s+|\\s+$', '', 'g')) IN ('N', 'S', 'E', 'W')
+"""
