@@ -69,14 +69,3 @@ def cut_lineage(df):
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def spread(df):
-    """Round-robin spreads input that arrives in fewer splits than the cluster has cores.
-
-    Only for CPU-heavy per-row work such as decoding request bodies; large
-    inputs already arrive in many splits and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -75,11 +75,20 @@ def _reason(spec, required_all: bool) -> tuple[Column, dict[str, Column]]:
     return reason, values
 
 
-def decode(requests: DataFrame) -> DataFrame:
-    """One decoded row per candidate write request of the log (copies included)."""
+def candidates(requests: DataFrame) -> DataFrame:
+    """seq, path, body and kind of every courier or order write request."""
     kind = write_kind(F.col("method"), F.col("path"))
     writes = requests.where(F.col("method").isin("POST", "PUT"))
-    cand = writes.select("seq", "path", "body", kind.alias("kind")).where(F.col("kind").isNotNull())
+    return writes.select("seq", "path", "body", kind.alias("kind")).where(F.col("kind").isNotNull())
+
+
+def decode(requests: DataFrame) -> DataFrame:
+    """One decoded row per candidate write request of the log (copies included)."""
+    return decode_candidates(candidates(requests))
+
+
+def decode_candidates(cand: DataFrame) -> DataFrame:
+    """Decodes rows of ``candidates``."""
     obj = F.col("_obj")
     cand = cand.withColumn("_obj", parse_object(F.col("body")))
     # Each field's JSON type and typed value, computed once per row for all checks below.
@@ -129,10 +138,10 @@ def decode(requests: DataFrame) -> DataFrame:
 def decode_log(requests: DataFrame) -> DataFrame:
     """One decoded row per distinct candidate request.
 
-    Copies decode alike, so de-duplicating the narrow decoded rows is cheaper
-    than de-duplicating raw bodies.
+    Copies are dropped before decoding, so each request is parsed once, and
+    the shuffle that drops them also spreads the parsing over all partitions.
     """
-    return decode(requests).dropDuplicates(["seq"])
+    return decode_candidates(candidates(requests).dropDuplicates(["seq"]))
 
 
 def accepted(decoded: DataFrame, kind: str) -> DataFrame:

@@ -29,7 +29,7 @@ def start_ingest(
     requests: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Starts the ingest of a streaming request log into ``out_dir``."""
-    decoded = req.decode(requests).dropDuplicates(["seq"])
+    decoded = req.decode_log(requests)
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     rows = decoded.withColumn("status", status)
     return (
