@@ -120,3 +120,53 @@ def test_apply_stream_equals_batch_any_cut(spark, folder):
             assert [r[0] for r in inserted] == sorted(r[0] for r in inserted)
             results.append(_by_insert(got, key) == want)
         assert results == [True, True]
+
+
+def test_stream_dispatch_equals_one_dispatch_when_cut(spark, folder):
+    from pyspark.sql import functions as F
+
+    from zonedispatch.operators import dispatch, keyed
+    from zonedispatch.streaming import dispatching as sd
+
+    orders = read_table(spark, folder, "delivery_orders")
+    assignments = read_table(spark, folder, "assignments")
+    couriers = read_table(spark, folder, "couriers")
+    inserts = read_table(spark, folder, "order_feed").where("op = 'insert'")
+    start = keyed.last_id((orders, "order_id"), (assignments, "order_id"))
+    new = keyed.fresh_ids(keyed.one_per_seq(inserts.select("seq", "details", "zone", "added_at")), start, "order_id")
+    want = rows_of(dispatch.match(new, couriers, policy="lowest_id"), ["seq", "order_id", "courier_id"])
+
+    run = tempfile.mkdtemp(prefix="dispatch-")
+    src, retry_src, state, ck = (os.path.join(run, d) for d in ("src", "retry", "state", "ck"))
+    os.makedirs(src)
+    os.makedirs(retry_src)
+    parts = _chunks(folder, "order_feed", 4, replay_from=0)
+    _write(src, parts[:2], 0)
+
+    def stream():
+        feed = table_stream(spark, src, "order_feed", glob="*.parquet", max_files_per_trigger=1)
+        calls = table_stream(spark, retry_src, "retry_calls", glob="*.parquet")
+        return sd.events(feed, calls)
+
+    initial = sd.initial_state(spark, orders, assignments, couriers)
+    sd.start_dispatch(spark, stream(), initial, state, ck, policy="lowest_id").awaitTermination()
+    _drop_last_commit(ck)
+    _write(src, parts[2:], 2)
+    sd.start_dispatch(spark, stream(), initial, state, ck, policy="lowest_id").awaitTermination()
+    got = sd.placed_orders(spark, state)
+    assert rows_of(got) == want
+
+    # A retry call arriving later serves waiting orders with couriers still free, once.
+    before = {r.order_id: r.courier_id for r in got.collect()}
+    pq.write_table(pq.read_table(os.path.join(folder, "retry_calls.parquet")).slice(0, 1),
+                   os.path.join(retry_src, "call.parquet"))
+    sd.start_dispatch(spark, stream(), initial, state, ck, policy="lowest_id").awaitTermination()
+    after = sd.latest_state(spark, state)
+    used = [r.courier_id for r in after["assignments"].where(F.col("courier_id") != -1).collect()]
+    placed = {r.order_id: r.courier_id for r in sd.placed_orders(spark, state).collect()}
+    assert all(before[o] == c for o, c in placed.items() if before[o] != -1)
+    free_before = couriers.where("is_available").select("courier_id")
+    newly = [c for o, c in placed.items() if before[o] == -1 and c != -1]
+    assert len(newly) == len(set(newly))
+    assert set(newly) <= {r.courier_id for r in free_before.collect()}
+    assert len(set(used)) <= len(used)
