@@ -88,8 +88,15 @@ def running(
     buckets, lo, span = bucket_count(df, order[0], rows_per_bucket)
     if buckets == 1:
         return _plain(df, by, order, specs)
-    part = [*by, _BUCKET]
-    x = with_buckets(df, order[0], buckets, lo, span)
+    # Group keys as non-null (is-null flag, text) pairs, so that the window, the
+    # bucket totals and the join back all use one plain hash partitioning.
+    keys = []
+    x = df
+    for i, c in enumerate(by):
+        x = x.withColumn(f"_gn{i}", F.col(c).isNull()).withColumn(f"_gv{i}", F.coalesce(F.col(c).cast("string"), F.lit("")))
+        keys += [f"_gn{i}", f"_gv{i}"]
+    part = [*keys, _BUCKET]
+    x = with_buckets(x, order[0], buckets, lo, span)
     inside = Window.partitionBy(*part).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
@@ -107,17 +114,14 @@ def running(
         else:
             totals.append(_window_fn(s.kind, v).alias(f"_t_{s.name}"))
 
-    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     table = x.groupBy(*part).agg(*totals)
     for s in specs:
         t = F.col(f"_t_{s.name}")
         prior = F.last(t, ignorenulls=True) if s.kind == "last" else _window_fn(s.kind, t)
         table = table.withColumn(f"_p_{s.name}", prior.over(earlier))
     table = table.select(*part, *[f"_p_{s.name}" for s in specs])
-
-    left, right = x.alias("_l"), table.alias("_r")
-    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in part]
-    joined = left.join(right, cond, "left").select("_l.*", *[f"_r._p_{s.name}" for s in specs])
+    joined = x.join(table, part, "left")
 
     for s in specs:
         local, prior = F.col(f"_in_{s.name}"), F.col(f"_p_{s.name}")
@@ -130,7 +134,7 @@ def running(
         else:
             out = F.coalesce(local, prior)["v"]
         joined = joined.withColumn(s.name, out)
-    drop = [_BUCKET] + [f"_{p}_{s.name}" for s in specs for p in ("v", "in", "p")]
+    drop = [*part] + [f"_{p}_{s.name}" for s in specs for p in ("v", "in", "p")]
     return joined.drop(*drop)
 
 
