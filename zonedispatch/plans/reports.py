@@ -20,8 +20,6 @@ from zonedispatch.sources.tables import read_table
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16)
 # Relative rank error of the wait quantiles is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct courier estimate.
-DISTINCT_RSD = 0.01
 
 
 def zone_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,14 +125,19 @@ def waiting_age_quantiles(spark: SparkSession, folder: str, as_of: dt.datetime =
 
 
 def distinct_couriers_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Per hour, an estimate of how many distinct couriers the request log touches."""
+    """Per hour, how many distinct couriers the request log touches.
+
+    Counted exactly: Spark aggregates distinct (hour, courier) pairs map-side
+    first, so even the busiest courier adds one row per hour and partition. A
+    HyperLogLog sketch would be lighter but misses by one or more at the small
+    hourly counts of a quiet hour, which is a large relative error there.
+    """
     reqs = read_table(spark, folder, "api_requests")
     touched = reqs.select(
         F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("window_start"),
         item_id(F.col("path"), "couriers").alias("courier_id"),
     ).where(F.col("courier_id").isNotNull())
-    est = F.approx_count_distinct("courier_id", DISTINCT_RSD).cast("double").alias("couriers")
-    return touched.groupBy("window_start").agg(est)
+    return touched.groupBy("window_start").agg(F.count_distinct("courier_id").cast("double").alias("couriers"))
 
 
 def availability_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,3 +255,11 @@ t AS (SELECT product, sum(value) AS total FROM s GROUP BY product)
 SELECT s.key, s.sales_date, s.product, s.value, CAST(t.total AS DECIMAL(18, 2)) AS total_sales
 FROM s LEFT JOIN t ON s.product IS NOT DISTINCT FROM t.product
 """
+
+DISTINCT_COURIERS_HOURLY_SQL = """
+WITH t AS (SELECT date_trunc('hour', received_at) AS window_start,
+                  TRY_CAST(regexp_extract(path, '^/v[12]/couriers/([0-9]+)$', 1) AS BIGINT) AS courier_id
+           FROM api_requests)
+SELECT window_start, CAST(count(DISTINCT courier_id) AS DOUBLE) AS couriers
+FROM t WHERE courier_id IS NOT NULL GROUP BY window_start
+"""
