@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # 100-nanosecond ticks from the start of the Gregorian calendar (1582-10-15) to
 # the Unix epoch, as time-based UUIDs count them.
 GREGORIAN_OFFSET_TICKS = 122192928000000000
@@ -20,7 +17,3 @@ def ticks_at(batch_ts: dt.datetime) -> int:
     micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
     return micros * 10 + GREGORIAN_OFFSET_TICKS
 
-
-def ticks_column(ts: Column) -> Column:
-    """Time-based UUID clock value of a timestamp column (UTC session)."""
-    return F.unix_micros(ts.cast("timestamp")) * F.lit(10) + F.lit(GREGORIAN_OFFSET_TICKS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonedispatch.functions.amounts import plain_decimal
 from zonedispatch.functions.routes import item_id
-from zonedispatch.functions.times import micros_between
+from zonedispatch.functions.times import hour_start, micros_between, minutes_between
 from zonedispatch.operators import dispatch
 from zonedispatch.operators.keyed import one_per_seq
 from zonedispatch.operators.scan import Running, running
@@ -107,7 +107,8 @@ def _waiting_ages(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataF
     waiting = read_table(spark, folder, "assignments").where(F.col("courier_id") == F.lit(WAITING)).select("order_id")
     orders = read_table(spark, folder, "delivery_orders").select("order_id", "zone", "added_at")
     # Whole minutes, truncated toward zero, so a placement after as_of gives a negative wait.
-    wait = F.timestamp_diff("MINUTE", F.col("added_at"), F.lit(as_of).cast("timestamp_ntz"))
+    at = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    wait = minutes_between(F.col("added_at"), at)
     return waiting.join(orders, "order_id").select("order_id", "zone", "added_at", wait.cast("long").alias("wait_minutes"))
 
 
@@ -134,7 +135,7 @@ def distinct_couriers_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """
     reqs = read_table(spark, folder, "api_requests")
     touched = reqs.select(
-        F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("window_start"),
+        hour_start(F.col("received_at")).alias("window_start"),
         item_id(F.col("path"), "couriers").alias("courier_id"),
     ).where(F.col("courier_id").isNotNull())
     return touched.groupBy("window_start").agg(F.count_distinct("courier_id").cast("double").alias("couriers"))

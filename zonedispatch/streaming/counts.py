@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonedispatch.functions.routes import resource
+from zonedispatch.functions.times import hour_start
 from zonedispatch.session import new_location
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
@@ -27,7 +28,7 @@ GROUP = ["window_start", "method", "resource"]
 def hourly_counts(requests: DataFrame) -> DataFrame:
     """Requests per hour, method and resource, one count per distinct seq."""
     reqs = requests.dropDuplicates(["seq"])
-    hour = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("window_start")
+    hour = hour_start(F.col("received_at")).alias("window_start")
     keyed = reqs.select(hour, "method", resource(F.col("path")).alias("resource"))
     return keyed.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("requests"))
 
