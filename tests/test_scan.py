@@ -55,3 +55,19 @@ def test_global_rank_without_groups(spark):
     df = spark.range(0, 300).withColumn("k", (F.col("id") * 13) % 1000)
     got = rank_within(df, [], ["k"], rows_per_bucket=7)
     assert [r.rank for r in got.orderBy("k").collect()] == list(range(1, 301))
+
+
+def test_mixed_id_schemes_still_give_balanced_buckets(spark):
+    from collections import Counter
+
+    from zonedispatch.operators.scan import _BUCKET, bucketize
+
+    # Small sequential ids next to large clock-style ids, in one hot group and one small group.
+    ids = [i for i in range(1, 601)] + [139_900_000_000_000_000 + 37 * i for i in range(600)]
+    rows = [("E" if i % 5 else "N", k) for i, k in enumerate(ids)]
+    df = spark.createDataFrame(rows, "g string, k long")
+    sizes = Counter(r[0] for r in bucketize(df, "k", 50).select(_BUCKET).collect())
+    assert len(sizes) >= 20 and max(sizes.values()) <= 100
+    got = rank_within(df, ["g"], ["k"], rows_per_bucket=50)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert rows_of(got, ["g", "k", "rank"]) == rows_of(want, ["g", "k", "rank"])

@@ -5,8 +5,8 @@ here one zone or one courier can hold a large share of all rows. These scans
 split each group into buckets of the ordering key, so that every bucket is a
 task of bounded size:
 
-1. bucket = the position of the key between its minimum and maximum, in
-   ``ceil(rows / rows_per_bucket)`` equal steps (one small aggregate job);
+1. bucket = a number that grows with the key, with about ``rows_per_bucket``
+   rows in each (see ``bucketize``);
 2. a window per (group, bucket) gives the running value inside the bucket;
 3. per-bucket totals, one row per (group, bucket), are scanned in bucket order
    to get what all earlier buckets of the group contribute;
@@ -23,13 +23,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows one bucket should hold on average; one sort task handles this easily.
 ROWS_PER_BUCKET = 1 << 20
 
+# Most quantile split points taken from one sketch; past that, coarse buckets
+# are cut further by equal steps of the key.
+MAX_SPLITS = 4096
+
 _BUCKET = "_scan_bucket"
+_KEY = "_scan_key"
+_COARSE = "_scan_coarse"
 
 
 @dataclass(frozen=True)
@@ -46,19 +53,50 @@ class Running:
     inclusive: bool = True
 
 
-def bucket_count(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, float, float]:
-    """(buckets, lowest key, key span) from one aggregate job; only three numbers reach the driver."""
-    k = F.col(key).cast("double")
-    lo, hi, n = df.agg(F.min(k), F.max(k), F.count(F.lit(1))).first()
-    if not n:
-        return 1, 0.0, 1.0
-    return max(1, math.ceil(n / rows_per_bucket)), lo, max(hi - lo, 1.0)
+def bucketize(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame | None:
+    """Adds a bucket number that never decreases as ``key`` grows, or returns None if one bucket will do.
+
+    Buckets come from the key's distribution, not its range, so gaps and
+    clusters in the key (say, small sequential ids beside large clock-based
+    ones) still give buckets of similar size:
 
+    * coarse buckets split at up to ``MAX_SPLITS`` approximate quantiles of
+      the key (one bounded sketch) and found by binary search;
+    * each coarse bucket is cut into equal steps between its own minimum and
+      maximum, as many as its row count needs.
 
-def with_buckets(df: DataFrame, key: str, buckets: int, lo: float, span: float) -> DataFrame:
-    """Adds a bucket number in [0, buckets) that never decreases as ``key`` grows."""
-    raw = F.floor((F.col(key).cast("double") - F.lit(lo)) / F.lit(span) * F.lit(buckets))
-    return df.withColumn(_BUCKET, F.least(F.lit(buckets - 1), F.greatest(F.lit(0), raw)).cast("long"))
+    Only the row count, the split points and one row per coarse bucket reach
+    the driver, all bounded by ``MAX_SPLITS``.
+    """
+    k = F.col(key).cast("double")
+    n = df.select(k.alias("_k")).where(F.col("_k").isNotNull()).count()
+    buckets = math.ceil(n / rows_per_bucket)
+    if buckets <= 1:
+        return None
+    parts = min(buckets, MAX_SPLITS)
+    fractions = [i / parts for i in range(1, parts)]
+    bounds = df.agg(F.percentile_approx(k, fractions, 20 * parts)).first()[0] or []
+    splits = [-math.inf] + sorted({b for b in bounds if b is not None}) + [math.inf]
+    x = df.withColumn(_KEY, k)
+    if len(splits) > 2:
+        x = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_COARSE, handleInvalid="keep").transform(x)
+    else:
+        x = x.withColumn(_COARSE, F.lit(0.0))
+
+    stats = x.groupBy(_COARSE).agg(F.min(_KEY), F.max(_KEY), F.count(F.lit(1))).collect()
+    cuts, offset = [], 0
+    for coarse, lo, hi, rows in sorted(stats, key=lambda r: r[0]):
+        steps = max(1, math.ceil(rows / rows_per_bucket))
+        lo, hi = (0.0, 1.0) if lo is None else (lo, hi)
+        cuts.append((coarse, float(lo), max(float(hi) - float(lo), 1.0), steps, offset))
+        offset += steps
+    table = x.sparkSession.createDataFrame(cuts, f"{_COARSE} double, _lo double, _span double, _steps long, _offset long")
+    # At most MAX_SPLITS + 1 rows by construction, so broadcasting it is safe.
+    x = x.join(F.broadcast(table), _COARSE, "left")
+    fine = F.floor((F.col(_KEY) - F.col("_lo")) / F.col("_span") * F.col("_steps"))
+    fine = F.least(F.col("_steps") - 1, F.greatest(F.lit(0), fine))
+    bucket = F.coalesce(F.col("_offset") + fine, F.lit(offset)).cast("long")
+    return x.withColumn(_BUCKET, bucket).drop(_KEY, _COARSE, "_lo", "_span", "_steps", "_offset")
 
 
 def _window_fn(kind: str, value: Column):
@@ -85,18 +123,16 @@ def running(
     ``order`` must make rows unique within a group; its first column must be
     numeric and is the one that is bucketed.
     """
-    buckets, lo, span = bucket_count(df, order[0], rows_per_bucket)
-    if buckets == 1:
+    x = bucketize(df, order[0], rows_per_bucket)
+    if x is None:
         return _plain(df, by, order, specs)
     # Group keys as non-null (is-null flag, text) pairs, so that the window, the
     # bucket totals and the join back all use one plain hash partitioning.
     keys = []
-    x = df
     for i, c in enumerate(by):
         x = x.withColumn(f"_gn{i}", F.col(c).isNull()).withColumn(f"_gv{i}", F.coalesce(F.col(c).cast("string"), F.lit("")))
         keys += [f"_gn{i}", f"_gv{i}"]
     part = [*keys, _BUCKET]
-    x = with_buckets(x, order[0], buckets, lo, span)
     inside = Window.partitionBy(*part).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
