@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonedispatch.operators.scan import ROWS_PER_BUCKET, rank_within
+from zonedispatch.operators.scan import rank_within
 
 
 def one_per_seq(requests: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def last_id(*columns: Column | tuple[DataFrame, str]) -> Column:
 
 
 def fresh_ids(
-    new_rows: DataFrame, start: Column, name: str, rows_per_bucket: int = ROWS_PER_BUCKET
+    new_rows: DataFrame, start: Column, name: str, rows_per_bucket: int | None = None
 ) -> DataFrame:
     """Gap-free ids ``start + 1, start + 2, ...`` in ascending seq order."""
     ranked = rank_within(new_rows, [], ["seq"], "_r", rows_per_bucket)

@@ -28,7 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows one bucket should hold on average; one sort task handles this easily.
+# A session can change it with the setting below.
 ROWS_PER_BUCKET = 1 << 20
+ROWS_PER_BUCKET_CONF = "spark.zonedispatch.rowsPerBucket"
 
 # Most quantile split points taken from one sketch; past that, coarse buckets
 # are cut further by equal steps of the key.
@@ -53,7 +55,7 @@ class Running:
     inclusive: bool = True
 
 
-def bucketize(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame | None:
+def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> DataFrame | None:
     """Adds a bucket number that never decreases as ``key`` grows, or returns None if one bucket will do.
 
     Buckets come from the key's distribution, not its range, so gaps and
@@ -68,6 +70,8 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -
     Only the row count, the split points and one row per coarse bucket reach
     the driver, all bounded by ``MAX_SPLITS``.
     """
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     k = F.col(key).cast("double")
     n = df.select(k.alias("_k")).where(F.col("_k").isNotNull()).count()
     buckets = math.ceil(n / rows_per_bucket)
@@ -116,7 +120,7 @@ def running(
     by: list[str],
     order: list[str],
     specs: list[Running],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Adds each running aggregate over rows of the same ``by`` in ``order``.
 
@@ -195,7 +199,7 @@ def rank_within(
     by: list[str],
     order: list[str],
     name: str = "rank",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Numbers rows 1, 2, ... within each ``by`` group in ``order``, like row_number."""
     return running(df, by, order, [Running(name, "sum", F.lit(1).cast("long"))], rows_per_bucket)

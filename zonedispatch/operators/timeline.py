@@ -30,12 +30,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonedispatch.operators.scan import ROWS_PER_BUCKET, Running, rank_within, running
+from zonedispatch.operators.scan import Running, rank_within, running
 from zonedispatch.session import cut_lineage
 
 
 def replay(
-    arrivals: DataFrame, orders: DataFrame, retries: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET
+    arrivals: DataFrame, orders: DataFrame, retries: DataFrame, rows_per_bucket: int | None = None
 ) -> DataFrame:
     """order_seq, zone, served_seq and courier_seq for every order with a zone.
 
