@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonedispatch.session import new_location
 from zonedispatch.sources import requests as req
-from zonedispatch.sources.table_io import write_and_read, write_set
+from zonedispatch.sources.table_io import write_and_read
 from zonedispatch.sources.tables import read_table
 
 
@@ -48,15 +48,14 @@ def json_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Sorts every write request into accepted records per kind or rejects, and persists both.
 
-    The decoded log is written once; the accepted tables, the quarantine and
-    the outcome list are all read from that one written copy.
+    One write, partitioned by status and kind: ``status=accepted/kind=<kind>``
+    holds each kind's typed records and ``status=rejected`` is the quarantine
+    with the reasons. The outcome list is read back from that written copy.
     """
     loc = new_location(spark, "ingest_requests")
-    decoded = write_and_read(spark, _decoded(spark, folder), f"{loc}/decoded")
-    tables = {kind: req.accepted(decoded, kind) for kind in req.KINDS}
-    tables["quarantine"] = req.rejects(decoded)
-    tables["outcomes"] = req.outcomes(decoded)
-    return write_set(spark, loc, tables)["outcomes"]
+    rows = req.with_status(_decoded(spark, folder))
+    rows.write.mode("errorifexists").partitionBy("status", "kind").parquet(f"{loc}/requests")
+    return req.outcomes(spark.read.parquet(f"{loc}/requests"))
 
 
 # Reference SQL (DuckDB, tables as views under their names); copies are identical rows.

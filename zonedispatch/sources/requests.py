@@ -157,6 +157,12 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("seq", "path", "reason")
 
 
+def with_status(decoded: DataFrame) -> DataFrame:
+    """Decoded rows with ``status``: accepted or rejected."""
+    ok = F.col("reason").isNull()
+    return decoded.withColumn("status", F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")))
+
+
 def outcomes(decoded: DataFrame) -> DataFrame:
     """seq, kind, status and, for accepted patches, the target id."""
     ok = F.col("reason").isNull()

@@ -22,16 +22,12 @@ from zonedispatch.session import new_location
 from zonedispatch.sources import requests as req
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
-OUTCOME_COLUMNS = ["seq", "kind", "status", "target_id"]
-
 
 def start_ingest(
     requests: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Starts the ingest of a streaming request log into ``out_dir``."""
-    decoded = req.decode_log(requests)
-    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    rows = decoded.withColumn("status", status)
+    rows = req.with_status(req.decode_log(requests))
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -43,15 +39,12 @@ def start_ingest(
 
 def ingest_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """seq, kind, status and target id of every request the ingest has committed."""
-    rows = spark.read.parquet(out_dir)
-    target = F.when((F.col("status") == "accepted") & F.col("kind").endswith("_patch"), F.col("target_id"))
-    return rows.select("seq", "kind", "status", target.cast("long").alias("target_id"))
+    return req.outcomes(spark.read.parquet(out_dir))
 
 
 def accepted_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """Typed records of one kind that the ingest accepted."""
-    rows = spark.read.parquet(out_dir).where((F.col("status") == "accepted") & (F.col("kind") == kind))
-    return req.accepted(rows.withColumn("reason", F.lit(None).cast("string")), kind)
+    return req.accepted(spark.read.parquet(out_dir), kind)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
