@@ -8,6 +8,7 @@ from helpers import rows_of, sort_rows
 from reference import duck, sql_rows
 from zonedispatch.plans import changes, dispatching, exports, lookups, reports, requests
 from zonedispatch.sources import tables
+from zonedispatch.streaming import changes as stream_changes
 from zonedispatch.streaming import counts
 
 CASES = [
@@ -58,6 +59,7 @@ CASES = [
     (reports.product_sales_total, reports.PRODUCT_SALES_TOTAL_SQL),
     (reports.distinct_couriers_hourly, reports.DISTINCT_COURIERS_HOURLY_SQL),
     (counts.request_counts_hourly, counts.REQUEST_COUNTS_HOURLY_SQL),
+    (stream_changes.stream_apply_changes, stream_changes.STREAMED_COURIER_TABLE_SQL),
     (exports.table_write, exports.TABLE_WRITE_SQL),
     (exports.normalize_added_at, exports.NORMALIZE_ADDED_AT_SQL),
     (requests.request_log_dedup, requests.REQUEST_LOG_DEDUP_SQL),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from zonedispatch.operators import keyed
-from zonedispatch.plans.changes import COURIER_FIELDS, ORDER_FIELDS
+from zonedispatch.plans.changes import APPLY_COURIER_FEED_SQL, COURIER_FIELDS, ORDER_FIELDS
 from zonedispatch.session import new_location
 from zonedispatch.sources.table_io import batch_sets, write_set
 from zonedispatch.sources.tables import read_table
@@ -90,3 +90,8 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(spark, f"{loc}/couriers", couriers, "courier_id", COURIER_FIELDS)
 
 
+
+
+# Reference SQL (DuckDB): once the whole feed has arrived, the courier table equals the feed
+# applied in one batch; a feed that arrives as one file is also one micro-batch, ids included.
+STREAMED_COURIER_TABLE_SQL = APPLY_COURIER_FEED_SQL
