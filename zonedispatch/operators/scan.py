@@ -35,6 +35,9 @@ ROWS_PER_BUCKET_CONF = "spark.zonedispatch.rowsPerBucket"
 # Most quantile split points taken from one sketch; past that, coarse buckets
 # are cut further by equal steps of the key.
 MAX_SPLITS = 4096
+# Sampled keys per split point, and the sample's seed.
+SAMPLE_PER_SPLIT = 100
+SAMPLE_SEED = 17
 
 _BUCKET = "_scan_bucket"
 _KEY = "_scan_key"
@@ -63,7 +66,8 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
     ones) still give buckets of similar size:
 
     * coarse buckets split at up to ``MAX_SPLITS`` approximate quantiles of
-      the key (one bounded sketch) and found by binary search;
+      the key, taken from a sample of about ``SAMPLE_PER_SPLIT`` keys per
+      split, and found per row by binary search;
     * each coarse bucket is cut into equal steps between its own minimum and
       maximum, as many as its row count needs.
 
@@ -79,7 +83,13 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
         return None
     parts = min(buckets, MAX_SPLITS)
     fractions = [i / parts for i in range(1, parts)]
-    bounds = df.agg(F.percentile_approx(k, fractions, 20 * parts)).first()[0] or []
+    # Split points come from a seeded sample, as in Spark's range partitioning;
+    # every row is still bucketed. The sketch then stays small in every task.
+    keys = df.select(k.alias("_k")).where(F.col("_k").isNotNull())
+    share = SAMPLE_PER_SPLIT * parts / n
+    if share < 1:
+        keys = keys.sample(fraction=share, seed=SAMPLE_SEED)
+    bounds = keys.agg(F.percentile_approx("_k", fractions, 20 * parts)).first()[0] or []
     splits = [-math.inf] + sorted({b for b in bounds if b is not None}) + [math.inf]
     x = df.withColumn(_KEY, k)
     if len(splits) > 2:
