@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonedispatch.operators import keyed
 from zonedispatch.plans.changes import APPLY_COURIER_FEED_SQL, COURIER_FIELDS, ORDER_FIELDS
 from zonedispatch.session import new_location
-from zonedispatch.sources.table_io import batch_sets, write_set
+from zonedispatch.sources.table_io import batch_attempt, batch_sets, write_set
 from zonedispatch.sources.tables import read_table
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
@@ -29,11 +29,18 @@ STATE = "state"
 
 
 def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The state written by the latest complete batch (below ``before`` if given), or None."""
-    sets = [(b, loc) for b, loc in batch_sets(spark, state_dir) if before is None or b < before]
-    if not sets:
-        return None
-    return spark.read.parquet(f"{sets[-1][1]}/{STATE}")
+    """The state written by the latest complete batch (below ``before`` if given), or None.
+
+    The batch just before ``before`` is looked up directly; only if it has no
+    complete set are all batch folders listed.
+    """
+    location = batch_attempt(spark, state_dir, before - 1) if before else None
+    if location is None:
+        sets = [(b, loc) for b, loc in batch_sets(spark, state_dir) if before is None or b < before]
+        if not sets:
+            return None
+        location = sets[-1][1]
+    return spark.read.parquet(f"{location}/{STATE}")
 
 
 def start_apply(

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonedispatch.operators import dispatch, keyed
 from zonedispatch.plans.changes import ORDER_FIELDS
 from zonedispatch.session import new_location
-from zonedispatch.sources.table_io import batch_sets, write_and_read, write_set
+from zonedispatch.sources.table_io import batch_attempt, batch_sets, write_and_read, write_set
 from zonedispatch.sources.tables import read_table
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
@@ -58,10 +58,14 @@ def initial_state(spark: SparkSession, orders: DataFrame, assignments: DataFrame
 
 
 def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> dict | None:
-    sets = [(b, loc) for b, loc in batch_sets(spark, state_dir) if before is None or b < before]
-    if not sets:
-        return None
-    return {name: spark.read.parquet(f"{sets[-1][1]}/{name}") for name in STATE_TABLES}
+    """The tables written by the latest complete batch (below ``before`` if given), or None."""
+    location = batch_attempt(spark, state_dir, before - 1) if before else None
+    if location is None:
+        sets = [(b, loc) for b, loc in batch_sets(spark, state_dir) if before is None or b < before]
+        if not sets:
+            return None
+        location = sets[-1][1]
+    return {name: spark.read.parquet(f"{location}/{name}") for name in STATE_TABLES}
 
 
 def dispatch_batch(state: dict, batch: DataFrame, batch_id: int, seed: int, policy: str, persist) -> dict:
