@@ -16,4 +16,3 @@ def ticks_at(batch_ts: dt.datetime) -> int:
     delta = batch_ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
     return micros * 10 + GREGORIAN_OFFSET_TICKS
-

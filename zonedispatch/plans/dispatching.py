@@ -90,8 +90,6 @@ def place_orders(spark: SparkSession, folder: str, seed: int = dispatch.DEFAULT_
     return placed.select("seq", "order_id", *ORDER_FIELDS, "courier_id")
 
 
-
-
 # Reference SQL (DuckDB, tables as views under their names), seed 42.
 def _ranked_candidates_sql(round_no: int) -> str:
     return f"""

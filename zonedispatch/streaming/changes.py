@@ -97,8 +97,6 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(spark, f"{loc}/couriers", couriers, "courier_id", COURIER_FIELDS)
 
 
-
-
 # Reference SQL (DuckDB): once the whole feed has arrived, the courier table equals the feed
 # applied in one batch; a feed that arrives as one file is also one micro-batch, ids included.
 STREAMED_COURIER_TABLE_SQL = APPLY_COURIER_FEED_SQL

@@ -67,8 +67,6 @@ def request_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return latest_counts(spark, f"{loc}/counts")
 
 
-
-
 # Reference SQL (DuckDB, tables as views under their names); copies are identical rows.
 REQUEST_COUNTS_HOURLY_SQL = """
 WITH r AS (SELECT DISTINCT seq, received_at, method, path FROM api_requests)
