@@ -30,8 +30,12 @@ def _chunks(folder, name, pieces, replay_from=None):
 
 
 def _write(src, parts, start):
+    """Writes files that a file stream picks up in seq order (it orders by modification time)."""
     for i, part in enumerate(parts):
-        pq.write_table(part, os.path.join(src, f"part-{start + i:04d}.parquet"))
+        path = os.path.join(src, f"part-{start + i:04d}.parquet")
+        pq.write_table(part, path)
+        stamp = 1_700_000_000 + 10 * (start + i)
+        os.utime(path, (stamp, stamp))
 
 
 def _drop_last_commit(checkpoint):
