@@ -107,36 +107,42 @@ def _prefixes(batches):
         yield pa.RecordBatch.from_pydict({"node": ids, "region": found[0], "deeper": found[1]})
 
 
-def _pairs_of(nodes, groups, sketches, least: float, settle: bool):
-    """Candidates of one region: a spanning selection, or all that still cross components."""
-    close = np.empty((len(nodes), len(nodes)), np.float32)
-    for i in range(len(nodes)):
-        close[i] = (sketches == sketches[i]).mean(axis=1)
-    if settle:
-        left, right = np.nonzero(np.triu((close >= least) & (groups[:, None] != groups), 1))
-    else:
-        centre = int(close.sum(axis=1).argmax())
-        before = np.tril(close, -1)
-        right = np.concatenate([np.arange(len(nodes))] * 2)
-        left = np.concatenate([before.argmax(axis=1), np.full(len(nodes), centre)])
-        keep = (close[left, right] >= least) & (left != right)
-        left, right = left[keep], right[keep]
-    return np.minimum(nodes[left], nodes[right]), np.maximum(nodes[left], nodes[right])
-
-
-def _candidates(least: float, settle: bool):
-    """Pairs of each region; rows arrive sorted by region, in the tree's order.
+def _closeness(sketches: np.ndarray) -> np.ndarray:
+    return np.stack([(sketches == own).mean(axis=1, dtype=np.float32) for own in sketches])
+
+
+def _spanning_pairs(nodes, groups, sketches, least: float) -> dict | None:
+    """Each text with its most similar predecessor and with the region's most central text."""
+    close = _closeness(sketches)
+    right = np.concatenate([np.arange(len(nodes))] * 2)
+    left = np.concatenate([np.tril(close, -1).argmax(axis=1), np.full(len(nodes), close.sum(axis=1).argmax())])
+    keep = (close[left, right] >= least) & (left != right)
+    left, right = nodes[left[keep]], nodes[right[keep]]
+    return {"a": np.minimum(left, right), "b": np.maximum(left, right)} if len(left) else None
+
+
+def _open_members(nodes, groups, sketches, least: float) -> dict | None:
+    """The texts that are similar enough to one of another component, as one block."""
+    if (groups == groups[0]).all():
+        return None
+    open_ = ((_closeness(sketches) >= least) & (groups[:, None] != groups)).any(axis=1)
+    nodes = nodes[open_]
+    if not len(nodes):
+        return None
+    block = int(np.bitwise_xor.reduce(mix(nodes.view(np.uint64))).view(np.int64))
+    return {"block": np.full(len(nodes), block), "node": nodes}
+
+
+def _by_region(choose, least: float):
+    """Run ``choose`` on each region; rows arrive sorted by region, in the tree's order.
 
     A region beyond ``REGION`` texts even at full depth passes in blocks. Each block also gets the
     region's first texts, which tie the blocks together.
     """
 
     def flush(rows):
-        nodes, groups, sketches = (np.concatenate(x) for x in zip(*rows))
-        if len(nodes) < 2 or settle and (groups == groups[0]).all():
-            return None
-        a, b = _pairs_of(nodes, groups, sketches, least, settle)
-        return pa.RecordBatch.from_pydict({"a": a, "b": b}) if len(a) else None
+        found = choose(*(np.concatenate(x) for x in zip(*rows)), least)
+        return [pa.RecordBatch.from_pydict(found)] if found else []
 
     def run(batches):
         last, rows, size = None, [], 0
@@ -149,20 +155,19 @@ def _candidates(least: float, settle: bool):
             cuts = np.flatnonzero(np.diff(regions)) + 1
             for start, end in zip([0, *cuts], [*cuts, len(regions)]):
                 if regions[start] != last:
-                    if size > 1 and (out := flush(rows)) is not None:
-                        yield out
+                    if size > 1:
+                        yield from flush(rows)
                     last, rows, size = regions[start], [], 0
                 while start < end:
                     stop = min(end, start + REGION - size)
                     rows.append((nodes[start:stop], groups[start:stop], sketches[start:stop]))
                     size, start = size + stop - start, stop
                     if size == REGION:
-                        if (out := flush(rows)) is not None:
-                            yield out
-                        rows = [tuple(np.concatenate(x)[:32].copy() for x in zip(*rows))]
+                        yield from flush(rows)
+                        rows = [tuple(np.concatenate(x)[: REGION // 32].copy() for x in zip(*rows))]
                         size = len(rows[0][0])
-        if size > 1 and (out := flush(rows)) is not None:
-            yield out
+        if size > 1:
+            yield from flush(rows)
 
     return run
 
@@ -176,18 +181,21 @@ def _sets(n: int):
     return run
 
 
+def _elements(value) -> np.ndarray:
+    packed = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :6] = packed
+    return out.view(np.uint64)[:, 0]
+
+
 def _confirm(percent: int):
-    def elements(value) -> np.ndarray:
-        packed = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
-        out = np.zeros((len(packed), 8), np.uint8)
-        out[:, :6] = packed
-        return out.view(np.uint64)[:, 0]
+    """Keep the pairs whose full sets are similar enough."""
 
     def run(batches):
         for batch in batches:
             linked = np.zeros(batch.num_rows, bool)
             for i, (left, right) in enumerate(zip(batch.column("left"), batch.column("right"))):
-                left, right = elements(left), elements(right)
+                left, right = _elements(left), _elements(right)
                 both = np.sort(np.concatenate([left, right]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 linked[i] = 100 * shared >= percent * (len(left) + len(right) - shared)
@@ -197,6 +205,35 @@ def _confirm(percent: int):
     return run
 
 
+def _links_within(percent: int):
+    """Compare all full sets of a block and link each text to the first that it can reach there."""
+
+    def run(block: pa.Table) -> pa.Table:
+        nodes = block.column("node").to_numpy()
+        sets = [_elements(x) for x in block.column("elements")]
+        sizes = np.array([len(x) for x in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        known, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = np.cumsum(uses > 1) - 1
+        owners, column = owners[uses[column] > 1], common[column[uses[column] > 1]]
+        shared = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(common[-1]) + 1, 4096):
+            some = (column >= start) & (column < start + 4096)
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[owners[some], column[some] - start] = 1
+            shared += has @ has.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        np.fill_diagonal(linked, True)
+        first, last = np.arange(len(sets)), None
+        while last is None or (first != last).any():
+            last = first
+            first = np.where(linked, first, len(sets)).min(axis=1)
+        own = first != np.arange(len(sets))
+        return pa.table({"a": nodes[first[own]], "b": nodes[own]})
+
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -221,17 +258,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         "near-duplicates",
     )
 
-    def confirmed(components: DataFrame, settle: bool) -> DataFrame:
+    def propose(components: DataFrame, choose, schema: str) -> DataFrame:
         rows = regions.join(components, "node").repartition("region").sortWithinPartitions("region", "signature")
-        pairs = rows.mapInArrow(_candidates(percent / 100 - SLACK, settle), "a long, b long").distinct()
-        both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        return stored(both.mapInArrow(_confirm(percent), "a long, b long"), "near-duplicates")
+        return rows.mapInArrow(_by_region(choose, percent / 100 - SLACK), schema).distinct()
 
     nodes = firsts.select("node", "signature")
-    links = confirmed(nodes.withColumn("component", F.col("node")), settle=False)
+    pairs = propose(nodes.withColumn("component", F.col("node")), _spanning_pairs, "a long, b long")
+    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    links = stored(both.mapInArrow(_confirm(percent), "a long, b long"), "near-duplicates")
     found = connected_components(links)
+
     grouped = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    late = confirmed(grouped, settle=True)
+    blocks = propose(grouped, _open_members, "block long, node long").join(sets, "node")
+    late = stored(blocks.groupBy("block").applyInArrow(_links_within(percent), "a long, b long"), "near-duplicates")
     if not late.isEmpty():
         found = connected_components(links.union(late))
 

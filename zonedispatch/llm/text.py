@@ -106,6 +106,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * _power(_INVERSE, len(data) + 1)[starts])
 
 
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of n bytes, one for each start."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=total[1:])
+    count = max(0, len(data) - n + 1)
+    return mix((total[n : n + count] - total[:count]) * _power(_INVERSE, count))
+
+
 def shingle_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of n neighbouring words, one for each start; runs cross from text to text."""
     count = max(0, len(word_hashes) - n + 1)
