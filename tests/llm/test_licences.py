@@ -15,7 +15,7 @@ FILES = [
 
 def test_own_notice_first_then_nearest_directory(spark):
     df = spark.createDataFrame([(*f, "x") for f in FILES], "path string, text string, licence string")
-    got = {r.path: (r.licence, r.found_in) for r in file_licences(df).collect()}
+    got = {r.path: (r.licence, r.found_in) for r in file_licences(df.coalesce(1)).collect()}
     assert got == {
         "a/LICENSE": ("MIT", "a/LICENSE"),
         "a/b/c/x.py": ("MIT", "a"),

@@ -32,7 +32,7 @@ _IN_WORD = np.array([chr(b).isalnum() or b in b".-" or b > 127 for b in range(25
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the terms (letters, digits, and dots or dashes between them), and where each starts."""
-    data = LOWER[texts.data]
+    data = np.insert(LOWER[texts.data], texts.offsets[1:], 10)
     inner = np.zeros(len(data) + 2, bool)
     inner[1:-1] = _IN_WORD[data]
     joint = np.isin(data, list(b".-"))
@@ -40,7 +40,8 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     apart = np.flatnonzero(joint & ~after)
     inner[apart + 1] = False
     starts, ends = np.flatnonzero(inner[1:] & ~inner[:-1]), np.flatnonzero(inner[:-1] & ~inner[1:])
-    return span_hashes(data, starts, ends), starts
+    owner = np.searchsorted(texts.offsets + np.arange(len(texts.offsets)), starts, "right") - 1
+    return span_hashes(data, starts, ends), starts - owner
 
 
 def _notice_terms(notices: dict[str, str]) -> list[np.ndarray]:
