@@ -29,7 +29,7 @@ from zonedispatch.llm.bits import bit_array, probe
 from zonedispatch.llm.text import Texts, gram_hashes, map_texts, mix, pieces
 
 GRAM = 16
-RUN_BYTES = 16 << 20
+RUN_BYTES = 8 << 20
 FILTER_BITS = 28
 #: The largest code; stands for a run that has ended.
 END = 1 << 64
@@ -57,7 +57,8 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     at = (low[starts] & _LOW).astype(np.int64)
     change = np.flatnonzero(np.diff(at)) + 1
     first, last = np.append(0, change), np.append(change, len(at)) - 1
-    return at[first], starts[first], starts[last], grams[at[first]] >> np.uint64(8)
+    # Anchors have small hashes; mixed once more, they spread evenly over the ranges.
+    return at[first], starts[first], starts[last], mix(grams[at[first]]) >> np.uint64(8)
 
 
 def _words(chars: np.ndarray) -> np.ndarray:
@@ -112,7 +113,7 @@ def _sorted_runs(repeated, length: int, parts: int):
             own = words[chunk]
             shared = _first_differences(own)
             tails = own[np.arange(own.shape[1]) >= shared[:, None]]
-            row = (int(part[chunk[0]]), docs[chunk], at[chunk], shared.astype(np.uint8), tails, np.zeros(0, np.int64))
+            row = (int(part[chunk[0]]), docs[chunk], at[chunk], shared.astype(np.uint8), _packed(tails), np.zeros(0, np.int64))
             for k, v in zip(out, row):
                 out[k].append(v if k == "part" else v.tobytes())
         if len(known):
@@ -214,9 +215,17 @@ def merge_runs(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.array(order_run), np.array(order_row), width - np.array(order_code)
 
 
-def _decoded(shared: np.ndarray, tails: np.ndarray, width: int) -> np.ndarray:
+def _packed(tails: np.ndarray) -> np.ndarray:
+    """Words of seven bytes without their empty eighth, compressed."""
+    return np.frombuffer(pa.compress(tails.view(np.uint8).reshape(-1, 8)[:, :7].tobytes(), "zstd"), np.uint8)
+
+
+def _decoded(shared: np.ndarray, packed: bytes, width: int) -> np.ndarray:
     """Restore the rows of a front-coded run."""
     own = np.arange(width) >= shared[:, None]
+    tails = np.zeros((int(own.sum()), 8), np.uint8)
+    tails[:, :7] = np.frombuffer(pa.decompress(packed, 7 * len(tails), "zstd"), np.uint8).reshape(-1, 7)
+    tails = tails.view(np.uint64)[:, 0]
     out = np.zeros((len(shared), width), np.uint64)
     out[own] = tails
     source = np.maximum.accumulate(np.where(own, np.arange(len(shared))[:, None], 0), axis=0)
@@ -262,7 +271,7 @@ def _repeats(length: int):
         docs, at, words, group = docs[order], at[order], words[order], group[order]
         start = 0
         while start < len(group):
-            end = int(np.searchsorted(group, group[min(start + 20_000, len(group) - 1)], "right"))
+            end = int(np.searchsorted(group, group[min(start + 8_000, len(group) - 1)], "right"))
             row, before, keys = _window_keys(words[start:end], group[start:end], length)
             later = np.ones(len(keys), bool)
             later[np.unique(keys, return_index=True)[1]] = False
@@ -276,7 +285,7 @@ def _repeats(length: int):
             if row["known"]:
                 found.append(np.frombuffer(row["known"], np.int64).reshape(-1, 3))
             if row["docs"]:
-                runs.append(_decoded(np.frombuffer(row["shared"], np.uint8), np.frombuffer(row["tails"], np.uint64), width))
+                runs.append(_decoded(np.frombuffer(row["shared"], np.uint8), row["tails"], width))
                 docs.append(np.frombuffer(row["docs"], np.int64))
                 at.append(np.frombuffer(row["at"], np.int64))
         if runs:

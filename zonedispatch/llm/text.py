@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from zonedispatch.session import new_location
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 PIECE_ROWS = 1 << 15
 WORD = r"[^\x20\x09-\x0D]+"
 
