@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import re
 
-TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+TIME = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
 COURIER = [("courier_id", "id"), ("name", "string"), ("zone", "string"), ("is_available", "boolean")]
 ORDER = [("order_id", "id"), ("details", "string"), ("zone", "string"), ("added_at", "time")]
 
@@ -60,7 +60,7 @@ def _type_ok(value, kind):
 
 
 def _time(text):
-    if not TIME.match(text):
+    if not TIME.fullmatch(text):
         return None
     date, clock = text[:10], text[11:]
     frac = clock[9:] if len(clock) > 8 else ""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional minus, digits, optionally a dot and one or two digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def plain_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -17,13 +17,13 @@ def _col(c) -> Column:
 
 def digits_id(text: Column) -> Column:
     """The text as a 64-bit id if it is decimal digits only, else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def item_segment(path, resource: str) -> Column:
     """The one segment after /vN/<resource>/, or null if the path has another shape."""
     p = _col(path)
-    pattern = _VERSION + resource + r"/([^/]*)$"
+    pattern = _VERSION + resource + r"/([^/]*)\z"
     return F.when(p.rlike(pattern), F.regexp_extract(p, pattern, 1))
 
 
@@ -34,7 +34,7 @@ def item_id(path, resource: str) -> Column:
 
 def is_collection(path, resource: str) -> Column:
     """True for /vN/<resource>, with or without one trailing slash."""
-    return _col(path).rlike(_VERSION + resource + r"/?$")
+    return _col(path).rlike(_VERSION + resource + r"/?\z")
 
 
 def resource(path) -> Column:
@@ -42,7 +42,7 @@ def resource(path) -> Column:
     p = _col(path)
     out = F.when(p == "/healthcheck", F.lit("healthcheck"))
     for name in RESOURCES:
-        out = out.when(p.rlike(_VERSION + name + r"(/.*)?$"), F.lit(name))
+        out = out.when(p.rlike(_VERSION + name + r"(/.*)?\z"), F.lit(name))
     return out.otherwise(F.lit("other"))
 
 

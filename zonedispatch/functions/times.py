@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted text: date, a space or T, time, and an optional fraction of 1 to 6
 # digits; no offset and no Z.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_time(text: Column) -> Column:

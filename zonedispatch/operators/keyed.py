@@ -79,8 +79,8 @@ def delete_keys(base: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame,
 
 def missing_keys(requests: DataFrame, base: DataFrame, key: str) -> DataFrame:
     """Per (key, op) of requests whose key matches no stored row, the number of requests."""
-    unknown = requests.join(base.select(key), key, "left_anti")
-    return unknown.groupBy(key, "op").agg(F.count_distinct("seq").alias("requests"))
+    counts = requests.groupBy(key, "op").agg(F.count_distinct("seq").alias("requests"))
+    return counts.join(base.select(key), key, "left_anti")
 
 
 def last_id(*columns: Column | tuple[DataFrame, str]) -> Column:
@@ -118,8 +118,9 @@ def apply_changes(state: DataFrame, batch: DataFrame, key: str, fields: list[str
     seq replaces it, deletes are idempotent, and an insert whose seq is
     already in the state is skipped. So replayed requests change nothing and
     the final state does not depend on how the feed is cut into batches.
-    Deletes and patches target stored rows only; inserted rows get fresh ids
-    ``start + 1, ...`` in seq order.
+    Deletes and patches target stored rows only. An inserted row gets the id
+    ``start + seq``: with the largest id of the initial tables as ``start``, ids
+    are never reused and increase with seq, whatever arrived or was deleted before.
     """
     stored = state.where(F.col("insert_seq").isNull())
     inserted = state.where(F.col("insert_seq").isNotNull())
@@ -145,7 +146,7 @@ def apply_changes(state: DataFrame, batch: DataFrame, key: str, fields: list[str
 
     seen = inserted.select(F.col("insert_seq").alias("seq"))
     new = one_per_seq(batch.where(F.col("op") == "insert").select("seq", *fields)).join(seen, "seq", "left_anti")
-    added = fresh_ids(new, start, key).select(
+    added = new.withColumn(key, start + F.col("seq")).select(
         key, F.col("seq").alias("insert_seq"), *fields, *[F.lit(None).cast("long").alias(seq_column(f)) for f in fields]
     )
     return patched.unionByName(inserted).unionByName(added)

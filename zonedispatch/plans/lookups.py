@@ -96,9 +96,11 @@ def courier_for_order(spark: SparkSession, folder: str) -> DataFrame:
     """Every assignment beside the record of its courier; nulls when waiting or unknown."""
     assignments = read_table(spark, folder, "assignments")
     couriers = read_table(spark, folder, "couriers")
-    return assignments.join(couriers, "courier_id", "left").select(
-        "order_id", "courier_id", "name", "zone", "is_available"
-    )
+    # Waiting orders all share one courier id, so they stay out of the join.
+    waits = F.col("courier_id") == F.lit(WAITING)
+    matched = assignments.where(~waits).join(couriers, "courier_id", "left")
+    columns = ["order_id", "courier_id", "name", "zone", "is_available"]
+    return matched.select(columns).unionByName(assignments.where(waits).select("order_id", "courier_id"), True)
 
 
 def orders_for_courier(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
     loc = new_location(spark, "ingest_requests")
     rows = req.with_status(_decoded(spark, folder))
     rows.write.mode("errorifexists").partitionBy("status", "kind").parquet(f"{loc}/requests")
-    return req.outcomes(spark.read.parquet(f"{loc}/requests"))
+    return req.outcomes(spark.read.schema(rows.schema).parquet(f"{loc}/requests"))
 
 
 # Reference SQL (DuckDB, tables as views under their names); copies are identical rows.

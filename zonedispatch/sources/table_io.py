@@ -51,6 +51,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    path, fs = _fs(spark, path)
+    return bool(fs.exists(path))
+
+
 def batch_attempt(spark: SparkSession, root: str, batch: int) -> str | None:
     """A complete set written for one batch under ``root/batch=<id>/attempt=<x>``, or None."""
     path, fs = _fs(spark, f"{root}/batch={batch}")

@@ -55,14 +55,17 @@ def start_apply(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Starts applying a streaming feed to ``base``; ids of inserts stay above ``floor``'s too."""
+    """Starts applying a streaming feed to ``base``.
+
+    Inserts get ids above all of ``base`` and ``floor``, which must be the same tables at every restart.
+    """
     initial = keyed.tracked(base, key, fields)
+    top = keyed.last_id(*[(table, key) for table in (base, floor) if table is not None])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state = latest_state(spark, state_dir, before=batch_id)
         state = initial if state is None else state
-        parts = [(state, key)] + ([(floor, key)] if floor is not None else [])
-        new = keyed.apply_changes(state, batch, key, fields, keyed.last_id(*parts))
+        new = keyed.apply_changes(state, batch, key, fields, top)
         write_set(spark, f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}", {STATE: new})
 
     return (
@@ -98,5 +101,5 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB): once the whole feed has arrived, the courier table equals the feed
-# applied in one batch; a feed that arrives as one file is also one micro-batch, ids included.
-STREAMED_COURIER_TABLE_SQL = APPLY_COURIER_FEED_SQL
+# applied in one batch, but for the ids of inserts, which follow seq without closing its gaps.
+STREAMED_COURIER_TABLE_SQL = APPLY_COURIER_FEED_SQL.replace("row_number() OVER (ORDER BY seq)", "seq")

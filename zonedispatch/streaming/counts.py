@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonedispatch.functions.routes import resource
 from zonedispatch.functions.times import hour_start
 from zonedispatch.session import new_location
+from zonedispatch.sources.table_io import exists
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
 GROUP = ["window_start", "method", "resource"]
@@ -54,6 +55,8 @@ def start_counts(
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current count of every group: its row from the latest batch that updated it."""
+    if not exists(spark, out_dir):
+        return spark.createDataFrame([], "window_start timestamp_ntz, method string, resource string, requests long")
     rows = spark.read.parquet(out_dir)
     latest = F.max_by(F.col("requests"), F.col("batch")).alias("requests")
     return rows.groupBy(*GROUP).agg(latest)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonedispatch import schemas
 from zonedispatch.session import new_location
 from zonedispatch.sources import requests as req
 from zonedispatch.streaming.sources import table_stream, trigger_options
@@ -37,19 +38,25 @@ def start_ingest(
     )
 
 
+def _ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the ingest has committed; a log without write requests leaves no file to read a schema from."""
+    log = spark.createDataFrame([], schemas.TABLES["api_requests"])
+    return spark.read.schema(req.with_status(req.decode_log(log)).schema).parquet(out_dir)
+
+
 def ingest_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """seq, kind, status and target id of every request the ingest has committed."""
-    return req.outcomes(spark.read.parquet(out_dir))
+    return req.outcomes(_ingested(spark, out_dir))
 
 
 def accepted_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """Typed records of one kind that the ingest accepted."""
-    return req.accepted(spark.read.parquet(out_dir), kind)
+    return req.accepted(_ingested(spark, out_dir), kind)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """seq, path and reason of every rejected request."""
-    return spark.read.parquet(out_dir).where(F.col("status") == "rejected").select("seq", "path", "reason")
+    return _ingested(spark, out_dir).where(F.col("status") == "rejected").select("seq", "path", "reason")
 
 
 def stream_ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
