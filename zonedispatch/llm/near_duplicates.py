@@ -21,13 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from zonedispatch.llm.bits import bit_array, probe
 from zonedispatch.llm.components import connected_components
 from zonedispatch.llm.text import (
-    LOWER, Texts, binaries, map_texts, mix, shingle_hashes, span_hashes, stored, within, words,
+    LOWER, Texts, binaries, map_texts, mix, pieces, shingle_hashes, span_hashes, stored, within, words,
 )
 
 TREES, DEPTH, SHALLOW = 16, 8, 4
 REGION = 2048
+#: Size of the bit array that tells which texts are in a region, so that only their sets are stored.
+MEMBER_BITS = 1 << 28
 #: How far an estimate from 128 hashes may fall below a true similarity: four standard deviations.
 SLACK = 0.13
 _FACTORS = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -172,11 +175,16 @@ def _by_region(choose, least: float):
     return run
 
 
-def _sets(n: int):
-    def run(batch: pa.RecordBatch, texts: Texts) -> dict:
-        elements, starts = shingle_sets(texts, n)
-        packed = elements.view(np.uint8).reshape(-1, 8)[:, :6]
-        return {"node": batch.column("doc_id"), "elements": binaries(packed.reshape(-1), starts * 6)}
+def _sets(n: int, members):
+    """Full sets of the texts that are in a region, and of the few others that share their bits."""
+
+    def run(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(probe(members.value, batch.column("slot").to_numpy().view(np.uint64))))
+            for piece, texts in pieces(batch):
+                elements, starts = shingle_sets(texts, n)
+                packed = elements.view(np.uint8).reshape(-1, 8)[:, :6]
+                yield pa.RecordBatch.from_pydict({"node": piece.column("doc_id"), "elements": binaries(packed.reshape(-1), starts * 6)})
 
     return run
 
@@ -252,11 +260,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     sizes = prefixes.groupBy("region").count().where("count > 1")
     cut = F.when(F.col("count") > REGION, F.col("deeper")).otherwise(F.col("region"))
     regions = stored(prefixes.join(sizes, "region").select("node", cut.alias("region")), "near-duplicates")
-    members = regions.select("node").distinct()
-    sets = stored(
-        map_texts(docs.join(members.withColumnRenamed("node", "doc_id"), "doc_id"), "node long, elements binary", _sets(shingle)),
-        "near-duplicates",
-    )
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
+    members = regions.select(F.col("node").alias("doc_id")).select(slot)
+    shared = docs.sparkSession.sparkContext.broadcast(bit_array(members, MEMBER_BITS))
+    marks = docs.withColumn("slot", slot)
+    sets = stored(marks.mapInArrow(_sets(shingle, shared), "node long, elements binary"), "near-duplicates")
 
     def propose(components: DataFrame, choose, schema: str) -> DataFrame:
         rows = regions.join(components, "node").repartition("region").sortWithinPartitions("region", "signature")
