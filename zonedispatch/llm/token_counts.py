@@ -55,15 +55,14 @@ class Counter:
         counts = np.zeros(len(distinct), np.int64)
         counts[~new] = self.counts[at[~new]]
         chunks = [data[starts[i] : ends[i]].tobytes().decode() for i in first[new]]
-        counts[new] = [len(x) for x in self.encoding.encode_ordinary_batch(chunks, num_threads=1)]
+        counts[new] = [self.count(chunk) for chunk in chunks]
         if len(self.hashes) > REMEMBERED:
             self.hashes, self.counts, at, new = distinct, counts, at[:0], np.zeros(len(distinct), bool)
         self.hashes, self.counts = np.insert(self.hashes, at[new[: len(at)]], distinct[new]), np.insert(self.counts, at[new[: len(at)]], counts[new])
         return starts, counts[inverse]
 
     def count(self, text: str) -> int:
-        data = np.frombuffer(text.encode(), np.uint8)
-        return int(self.chunk_counts(Texts(data, np.array([0, len(data)])))[1].sum())
+        return len(self.encoding.encode_ordinary(text))
 
 
 @functools.lru_cache(maxsize=1)
