@@ -71,3 +71,12 @@ def test_mixed_id_schemes_still_give_balanced_buckets(spark):
     got = rank_within(df, ["g"], ["k"], rows_per_bucket=50)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert rows_of(got, ["g", "k", "rank"]) == rows_of(want, ["g", "k", "rank"])
+
+
+def test_null_keys_rank_first_at_every_size(spark):
+    rows = [("E" if i % 9 else "N", None if i % 50 == 0 else i, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, k long, tie long")
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("k", "tie")))
+    for size in (16, 1000):
+        got = rank_within(df, ["g"], ["k", "tie"], rows_per_bucket=size)
+        assert rows_of(got, ["g", "tie", "rank"]) == rows_of(want, ["g", "tie", "rank"])

@@ -97,11 +97,10 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
     else:
         x = x.withColumn(_COARSE, F.lit(0.0))
 
-    stats = x.groupBy(_COARSE).agg(F.min(_KEY), F.max(_KEY), F.count(F.lit(1))).collect()
+    stats = x.where(F.col(_KEY).isNotNull()).groupBy(_COARSE).agg(F.min(_KEY), F.max(_KEY), F.count(F.lit(1))).collect()
     cuts, offset = [], 0
     for coarse, lo, hi, rows in sorted(stats, key=lambda r: r[0]):
         steps = max(1, math.ceil(rows / rows_per_bucket))
-        lo, hi = (0.0, 1.0) if lo is None else (lo, hi)
         cuts.append((coarse, float(lo), max(float(hi) - float(lo), 1.0), steps, offset))
         offset += steps
     table = x.sparkSession.createDataFrame(cuts, f"{_COARSE} double, _lo double, _span double, _steps long, _offset long")
@@ -109,7 +108,8 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
     x = x.join(F.broadcast(table), _COARSE, "left")
     fine = F.floor((F.col(_KEY) - F.col("_lo")) / F.col("_span") * F.col("_steps"))
     fine = F.least(F.col("_steps") - 1, F.greatest(F.lit(0), fine))
-    bucket = F.coalesce(F.col("_offset") + fine, F.lit(offset)).cast("long")
+    # Null keys sort first, so they come before every other bucket.
+    bucket = F.when(F.col(_KEY).isNull(), F.lit(-1)).otherwise(F.col("_offset") + fine).cast("long")
     return x.withColumn(_BUCKET, bucket).drop(_KEY, _COARSE, "_lo", "_span", "_steps", "_offset")
 
 

@@ -1,9 +1,13 @@
 """Dispatching orders as they arrive, with retries on request.
 
 New orders (order feed inserts) and retry calls are read as one stream. Each
-micro-batch places its new orders against the couriers free at that point
-(fresh ids, a rank-join match, the couriers used marked busy) and, if the
-batch holds a retry call, then serves waiting orders with couriers still free.
+micro-batch handles its requests in seq order: a new order takes a free courier
+of its zone at once or waits, and a retry serves the orders that wait at that
+point, oldest first. The batch is one replay (see ``operators.timeline``) that
+starts from the stored state: the orders already waiting, then the couriers
+free, in the order of a seeded draw. Which orders are served therefore does not
+depend on how a stream in seq order is cut into batches.
+
 The tables after each batch are written to a fresh ``batch=<id>/attempt=<uuid>``
 folder, complete once its marker exists, and the next batch starts from the
 latest complete one. The state remembers which order and retry seqs it has
@@ -11,8 +15,7 @@ handled, so a replayed request changes nothing.
 
 Each batch uses its own draw round, so couriers left over from one batch do
 not keep losing to newcomers. With ``policy="lowest_id"`` and no retries the
-result equals one dispatch of all the orders at once, however the stream is
-cut into batches.
+result equals one dispatch of all the orders at once.
 """
 
 from __future__ import annotations
@@ -24,12 +27,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonedispatch.operators import dispatch, keyed
+from zonedispatch.operators.scan import rank_within
+from zonedispatch.operators.timeline import replay
 from zonedispatch.plans.changes import ORDER_FIELDS
+from zonedispatch.schemas import WAITING
 from zonedispatch.session import new_location
 from zonedispatch.sources.table_io import batch_attempt, batch_sets, write_and_read, write_set
 from zonedispatch.sources.tables import read_table
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
+# Where the stored state stands in a batch's replay: before every seq, waiting orders first. Doubles
+# hold these numbers exactly.
+WAITING_FROM = -(1 << 51)
+FREE_FROM = -(1 << 50)
+
 STATE_TABLES = ("delivery_orders", "assignments", "couriers", "placed", "retries")
 
 
@@ -69,32 +80,35 @@ def latest_state(spark: SparkSession, state_dir: str, before: int | None = None)
 
 
 def dispatch_batch(state: dict, batch: DataFrame, batch_id: int, seed: int, policy: str, persist) -> dict:
-    """The tables after placing a batch's new orders and running its retry, if any.
+    """The tables after handling a batch's new orders and retries in seq order.
 
     ``persist(df, name)`` stores an intermediate result and returns it read
-    back, so each match set is computed once and feeds every table after it.
+    back, so each step is computed once and feeds every table after it.
     """
     orders, assignments, couriers = state["delivery_orders"], state["assignments"], state["couriers"]
-    seen = state["placed"].select("seq")
     new = keyed.one_per_seq(batch.where(~F.col("is_retry")).select("seq", *ORDER_FIELDS))
-    new = new.join(seen, "seq", "left_anti")
+    new = new.join(state["placed"].select("seq"), "seq", "left_anti")
     start = keyed.last_id((orders, "order_id"), (assignments, "order_id"))
-    keyed_orders = keyed.fresh_ids(new, start, "order_id")
-    matched = persist(dispatch.match(keyed_orders, couriers, "order_id", seed, 2 * batch_id, policy), "matched")
-    orders = orders.unionByName(matched.select("order_id", *ORDER_FIELDS))
-    assignments = assignments.unionByName(matched.select("order_id", "courier_id"))
-    couriers = dispatch.reserve(couriers, matched)
-    placed = state["placed"].unionByName(matched.select("seq", "order_id", "courier_id"))
-
-    calls = batch.where(F.col("is_retry")).select("seq").distinct().join(state["retries"], "seq", "left_anti")
+    new = persist(keyed.fresh_ids(new, start, "order_id"), "new")
+    calls = batch.where(F.col("is_retry")).select("seq").distinct()
+    calls = persist(calls.join(state["retries"], "seq", "left_anti"), "calls")
+
+    waiting = rank_within(dispatch.pending_with_zone(assignments, orders), [], ["order_id"], "k")
+    waiting = waiting.select((F.col("k") + WAITING_FROM).alias("seq"), "order_id", "zone")
+    to_serve = persist(waiting.unionByName(new.select("seq", "order_id", "zone")), "to_serve")
+    free = dispatch.ranked_candidates(couriers, seed, batch_id, policy, by=())
+    free = persist(free.select((F.col("k") + FREE_FROM).alias("seq"), "courier_id", "zone"), "free")
+    served = replay(free, to_serve, calls).where(F.col("courier_seq").isNotNull())
+    served = served.join(to_serve.select(F.col("seq").alias("order_seq"), "order_id"), "order_seq")
+    served = served.join(free.select(F.col("seq").alias("courier_seq"), "courier_id"), "courier_seq")
+    served = persist(served.select("order_id", "courier_id"), "served")
+
+    orders = orders.unionByName(new.select("order_id", *ORDER_FIELDS))
+    placed = new.select("seq", "order_id", F.lit(WAITING).cast("long").alias("courier_id"))
+    assignments = dispatch.apply_matches(assignments.unionByName(placed.drop("seq")), served)
+    placed = dispatch.apply_matches(state["placed"].unionByName(placed), served)
+    couriers = dispatch.reserve(couriers, served)
     retries = state["retries"].unionByName(calls)
-    if calls.limit(1).count():
-        served = persist(dispatch.retry_matches(assignments, orders, couriers, seed, 2 * batch_id + 1), "served")
-        assignments = dispatch.apply_matches(assignments, served)
-        couriers = dispatch.reserve(couriers, served)
-        placed = dispatch.apply_matches(placed.select("order_id", "courier_id", "seq"), served).join(
-            placed.select("order_id", "seq"), "order_id"
-        ).select("seq", "order_id", "courier_id")
     return {"delivery_orders": orders, "assignments": assignments, "couriers": couriers,
             "placed": placed, "retries": retries}
 
