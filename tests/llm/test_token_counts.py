@@ -1,3 +1,4 @@
+import base64
 import os
 import random
 
@@ -12,8 +13,13 @@ EDITS = "doc_id long, seq long, start long, length long, replacement string"
 
 @pytest.fixture(scope="module")
 def ranks():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
+    """The vocabulary in TOKENIZER_DIR, or else a made-up one of all bytes and a few merges."""
+    if "TOKENIZER_DIR" in os.environ:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+            return f.read()
+    merges = [b" a", b" b", b" t", b"he", b" the", b"wo", b"rd", b"word", b"12", b"..", b"xx", b"xxxx", b"\n\n", b"  "]
+    tokens = [bytes([i]) for i in range(256)] + merges
+    return b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
 
 
 def apply(text, edits):
