@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonedispatch.operators.scan import rank_within
+from zonedispatch.operators.scan import Running, rank_within, running
 
 
 def one_per_seq(requests: DataFrame) -> DataFrame:
@@ -100,6 +100,39 @@ def fresh_ids(
     return ranked.withColumn(name, start + F.col("_r")).drop("_r")
 
 
+def unnamed_ids(
+    new_rows: DataFrame, start: Column, named: DataFrame, name: str, rows_per_bucket: int | None = None
+) -> DataFrame:
+    """Ids above ``start`` in ascending seq order that skip every id in ``named``'s column ``name``.
+
+    A named id with ``f`` free ids between it and ``start`` comes before the
+    k-th new row exactly when ``f < k``, so one running count of the named ids
+    in that order says how many each new row has to skip.
+    """
+    above = named.select(F.col(name).alias("_id")).where(F.col("_id") > start).distinct()
+    above = rank_within(above, [], ["_id"], "_j", rows_per_bucket)
+    above = above.select((F.col("_id") - start - F.col("_j") + 1).alias("_k"), F.lit(0).alias("_new"))
+    ranked = rank_within(new_rows, [], ["seq"], "_k", rows_per_bucket).withColumn("_new", F.lit(1))
+    skips = Running("_skip", "sum", 1 - F.col("_new"))
+    merged = running(ranked.unionByName(above, True), [], ["_k", "_new"], [skips], rows_per_bucket)
+    new = merged.where(F.col("_new") == 1).withColumn(name, start + F.col("_k") + F.col("_skip"))
+    return new.drop("_k", "_new", "_skip")
+
+
+def spread_join(
+    rows: DataFrame, keyed_rows: DataFrame, keys: list[str], unique: str, how: str = "inner", parts: int = 16
+) -> DataFrame:
+    """Joins rows that may share one key very often with a table that has each key once.
+
+    The rows of a key are dealt over ``parts`` tasks by a hash of their
+    ``unique`` column, and the keyed table is repeated once per part, so keep
+    that table to the keys that matter.
+    """
+    part = F.pmod(F.xxhash64(unique), F.lit(parts)).cast("int")
+    copies = keyed_rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
+
+
 def seq_column(field: str) -> str:
     return f"_seq_{field}"
 

@@ -37,7 +37,7 @@ from zonedispatch.session import cut_lineage
 def replay(
     arrivals: DataFrame, orders: DataFrame, retries: DataFrame, rows_per_bucket: int | None = None
 ) -> DataFrame:
-    """order_seq, zone, served_seq and courier_seq for every order with a zone.
+    """order_seq, zone, served_seq and courier_seq for every order; one without a zone is never served.
 
     ``arrivals`` and ``orders`` have (seq, zone); ``retries`` has seq. Seqs are
     unique across all three.
@@ -80,13 +80,6 @@ def replay(
     states = running(states, ["zone"], ["_seg"], [Running("_q_prev", "last", F.col("_q"), inclusive=False)],
                      rows_per_bucket)
     states = states.withColumn("_q_prev", F.coalesce("_q_prev", F.lit(0)))
-    served_at_retry = states.where(F.col("_q") > F.col("_q_prev")).select(
-        "zone",
-        "served_seq",
-        F.explode(F.sequence(F.col("_q_prev") + 1, F.col("_q"))).alias("_pos"),
-        (F.col("_o") - F.col("_wc")).alias("_base"),
-    ).select("zone", "served_seq", "_pos", (F.col("_base") + F.col("_pos")).alias("_service"))
-
     placed = events.where(F.col("_order") == 1)
     at_once = placed.where(F.col("_waits") == 0).select(
         F.col("seq").alias("order_seq"),
@@ -94,10 +87,26 @@ def replay(
         F.col("seq").alias("served_seq"),
         (F.col("_o") + floor).alias("_service"),
     )
-    waited = placed.where(F.col("_waits") == 1).select(F.col("seq").alias("order_seq"), "zone", F.col("_wc").alias("_pos"))
-    waited = waited.join(served_at_retry, ["zone", "_pos"], "left").select("order_seq", "zone", "served_seq", "_service")
+    # Read from the highest queue position down, the lowest retry met so far that
+    # serves anyone is the one that reaches a position.
+    reach = states.where(F.col("_q") > F.col("_q_prev")).select(
+        "zone",
+        (-F.col("_q")).alias("_at"),
+        F.lit(0).alias("_queued"),
+        F.lit(None).cast("long").alias("order_seq"),
+        F.struct("served_seq", (F.col("_o") - F.col("_wc")).alias("base")).alias("_r"),
+    )
+    queue = placed.where(F.col("_waits") == 1).select(
+        "zone", (-F.col("_wc")).alias("_at"), F.lit(1).alias("_queued"), F.col("seq").alias("order_seq")
+    )
+    queue = running(reach.unionByName(queue, True), ["zone"], ["_at", "_queued"],
+                    [Running("_by", "min", F.col("_r"))], rows_per_bucket)
+    waited = queue.where(F.col("_queued") == 1).select(
+        "order_seq", "zone", F.col("_by.served_seq"), (F.col("_by.base") - F.col("_at")).alias("_service")
+    )
 
     couriers = events.where(F.col("_arrival") == 1).select("zone", F.col("_a").alias("_service"),
                                                           F.col("seq").alias("courier_seq"))
     served = at_once.unionByName(waited).join(couriers, ["zone", "_service"], "left")
-    return served.select("order_seq", "zone", "served_seq", "courier_seq")
+    without_zone = orders.where(F.col("zone").isNull()).select(F.col("seq").alias("order_seq"), "zone")
+    return served.select("order_seq", "zone", "served_seq", "courier_seq").unionByName(without_zone, True)

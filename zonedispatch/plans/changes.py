@@ -201,13 +201,16 @@ def order_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- whole feeds
 
 
-def apply_feed(base: DataFrame, feed: DataFrame, key: str, fields: list[str], start) -> DataFrame:
+def apply_feed(
+    base: DataFrame, feed: DataFrame, key: str, fields: list[str], start, named: DataFrame | None = None
+) -> DataFrame:
     """The table after every insert, patch and delete of a feed, with ``insert_seq``.
 
     A delete removes its row whatever patches came before or after it, and a
     patch of a missing row does nothing, so the result does not depend on how
     the feed is ordered or split: that is what lets a stream apply it in
-    batches. Inserts take ids ``start + 1, ...`` in seq order.
+    batches. Inserts take ids ``start + 1, ...`` in seq order, skipping those
+    in ``named`` if given.
     """
     deletes = feed.where(F.col("op") == "delete")
     patches = feed.where(F.col("op") == "patch")
@@ -215,7 +218,8 @@ def apply_feed(base: DataFrame, feed: DataFrame, key: str, fields: list[str], st
     kept, _ = keyed.delete_keys(base, deletes, key)
     patched = keyed.apply_patches(kept, patches, key, fields)
     existing = patched.select(key, F.lit(None).cast("long").alias("insert_seq"), *fields)
-    added = keyed.fresh_ids(inserts, start, key).select(key, F.col("seq").alias("insert_seq"), *fields)
+    added = keyed.fresh_ids(inserts, start, key) if named is None else keyed.unnamed_ids(inserts, start, named, key)
+    added = added.select(key, F.col("seq").alias("insert_seq"), *fields)
     return existing.unionByName(added)
 
 

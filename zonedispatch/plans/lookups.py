@@ -74,9 +74,9 @@ def invalid_zones(spark: SparkSession, folder: str, zones: tuple[str, ...] = ZON
 
 
 def repaired_zone(zone, zones: tuple[str, ...] = ZONES):
-    """The allowed code a zone becomes once white space is trimmed and letters upper-cased, else null."""
-    fixed = F.upper(F.regexp_replace(zone, r"^\s+|\s+$", ""))
-    return F.when(fixed.isin(*zones), fixed)
+    """The allowed code a zone becomes once outer white space goes and letters are upper-cased, else null."""
+    bare = F.btrim(zone, F.lit(" \t\r\n"))
+    return F.when(bare.isin(*zones, *[z.lower() for z in zones]), F.upper(bare))
 
 
 def zone_repairs(spark: SparkSession, folder: str, zones: tuple[str, ...] = ZONES) -> DataFrame:
