@@ -67,6 +67,19 @@ def test_regions_in_blocks_keep_links(documents, monkeypatch):
     check(documents([edited(rng, base, rng.randrange(4)) for _ in range(120)]), 3, 85)
 
 
+def test_pairs_in_a_crowded_family_are_found(documents):
+    """5,000 texts share most of their words but are too different to link, except for 500 pairs."""
+    rng = random.Random(7)
+    shared, texts = [f"w{i}" for i in range(100)], []
+    for pair in range(2500):
+        own = [f"p{pair}x{i}" for i in range(8)]
+        for copy in range(2):
+            rest = own if pair < 500 else [f"{w}y{copy}" for w in own]
+            texts.append(" ".join(shared + rest[:4] + [f"z{rng.random()}" for _ in range(12)] + rest[4:]))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts), 1, 80).collect()}
+    assert got == {i: i - i % 2 if i < 1000 else i for i in range(5000)}
+
+
 def test_odd_texts(documents):
     texts = [None, "", " \t\n", "One", "one", "two words", "TWO\u000bwords", "É a b", "é a b", "a " * 50000, "a a a", None]
     check(documents(texts).withColumn("component_id", F.lit(0)), 3, 85)

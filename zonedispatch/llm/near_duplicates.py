@@ -1,9 +1,8 @@
 """Near-duplicate documents: a MinHash forest proposes pairs, full shingle sets confirm them.
 
-Each text's set of word shingles gets 128 minimum hashes, dealt over 16 trees of 8. A tree sorts the
-texts by its 8 values. Texts that share a prefix of 4 values stand next to each other and form a
-region; a region with more than ``REGION`` texts is cut deeper, by all 8 values. Inside a region the
-signatures estimate the similarity of neighbours, and the best ones become candidates.
+Each text's set of word shingles gets 128 minimum hashes, dealt over 16 trees. Texts that agree in the
+first 4 hashes of a tree form a region. Inside a region the hashes estimate the similarity of texts,
+and the best pairs become candidates.
 
 Candidates are settled in two rounds. The first links each text of a region to its most similar
 predecessor and to the region's most central text, and confirms these links on the full sets. The
@@ -11,15 +10,18 @@ second takes every pair of a region that the first round left in different compo
 estimate is near the threshold. No partner is capped, yet a group of thousands of copies costs a few
 links for each text instead of all pairs. Texts with equal sets are folded into one beforehand.
 
-A pair at a similarity of 0.85 shares a region with a probability above 0.9999 (0.994 where all its
-regions are cut deeper).
+A region with more than ``REGION`` texts is spread over tasks. The first round takes it in blocks, dealt
+anew in each tree. The second sorts it by component, cuts it into tiles and compares every two tiles
+that hold more than one component, so no pair of a region is left out, whatever the region's size.
+
+A pair shares a region with a probability of 0.9998 at a similarity of 0.80, and 0.99999 at 0.85.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from zonedispatch.llm.bits import bit_array, probe
 from zonedispatch.llm.components import connected_components
@@ -27,13 +29,14 @@ from zonedispatch.llm.text import (
     LOWER, Texts, binaries, map_texts, mix, pieces, shingle_hashes, span_hashes, stored, within, words,
 )
 
-TREES, DEPTH, SHALLOW = 16, 8, 4
+TREES, HASHES, DEPTH = 16, 128, 4
+#: About how many texts are compared with each other in one step.
 REGION = 2048
 #: Size of the bit array that tells which texts are in a region, so that only their sets are stored.
 MEMBER_BITS = 1 << 28
 #: How far an estimate from 128 hashes may fall below a true similarity: four standard deviations.
 SLACK = 0.13
-_FACTORS = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SET_BITS = np.uint64(48)
 
 
@@ -61,6 +64,15 @@ def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << 48) - 1), starts
 
 
+def _regions(signature: np.ndarray) -> np.ndarray:
+    """Each text's region in each tree."""
+    trees = signature.reshape(-1, TREES, HASHES // TREES).astype(np.uint64)
+    region = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), trees.shape[:2])
+    for depth in range(DEPTH):
+        region = mix(region ^ trees[:, :, depth])
+    return region
+
+
 def _signatures(n: int):
     def run(batch: pa.RecordBatch, texts: Texts) -> dict:
         elements, starts = shingle_sets(texts, n)
@@ -68,19 +80,21 @@ def _signatures(n: int):
         sums = [np.append(np.uint64(0), np.cumsum(x)) for x in (mixed, mix(mixed))]
         keys = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
         filled = np.flatnonzero(np.diff(starts))
-        signature = np.zeros((len(filled), TREES * DEPTH), np.uint32)
+        signature = np.zeros((len(filled), HASHES), np.uint32)
         if len(filled):
             small = (mixed >> np.uint64(32)).astype(np.uint32)
             for k, factor in enumerate(_FACTORS):
                 signature[:, k] = np.minimum.reduceat(small * factor, starts[filled])
-        at = np.zeros(len(starts), np.int64)
-        at[filled + 1] = TREES * DEPTH
+        own = np.zeros(len(starts), np.int64)
+        own[filled + 1] = 1
+        at = np.cumsum(own)
         return {
             "doc_id": batch.column("doc_id"),
             "n_shingles": np.diff(starts).astype(np.int64),
             "key_a": keys[0],
             "key_b": keys[1],
-            "signature": binaries(signature.reshape(-1), np.cumsum(at)),
+            "regions": binaries(_regions(signature).reshape(-1), at * TREES),
+            "sketch": binaries(signature.astype(np.uint8).reshape(-1), at * HASHES),
         }
 
     return run
@@ -94,24 +108,18 @@ def _matrix(column: pa.Array, dtype) -> np.ndarray:
     return flat.view(dtype).reshape(len(column), -1)
 
 
-def _prefixes(batches):
-    """For each text and tree, the text's region at both depths."""
+def _places(batches):
+    """A row for each text and tree."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        trees = _matrix(batch.column("signature"), np.uint32).reshape(-1, TREES, DEPTH).astype(np.uint64)
-        region = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), trees.shape[:2])
-        found = []
-        for depth in range(DEPTH):
-            region = mix(region ^ trees[:, :, depth])
-            if depth + 1 in (SHALLOW, DEPTH):
-                found.append(region.reshape(-1).view(np.int64))
-        ids = np.repeat(batch.column("node").to_numpy(), TREES)
-        yield pa.RecordBatch.from_pydict({"node": ids, "region": found[0], "deeper": found[1]})
+        if batch.num_rows:
+            regions = _matrix(batch.column("regions"), np.int64)
+            yield pa.RecordBatch.from_pydict({"node": np.repeat(batch.column("node").to_numpy(), TREES), "region": regions.reshape(-1)})
 
 
 def _closeness(sketches: np.ndarray) -> np.ndarray:
-    return np.stack([(sketches == own).mean(axis=1, dtype=np.float32) for own in sketches])
+    columns = np.ascontiguousarray(sketches.T)
+    equal = [(columns == own[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8) for own in sketches]
+    return np.stack(equal) / np.float32(HASHES)
 
 
 def _spanning_pairs(nodes, groups, sketches, least: float) -> dict | None:
@@ -136,45 +144,55 @@ def _open_members(nodes, groups, sketches, least: float) -> dict | None:
     return {"block": np.full(len(nodes), block), "node": nodes}
 
 
-def _by_region(choose, least: float):
-    """Run ``choose`` on each region; rows arrive sorted by region, in the tree's order.
-
-    A region beyond ``REGION`` texts even at full depth passes in blocks. Each block also gets the
-    region's first texts, which tie the blocks together.
-    """
+def _by_group(choose, least: float):
+    """Run ``choose`` on each group of texts; rows arrive sorted by group."""
 
     def flush(rows):
-        found = choose(*(np.concatenate(x) for x in zip(*rows)), least)
+        nodes, components, sketches = (np.concatenate(x) for x in zip(*rows))
+        found = choose(nodes, components, sketches, least) if len(nodes) > 1 else None
         return [pa.RecordBatch.from_pydict(found)] if found else []
 
     def run(batches):
-        last, rows, size = None, [], 0
+        last, rows = None, []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            regions = batch.column("region").to_numpy()
-            nodes, groups = batch.column("node").to_numpy(), batch.column("component").to_numpy()
-            sketches = _matrix(batch.column("signature"), np.uint32).astype(np.uint8)
-            cuts = np.flatnonzero(np.diff(regions)) + 1
-            for start, end in zip([0, *cuts], [*cuts, len(regions)]):
-                if regions[start] != last:
-                    if size > 1:
-                        yield from flush(rows)
-                    last, rows, size = regions[start], [], 0
-                while start < end:
-                    stop = min(end, start + REGION - size)
-                    rows.append((nodes[start:stop], groups[start:stop], sketches[start:stop]))
-                    size, start = size + stop - start, stop
-                    if size == REGION:
-                        yield from flush(rows)
-                        rows = [tuple(np.concatenate(x)[: REGION // 32].copy() for x in zip(*rows))]
-                        size = len(rows[0][0])
-        if size > 1:
+            groups = batch.column("group").to_numpy()
+            nodes, components = batch.column("node").to_numpy(), batch.column("component").to_numpy()
+            sketches = _matrix(batch.column("sketch"), np.uint8)
+            cuts = np.flatnonzero(np.diff(groups)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(groups)]):
+                if rows and groups[start] != last:
+                    yield from flush(rows)
+                    rows = []
+                last = groups[start]
+                rows.append((nodes[start:end], components[start:end], sketches[start:end]))
+        if rows:
             yield from flush(rows)
 
     return run
 
 
+def _blocks(regions: DataFrame) -> DataFrame:
+    """Regions as groups (node, group); one that is too large for a group is dealt over several."""
+    block = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("count") / REGION))
+    return regions.select("node", F.when(F.col("count") > REGION, F.xxhash64("region", block)).otherwise(F.col("region")).alias("group"))
+
+
+def _open_groups(regions: DataFrame, components: DataFrame) -> DataFrame:
+    """Groups (node, group) in which any two texts of a region meet that are in different components."""
+    small = regions.where(F.col("count") <= REGION).select("node", F.col("region").alias("group"))
+    order = Window.partitionBy("region").orderBy("component", "node")
+    tile = F.floor((F.row_number().over(order) - 1) / (REGION // 2))
+    large = regions.where(F.col("count") > REGION).join(components, "node")
+    large = stored(large.select("region", "node", "component", tile.alias("tile")), "near-duplicates")
+    # Tiles are sorted by component, so two hold only one if the first begins with what the second ends with.
+    tiles = large.groupBy("region", "tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    pairs = tiles.select("region", F.col("tile").alias("a"), "low").join(tiles.select("region", F.col("tile").alias("b"), "high"), "region")
+    pairs = pairs.where("a < b and low < high").select("region", F.xxhash64("region", "a", "b").alias("group"), F.explode(F.array("a", "b")).alias("tile"))
+    return small.union(large.join(pairs, ["region", "tile"]).select("node", "group"))
+
+
 def _sets(n: int, members):
     """Full sets of the texts that are in a region, and of the few others that share their bits."""
 
@@ -250,34 +268,34 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     Further columns of the input are ignored; doc_id must be unique.
     """
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, key_a long, key_b long, signature binary"
+    schema = "doc_id long, n_shingles long, key_a long, key_b long, regions binary, sketch binary"
     marked = stored(map_texts(docs, schema, _signatures(shingle)), "near-duplicates")
     equal = ["key_a", "key_b", "n_shingles"]
-    firsts = marked.where("n_shingles > 0").groupBy(*equal).agg(F.min(F.struct("doc_id", "signature")).alias("x"))
-    firsts = stored(firsts.select(*equal, F.col("x.doc_id").alias("node"), "x.signature"), "near-duplicates")
+    firsts = marked.where("n_shingles > 0").groupBy(*equal).agg(F.min(F.struct("doc_id", "regions", "sketch")).alias("x"))
+    firsts = stored(firsts.select(*equal, F.col("x.doc_id").alias("node"), "x.regions", "x.sketch"), "near-duplicates")
 
-    prefixes = firsts.select("node", "signature").mapInArrow(_prefixes, "node long, region long, deeper long")
-    sizes = prefixes.groupBy("region").count().where("count > 1")
-    cut = F.when(F.col("count") > REGION, F.col("deeper")).otherwise(F.col("region"))
-    regions = stored(prefixes.join(sizes, "region").select("node", cut.alias("region")), "near-duplicates")
+    places = firsts.select("node", "regions").mapInArrow(_places, "node long, region long")
+    sizes = places.groupBy("region").count().where("count > 1")
+    regions = stored(places.join(sizes, "region"), "near-duplicates")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
     members = regions.select(F.col("node").alias("doc_id")).select(slot)
     shared = docs.sparkSession.sparkContext.broadcast(bit_array(members, MEMBER_BITS))
     marks = docs.withColumn("slot", slot)
     sets = stored(marks.mapInArrow(_sets(shingle, shared), "node long, elements binary"), "near-duplicates")
 
-    def propose(components: DataFrame, choose, schema: str) -> DataFrame:
-        rows = regions.join(components, "node").repartition("region").sortWithinPartitions("region", "signature")
-        return rows.mapInArrow(_by_region(choose, percent / 100 - SLACK), schema).distinct()
+    def propose(groups: DataFrame, components: DataFrame, choose, schema: str) -> DataFrame:
+        rows = groups.join(components, "node").repartition("group").sortWithinPartitions("group", "node")
+        return rows.mapInArrow(_by_group(choose, percent / 100 - SLACK), schema).distinct()
 
-    nodes = firsts.select("node", "signature")
-    pairs = propose(nodes.withColumn("component", F.col("node")), _spanning_pairs, "a long, b long")
+    nodes = firsts.select("node", "sketch")
+    pairs = propose(_blocks(regions), nodes.withColumn("component", F.col("node")), _spanning_pairs, "a long, b long")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     links = stored(both.mapInArrow(_confirm(percent), "a long, b long"), "near-duplicates")
     found = connected_components(links)
 
     grouped = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    blocks = propose(grouped, _open_members, "block long, node long").join(sets, "node")
+    groups = _open_groups(regions, grouped.select("node", "component"))
+    blocks = propose(groups, grouped, _open_members, "block long, node long").join(sets, "node")
     late = stored(blocks.groupBy("block").applyInArrow(_links_within(percent), "a long, b long"), "near-duplicates")
     if not late.isEmpty():
         found = connected_components(links.union(late))
