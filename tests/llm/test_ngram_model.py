@@ -36,7 +36,15 @@ def test_without_training_texts(documents):
     assert score_texts(documents([]), F.lit(True)).collect() == []
 
 
-def test_a_small_filter_keeps_the_frequent_pairs(documents):
+def test_scores_do_not_depend_on_the_filter_size(documents):
     texts = [f"often seen x{i % 40} y{i % 40}" for i in range(400)]
     wide, narrow = (score_texts(documents(texts), F.lit(True), size).agg(F.sum("score")).first()[0] for size in (1 << 20, 40))
-    assert narrow < wide < 0
+    # False hits in the filter may round a few pairs up by a step.
+    assert narrow == pytest.approx(wide, rel=0.01) and wide < 0
+
+
+def test_pairs_seen_once_count(documents):
+    """Both texts have the same words, each seen twice; only the first has pairs from the training text."""
+    texts = ["a b c d e f g h", "h g f e d c b a", "a b c d e f g h", "b d f h g e c a"] + ["x y"] * 9
+    got = {r.doc_id: r.score for r in score_texts(documents(texts), F.col("doc_id").isin(1, *range(4, 13))).collect()}
+    assert got[1] > got[0] + 1

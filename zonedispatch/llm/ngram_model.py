@@ -5,13 +5,13 @@ ranges; each range adds its counts up. Nothing about the corpus passes through t
 counts of counts and the finished filter.
 
 Filter. A pair's count is quantised to steps of a factor of the square root of two, and each step up
-to it is one entry, so a pair's count is read by probing step after step until one is missing. Pairs
-seen once are left to the word model. Each hash range builds its own segment of the filter. The
-filter takes 12 bits an entry and ``filter_bytes`` at most; a corpus with more pairs than that raises
-the lowest count that is kept, as is usual for large models.
+to it is one entry, so a pair's count is read by probing step after step until one is missing. Each
+hash range builds its own segment of the filter. The filter takes 12 bits an entry and
+``filter_bytes`` at most, for the most frequent pairs. Blocks of texts ask the hash ranges for the
+counts of all other pairs, as they do for words, so scores don't depend on the filter's size.
 
 Probability of a word after another: ``w * pair count / first word's count + (1 - w) * p(word)``. The
-weight w is the chance that the next pair is one that the filter knows, by Good and Turing's estimate.
+weight w is the chance that the next pair has been seen before, by Good and Turing's estimate.
 Word counts are exact. Each loses a constant discount, and all words never seen share what that frees.
 """
 
@@ -101,7 +101,7 @@ def _level(counts: np.ndarray) -> np.ndarray:
 
 
 def _summed(table: pa.Table) -> pa.Table:
-    """Add up the counts of one part; pairs seen once only enter the counts of counts."""
+    """Add up the counts of one part."""
     size = table.column("size")[0].as_py()
     grams = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("grams")])
     counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
@@ -112,12 +112,11 @@ def _summed(table: pa.Table) -> pa.Table:
     level = _level(counts)
     types = np.bincount(level, minlength=LEVELS)
     mass = np.bincount(level, weights=counts, minlength=LEVELS).astype(np.int64)
-    keep = counts > (size == 2)
     return pa.table({
         "part": pa.array([table.column("part")[0].as_py()], pa.int32()),
         "size": pa.array([size], pa.int32()),
-        "grams": pa.array([grams[keep].tobytes()], pa.binary()),
-        "counts": pa.array([counts[keep].tobytes()], pa.binary()),
+        "grams": pa.array([grams.tobytes()], pa.binary()),
+        "counts": pa.array([counts.tobytes()], pa.binary()),
         "types": [types.tolist()],
         "mass": [mass.tolist()],
     })
@@ -149,7 +148,7 @@ def _segments(lowest: int):
 
 
 def count_grams(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of all words (size 1) and of pairs seen twice or more (size 2), in parts by hash."""
+    """Counts of all words (size 1) and pairs (size 2), in parts by hash."""
     runs = docs.select("text").mapInArrow(_run_counts(parts), "part int, size int, grams binary, counts binary")
     schema = "part int, size int, grams binary, counts binary, types array<long>, mass array<long>"
     return stored(runs.groupBy("part", "size").applyInArrow(_summed, schema), "ngram-model")
@@ -174,7 +173,7 @@ def build_model(counts: DataFrame, parts: int, filter_bytes: int = 256 << 20) ->
         tokens=int(mass[1].sum()),
         vocabulary=int(types[1].sum()),
         discount=float((once + 1) / (once + 2 * twice + 2)),
-        weight=float(mass[2, lowest + 1 :].sum() / max(1, mass[2].sum())),
+        weight=float(mass[2, 1:].sum() / max(1, mass[2].sum())),
         lowest=lowest,
         bits=np.frombuffer(b"".join(segments[p] for p in sorted(segments)), np.uint8),
         offsets=8 * np.cumsum([0, *sizes]).astype(np.uint64),
@@ -197,56 +196,74 @@ def pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
     return np.where(level > 0, 2.0 ** (level / 2), 0)
 
 
-def _asked(parts: int):
-    """The distinct words of a block of documents, dealt out like the counts."""
+def _asked(parts: int, shared):
+    """The distinct words of a block of documents and its pairs beyond the filter, dealt out like the counts."""
 
     def run(table: pa.Table) -> pa.Table:
-        found = [np.unique(_tokens(texts)[0]) for batch in table.to_batches() for _, texts in pieces(batch)]
-        found = np.unique(np.concatenate(found))
-        rows = [(part, found[own].tobytes()) for part, own in _dealt(found, parts)]
+        tokens = [_tokens(texts)[0] for batch in table.to_batches() for _, texts in pieces(batch)]
+        pairs = np.unique(np.concatenate([shingle_hashes(x, 2) for x in tokens]))
+        pairs = pairs[pair_counts(shared.value, pairs) == 0]
+        found = {1: np.unique(np.concatenate(tokens)), 2: pairs}
+        rows = [(part, size, grams[own].tobytes()) for size, grams in found.items() for part, own in _dealt(grams, parts)]
+        part, size, grams = zip(*rows)
         block = [table.column("block")[0].as_py()] * len(rows)
-        return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "block": block, "grams": pa.array([r[1] for r in rows], pa.binary())})
+        return pa.table({"part": pa.array(part, pa.int32()), "size": pa.array(size, pa.int32()), "block": block, "grams": pa.array(grams, pa.binary())})
 
     return run
 
 
 def _answered(asked: pa.Table, counts: pa.Table) -> pa.Table:
-    """The counts of the words that each block asked for; words never seen are left out."""
+    """The counts of the words or pairs that each block asked for; those never seen are left out."""
     known = [np.frombuffer(x.as_buffer(), np.uint64) for x in counts.column("grams")]
     total = [np.frombuffer(x.as_buffer(), np.int64) for x in counts.column("counts")]
     known, total = (np.concatenate([*x, np.zeros(0, t)]) for x, t in ((known, np.uint64), (total, np.int64)))
-    out = {"block": asked.column("block"), "grams": [], "counts": []}
-    for words_ in asked.column("grams"):
-        words_ = np.frombuffer(words_.as_buffer(), np.uint64)
-        at = np.searchsorted(known, words_)
+    out = {"grams": [], "counts": []}
+    for grams in asked.column("grams"):
+        grams = np.frombuffer(grams.as_buffer(), np.uint64)
+        at = np.searchsorted(known, grams)
         hit = at < len(known)
-        hit[hit] = known[at[hit]] == words_[hit]
-        out["grams"].append(words_[hit].tobytes())
+        hit[hit] = known[at[hit]] == grams[hit]
+        out["grams"].append(grams[hit].tobytes())
         out["counts"].append(total[at[hit]].tobytes())
-    return pa.table({k: v if k == "block" else pa.array(v, pa.binary()) for k, v in out.items()})
+    return pa.table({"block": asked.column("block"), "size": asked.column("size"), **{k: pa.array(v, pa.binary()) for k, v in out.items()}})
+
+
+def _lookup(answers: pa.Table, size: int):
+    """A function from words or pairs to their answered counts; 0 for those without an answer."""
+    own = answers.filter(pa.array(answers.column("size").to_numpy() == size))
+    known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in own.column("grams"))])
+    total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in own.column("counts"))])
+    order = np.argsort(known)
+    known, total = np.append(known[order], np.uint64(2**64 - 1)), np.append(total[order], 0)
+
+    def counts(grams: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(known, grams)
+        return np.where(known[at] == grams, total[at], 0)
+
+    return counts
 
 
 def _scored(shared):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         model = shared.value
-        known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in answers.column("grams"))])
-        total = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in answers.column("counts"))])
-        order = np.argsort(known)
-        known, total = np.append(known[order], np.uint64(2**64 - 1)), np.append(total[order], 0)
-        out = [_score(model, known, total, *piece) for batch in docs.to_batches() for piece in pieces(batch)]
+        words_, pairs = _lookup(answers, 1), _lookup(answers, 2)
+        out = [_score(model, words_, pairs, *piece) for batch in docs.to_batches() for piece in pieces(batch)]
         return pa.Table.from_batches(out, _SCORES)
 
     return run
 
 
-def _score(model: Model, known, total, batch, texts) -> pa.RecordBatch:
+def _score(model: Model, word_counts, rare_counts, batch, texts) -> pa.RecordBatch:
     tokens, starts = _tokens(texts)
-    at = np.searchsorted(known, tokens)
-    counts = np.where(known[at] == tokens, total[at], 0)
+    counts = word_counts(tokens)
     before, own = counts[:-1], counts[1:]
     size = max(1, model.tokens)
     alone = np.where(own > 0, (own - model.discount) / size, model.discount * model.vocabulary / size if model.tokens else 1)
-    follows = np.minimum(1, pair_counts(model, shingle_hashes(tokens, 2)) / np.maximum(before, 1)) * (before > 0)
+    pairs = shingle_hashes(tokens, 2)
+    together, rare = pair_counts(model, pairs), rare_counts(pairs)
+    # Rare pairs are rounded like those of the filter.
+    together = np.where((together == 0) & (rare > 0), 2.0 ** (_level(np.maximum(rare, 1)) / 2), together)
+    follows = np.minimum(1, together / np.maximum(before, 1)) * (before > 0)
     chance = np.log10(model.weight * follows + (1 - model.weight) * alone)
     base = np.log10((own + 1) / (model.tokens + model.vocabulary + 1))
     return pa.RecordBatch.from_pydict({
@@ -277,9 +294,11 @@ def score_texts(docs: DataFrame, training: Column, filter_bytes: int = 256 << 20
     counts = count_grams(docs.where("training"), parts)
     shared = docs.sparkSession.sparkContext.broadcast(build_model(counts, parts, filter_bytes))
     blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block"))
-    asked = blocks.groupBy("block").applyInArrow(_asked(parts), "part int, block long, grams binary")
-    known = counts.where("size = 1").select("part", "grams", "counts")
-    answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_answered, "block long, grams binary, counts binary")
+    asked = blocks.groupBy("block").applyInArrow(_asked(parts, shared), "part int, size int, block long, grams binary")
+    known = counts.select("part", "size", "grams", "counts")
+    answers = asked.groupBy("part", "size").cogroup(known.groupBy("part", "size")).applyInArrow(
+        _answered, "block long, size int, grams binary, counts binary"
+    )
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scored(shared), schema)
 
