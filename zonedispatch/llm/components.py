@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from zonedispatch.llm.text import stored
 
@@ -15,14 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     together need a number of rounds near the logarithm of the longest path. Minima are combined
     before the shuffle, so a node with very many links is no burden. Nodes without links get no row.
     """
-    edges = stored(_hooked(links.where("a != b").select("a", "b")), "components")
-    state = None
-    while (now := _fingerprint(edges)) != state:
-        state = now
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges, state = _stored_edges(_hooked(links.where("a != b").select("a", "b")))
+    last = None
+    while state != last:
+        last = state
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), turned)))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(_hooked(larger.where("a != b").distinct()), "components")
+        edges, state = _stored_edges(_hooked(larger.where("a != b")))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
@@ -36,5 +37,8 @@ def _hooked(edges: DataFrame) -> DataFrame:
     return hooked.union(low.select("a", F.col("low").alias("b"))).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+def _stored_edges(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Write the links, and take their number and a hash of them on the way."""
+    seen = Observation()
+    edges = edges.observe(seen, F.count("*").alias("links"), F.expr("bit_xor(xxhash64(a, b))").alias("hash"))
+    return stored(edges, "components"), seen.get

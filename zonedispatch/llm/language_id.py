@@ -77,14 +77,16 @@ def train(labelled: DataFrame, sample: int = 2000, reject: float = 0.002, seed:
 
     def features(batches):
         for piece, texts in _lowered(batches):
-            packed = [x.tobytes() for x in _features(texts).astype(np.float16)]
+            packed = [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in _features(texts).astype(np.float16)]
             yield pa.RecordBatch.from_pydict({"doc_id": piece.column("doc_id"), "lang": piece.column("lang"), "x": packed})
 
     found = sorted(rows.select("doc_id", "lang", "text").mapInArrow(features, "doc_id long, lang string, x binary").collect())
     if not found:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
     languages = sorted({r.lang for r in found})
-    x = np.stack([np.frombuffer(r.x, np.float16) for r in found]).astype(np.float32)
+    x = np.zeros((len(found), BUCKETS), np.float32)
+    for row, own in zip(found, x):
+        own[:] = np.frombuffer(pa.decompress(row.x, 2 * BUCKETS, "zstd"), np.float16)
     return _fit(languages, x, np.array([languages.index(r.lang) for r in found]), reject, seed)
 
 

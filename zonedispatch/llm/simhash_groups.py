@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from zonedispatch.llm.components import connected_components
-from zonedispatch.llm.text import stored
+from zonedispatch.llm.text import Texts, map_texts, stored
 
 BITS = 3
 SEED = 42
@@ -36,8 +36,8 @@ INDEXED, COMPARED = 1 << 18, 1 << 21
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 
 
-def _hashes(text: str, shingle: int) -> list[int]:
-    words = text.encode().lower().split()
+def _hashes(text: bytes, shingle: int) -> list[int]:
+    words = text.lower().split()
     if len(words) <= shingle:
         return [xxh64_intdigest(b" ".join(words), SEED)] if words else []
     runs = map(b" ".join, zip(*(words[k:] for k in range(shingle))))
@@ -63,12 +63,11 @@ def _majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(shingle: int):
-    def run(batches):
-        for batch in batches:
-            hashes = [_hashes(text.as_py() or "", shingle) for text in batch.column("text")]
-            sizes = np.array([len(x) for x in hashes], np.int64)
-            flat = np.fromiter(chain.from_iterable(hashes), np.uint64, sizes.sum())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "bits": _majorities(flat, sizes).view(np.int64)})
+    def run(batch: pa.RecordBatch, texts: Texts) -> dict:
+        hashes = [_hashes(texts.data[a:b].tobytes(), shingle) for a, b in zip(texts.offsets, texts.offsets[1:])]
+        sizes = np.array([len(x) for x in hashes], np.int64)
+        flat = np.fromiter(chain.from_iterable(hashes), np.uint64, sizes.sum())
+        return {"doc_id": batch.column("doc_id"), "bits": _majorities(flat, sizes).view(np.int64)}
 
     return run
 
@@ -80,7 +79,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     ``shingle`` words have it. A shorter text has its whole sequence of words as its one run; a text that is
     null or without words has no bit set.
     """
-    return docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), "doc_id long, bits long")
+    return map_texts(docs.select("doc_id", "text"), "doc_id long, bits long", _fingerprints(shingle))
 
 
 def _blocks(free: list[int]) -> list[list[int]]:
