@@ -48,3 +48,19 @@ def test_pairs_seen_once_count(documents):
     texts = ["a b c d e f g h", "h g f e d c b a", "a b c d e f g h", "b d f h g e c a"] + ["x y"] * 9
     got = {r.doc_id: r.score for r in score_texts(documents(texts), F.col("doc_id").isin(1, *range(4, 13))).collect()}
     assert got[1] > got[0] + 1
+
+
+def test_chances_of_different_texts_add_up_to_one_at_most(documents):
+    rng = random.Random(3)
+    known = [f"w{i}" for i in range(200)]
+    training = [" ".join(rng.choices(known, k=rng.randrange(1, 4))) for _ in range(600)]
+    spellings = {"".join(rng.choices("abcw0123456789é", k=rng.randrange(1, 4))) for _ in range(3000)} | set(known)
+    others = ["", *sorted(spellings), *sorted({f"{a} {b}" for a, b in zip(rng.choices(known, k=3000), rng.choices(known, k=3000))})]
+    rows = score_texts(documents(training + others), F.col("doc_id") < len(training)).where(F.col("doc_id") >= len(training))
+    total = sum(10**r.score for r in rows.collect())
+    assert 0.3 < total <= 1
+
+
+def test_unseen_long_words_have_a_finite_score(documents):
+    row = score_texts(documents(["a b c", "q" * 5000]), F.col("doc_id") == 0).where("doc_id = 1").first()
+    assert -20_000 < row.score < -1000

@@ -32,8 +32,9 @@ from zonedispatch.llm.text import (
 TREES, HASHES, DEPTH = 16, 128, 4
 #: About how many texts are compared with each other in one step.
 REGION = 2048
-#: Size of the bit array that tells which texts are in a region, so that only their sets are stored.
-MEMBER_BITS = 1 << 28
+#: Size of the bit array that tells which texts are in a region, so that only their sets are stored: so many
+#: bits for each text, and no more than the second number.
+TEXT_BITS, MEMBER_BITS = 256, 1 << 28
 #: How far an estimate from 128 hashes may fall below a true similarity: four standard deviations.
 SLACK = 0.13
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -277,11 +278,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     places = firsts.select("node", "regions").mapInArrow(_places, "node long, region long")
     sizes = places.groupBy("region").count().where("count > 1")
     regions = stored(places.join(sizes, "region"), "near-duplicates")
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
+    size = min(MEMBER_BITS, TEXT_BITS * (1 + firsts.count()))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(size))
     members = regions.select(F.col("node").alias("doc_id")).select(slot)
-    shared = docs.sparkSession.sparkContext.broadcast(bit_array(members, MEMBER_BITS))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_array(members, size))
     marks = docs.withColumn("slot", slot)
     sets = stored(marks.mapInArrow(_sets(shingle, shared), "node long, elements binary"), "near-duplicates")
+    shared.destroy()
 
     def propose(groups: DataFrame, components: DataFrame, choose, schema: str) -> DataFrame:
         rows = groups.join(components, "node").repartition("group").sortWithinPartitions("group", "node")
@@ -298,7 +301,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     blocks = propose(groups, grouped, _open_members, "block long, node long").join(sets, "node")
     late = stored(blocks.groupBy("block").applyInArrow(_links_within(percent), "a long, b long"), "near-duplicates")
     if not late.isEmpty():
-        found = connected_components(links.union(late))
+        found = connected_components(found.toDF("a", "b").union(late))
 
     labels = firsts.join(found, "node", "left").select(*equal, F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")

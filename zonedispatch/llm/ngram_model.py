@@ -7,12 +7,14 @@ counts of counts and the finished filter.
 Filter. A pair's count is quantised to steps of a factor of the square root of two, and each step up
 to it is one entry, so a pair's count is read by probing step after step until one is missing. Each
 hash range builds its own segment of the filter. The filter takes 12 bits an entry and
-``filter_bytes`` at most, for the most frequent pairs. Blocks of texts ask the hash ranges for the
-counts of all other pairs, as they do for words, so scores don't depend on the filter's size.
+``filter_bytes`` at most. Corpora whose pairs need more keep the most frequent ones there, and blocks
+of texts ask the hash ranges for the counts of the others, so scores don't depend on the filter's size.
 
 Probability of a word after another: ``w * pair count / first word's count + (1 - w) * p(word)``. The
 weight w is the chance that the next pair has been seen before, by Good and Turing's estimate.
-Word counts are exact. Each loses a constant discount, and all words never seen share what that frees.
+Word counts are exact; blocks of texts ask the hash ranges for them. Each loses a constant discount, and all
+words never seen share what that frees, by how likely their spelling is: a chain over the bytes of a word,
+whose chances add up to 1 over all words there could be. So the chances of different texts don't exceed 1.
 """
 
 from __future__ import annotations
@@ -24,13 +26,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from zonedispatch.llm.bits import probe
-from zonedispatch.llm.text import LOWER, mix, pieces, shingle_hashes, span_hashes, stored, words
+from zonedispatch.llm.text import IS_SPACE, LOWER, mix, pieces, shingle_hashes, span_hashes, stored, words
 
 RUN_BYTES = 16 << 20
 #: The token that ends each text, and stands before its first word.
 TEXT_END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 64
 BITS_PER_ENTRY, PROBES = 12, 4
+#: Kinds of counts: pairs of neighbouring bytes, words, and pairs of words.
+BYTES, WORDS, PAIRS = range(3)
+#: Stands for every kind of space, and for the edges of a word.
+EDGE = 32
 
 
 class Model(NamedTuple):
@@ -42,6 +48,7 @@ class Model(NamedTuple):
     lowest: int
     bits: np.ndarray
     offsets: np.ndarray
+    spelling: np.ndarray
 
 
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +61,13 @@ def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.append(TEXT_END, np.insert(hashes, own.firsts[1:], TEXT_END)), own.firsts + np.arange(len(own.firsts))
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it, as one number; spaces and edges are alike."""
+    chars = np.full(len(data) + 2, EDGE, np.uint64)
+    chars[1:-1] = np.where(IS_SPACE[data], EDGE, LOWER[data])
+    return chars[:-1] << np.uint64(8) | chars[1:]
+
+
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
@@ -77,17 +91,22 @@ def _run_counts(parts: int):
         return pa.RecordBatch.from_pydict(out, schema=_COUNTS)
 
     def run(batches):
-        rows, seen = [], 0
+        rows, seen, letters = [], 0, np.zeros(1 << 16, np.int64)
         for batch in batches:
             for _, texts in pieces(batch):
                 tokens = _tokens(texts)[0]
                 rows.append((tokens[1:], shingle_hashes(tokens, 2)))
+                letters += np.bincount(_byte_pairs(texts.data).astype(np.int64), minlength=1 << 16)
                 seen += len(texts.data) + len(texts.offsets)
                 if seen >= RUN_BYTES:
-                    yield flush(rows, (1, 2))
+                    yield flush(rows, (WORDS, PAIRS))
                     rows, seen = [], 0
         if rows:
-            yield flush(rows, (1, 2))
+            yield flush(rows, (WORDS, PAIRS))
+        used = np.flatnonzero(letters)
+        if len(used):
+            own = (used.astype(np.uint64).tobytes(), np.minimum(letters[used], 2**32 - 1).astype(np.uint32).tobytes())
+            yield pa.RecordBatch.from_pydict({"part": [0], "size": [BYTES], "grams": [own[0]], "counts": [own[1]]}, schema=_COUNTS)
 
     return run
 
@@ -148,14 +167,17 @@ def _segments(lowest: int):
 
 
 def count_grams(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of all words (size 1) and pairs (size 2), in parts by hash."""
+    """Counts of all words and pairs in parts by hash, and of all byte pairs in one; ``size`` tells the kind."""
     runs = docs.select("text").mapInArrow(_run_counts(parts), "part int, size int, grams binary, counts binary")
     schema = "part int, size int, grams binary, counts binary, types array<long>, mass array<long>"
     return stored(runs.groupBy("part", "size").applyInArrow(_summed, schema), "ngram-model")
 
 
 def build_model(counts: DataFrame, parts: int, filter_bytes: int = 256 << 20) -> Model:
-    each = counts.select("size", F.posexplode(F.arrays_zip("types", "mass")).alias("level", "x"))
+    letters = np.zeros(1 << 16)
+    for row in counts.where(F.col("size") == BYTES).select("grams", "counts").collect():
+        letters[np.frombuffer(row["grams"], np.uint64).astype(np.int64)] = np.frombuffer(row["counts"], np.int64)
+    each = counts.where(F.col("size") != BYTES).select("size", F.posexplode(F.arrays_zip("types", "mass")).alias("level", "x"))
     types, mass = np.zeros((3, LEVELS), np.int64), np.zeros((3, LEVELS), np.int64)
     for row in each.groupBy("size", "level").agg(F.sum("x.types").alias("t"), F.sum("x.mass").alias("m")).collect():
         types[row["size"], row.level], mass[row["size"], row.level] = row.t, row.m
@@ -164,8 +186,8 @@ def build_model(counts: DataFrame, parts: int, filter_bytes: int = 256 << 20) ->
     def entries(lowest):
         return (types[2, lowest:] * np.arange(1, LEVELS - lowest + 1)).sum()
 
-    lowest = next(k for k in range(2, LEVELS + 1) if entries(k) * BITS_PER_ENTRY <= 8 * filter_bytes)
-    rows = counts.where("size = 2").select("part", "grams", "counts").mapInArrow(_segments(lowest), "part int, bits binary")
+    lowest = next(k for k in range(LEVELS + 1) if entries(k) * BITS_PER_ENTRY <= 8 * filter_bytes)
+    rows = counts.where(F.col("size") == PAIRS).select("part", "grams", "counts").mapInArrow(_segments(lowest), "part int, bits binary")
     segments = {row.part: row.bits for row in rows.toLocalIterator()}
     sizes = [len(segments.get(part, b"")) for part in range(parts)]
     return Model(
@@ -173,16 +195,35 @@ def build_model(counts: DataFrame, parts: int, filter_bytes: int = 256 << 20) ->
         tokens=int(mass[1].sum()),
         vocabulary=int(types[1].sum()),
         discount=float((once + 1) / (once + 2 * twice + 2)),
-        weight=float(mass[2, 1:].sum() / max(1, mass[2].sum())),
+        weight=float(mass[2, 1:].sum() / (1 + mass[2].sum())),
         lowest=lowest,
         bits=np.frombuffer(b"".join(segments[p] for p in sorted(segments)), np.uint8),
         offsets=8 * np.cumsum([0, *sizes]).astype(np.uint64),
+        spelling=_spelling(letters.reshape(256, 256)),
     )
 
 
+def _spelling(letters: np.ndarray) -> np.ndarray:
+    """log10 of the chance of each byte after another, in words; every word is possible, an empty one isn't."""
+    possible = np.tile(~IS_SPACE | (np.arange(256) == EDGE), (256, 1))
+    possible[EDGE, EDGE] = False
+    counts = np.where(possible, letters + 1, 0)
+    return np.log10(np.maximum(counts, 1) / counts.sum(axis=1, keepdims=True))
+
+
+def _spelling_chances(model: Model, texts) -> np.ndarray:
+    """log10 of the chance of each word's bytes, and 0 for the ends of texts."""
+    own = words(texts)
+    chars = LOWER[texts.data].astype(np.int64)
+    inner = np.append(0, np.cumsum(model.spelling[chars[:-1], chars[1:]])) if len(chars) else np.zeros(0)
+    first, last = own.starts, own.ends - 1
+    chances = model.spelling[EDGE, chars[first]] + inner[last] - inner[first] + model.spelling[chars[last], EDGE]
+    return np.insert(chances, own.firsts[1:], 0)
+
+
 def pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
     """Quantised counts of word pairs; 0 for those that the filter doesn't hold."""
-    level = np.zeros(len(pairs), np.int64)
+    level = np.full(len(pairs), -1)
     part = _part(pairs, model.parts)
     first, size = model.offsets[part], model.offsets[part + 1] - model.offsets[part]
     left = np.flatnonzero(size)
@@ -193,7 +234,7 @@ def pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
             left = left[probe(model.bits, at)]
         level[left] = step
         step += 1
-    return np.where(level > 0, 2.0 ** (level / 2), 0)
+    return np.where(level >= 0, 2.0 ** (level / 2), 0)
 
 
 def _asked(parts: int, shared):
@@ -201,9 +242,10 @@ def _asked(parts: int, shared):
 
     def run(table: pa.Table) -> pa.Table:
         tokens = [_tokens(texts)[0] for batch in table.to_batches() for _, texts in pieces(batch)]
-        pairs = np.unique(np.concatenate([shingle_hashes(x, 2) for x in tokens]))
-        pairs = pairs[pair_counts(shared.value, pairs) == 0]
-        found = {1: np.unique(np.concatenate(tokens)), 2: pairs}
+        found = {WORDS: np.unique(np.concatenate(tokens))}
+        if shared.value.lowest:
+            pairs = np.unique(np.concatenate([shingle_hashes(x, 2) for x in tokens]))
+            found[PAIRS] = pairs[pair_counts(shared.value, pairs) == 0]
         rows = [(part, size, grams[own].tobytes()) for size, grams in found.items() for part, own in _dealt(grams, parts)]
         part, size, grams = zip(*rows)
         block = [table.column("block")[0].as_py()] * len(rows)
@@ -246,7 +288,7 @@ def _lookup(answers: pa.Table, size: int):
 def _scored(shared):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         model = shared.value
-        words_, pairs = _lookup(answers, 1), _lookup(answers, 2)
+        words_, pairs = _lookup(answers, WORDS), _lookup(answers, PAIRS)
         out = [_score(model, words_, pairs, *piece) for batch in docs.to_batches() for piece in pieces(batch)]
         return pa.Table.from_batches(out, _SCORES)
 
@@ -258,13 +300,17 @@ def _score(model: Model, word_counts, rare_counts, batch, texts) -> pa.RecordBat
     counts = word_counts(tokens)
     before, own = counts[:-1], counts[1:]
     size = max(1, model.tokens)
-    alone = np.where(own > 0, (own - model.discount) / size, model.discount * model.vocabulary / size if model.tokens else 1)
+    alone = np.maximum(own - model.discount, 0) / size
     pairs = shingle_hashes(tokens, 2)
     together, rare = pair_counts(model, pairs), rare_counts(pairs)
     # Rare pairs are rounded like those of the filter.
     together = np.where((together == 0) & (rare > 0), 2.0 ** (_level(np.maximum(rare, 1)) / 2), together)
-    follows = np.minimum(1, together / np.maximum(before, 1)) * (before > 0)
-    chance = np.log10(model.weight * follows + (1 - model.weight) * alone)
+    # A pair is no more frequent than its words; that also bounds what false hits of the filter do.
+    follows = np.minimum(together, np.minimum(before, own)) / np.maximum(before, 1)
+    known = np.where(own > 0, model.weight * follows + (1 - model.weight) * alone, 1)
+    unseen = (1 - model.weight) * model.discount * model.vocabulary / size if model.tokens else 1
+    spelt = _spelling_chances(model, texts) if model.tokens else 0
+    chance = np.where(own > 0, np.log10(known), np.log10(unseen) + spelt)
     base = np.log10((own + 1) / (model.tokens + model.vocabulary + 1))
     return pa.RecordBatch.from_pydict({
         "doc_id": batch.column("doc_id"),
@@ -292,10 +338,14 @@ def score_texts(docs: DataFrame, training: Column, filter_bytes: int = 256 << 20
     docs = docs.withColumn("training", training).select("doc_id", "text", "training")
     parts = 4 * max(1, docs.rdd.getNumPartitions())
     counts = count_grams(docs.where("training"), parts)
-    shared = docs.sparkSession.sparkContext.broadcast(build_model(counts, parts, filter_bytes))
+    model = build_model(counts, parts, filter_bytes)
+    complete = model.lowest == 0
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    del model
     blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block"))
     asked = blocks.groupBy("block").applyInArrow(_asked(parts, shared), "part int, size int, block long, grams binary")
-    known = counts.select("part", "size", "grams", "counts")
+    known = counts.where(F.col("size") != BYTES).select("part", "size", "grams", "counts")
+    known = known.where(F.col("size") == WORDS) if complete else known
     answers = asked.groupBy("part", "size").cogroup(known.groupBy("part", "size")).applyInArrow(
         _answered, "block long, size int, grams binary, counts binary"
     )
