@@ -46,7 +46,7 @@ class Model(NamedTuple):
     discount: float
     weight: float
     lowest: int
-    bits: np.ndarray
+    bits: bytes
     offsets: np.ndarray
     spelling: np.ndarray
 
@@ -115,8 +115,13 @@ _COUNTS = pa.schema([("part", pa.int32()), ("size", pa.int32()), ("grams", pa.bi
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    """Steps of the square root of two: 0 for 1, 2 for 2, 3 for 3, 4 for 4 and 5, and so on."""
-    return np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64).clip(0, LEVELS - 1)
+    """Steps of the square root of two: 0 for 1, 1 for 2, 2 for 3, 3 for 4 and 5, and so on."""
+    return (np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64) - (counts > 1)).clip(0, LEVELS - 1)
+
+
+def _rounded(level: np.ndarray) -> np.ndarray:
+    """The smallest count of a level, not rounded up."""
+    return 2.0 ** ((level + (level > 0)) / 2)
 
 
 def _summed(table: pa.Table) -> pa.Table:
@@ -181,7 +186,7 @@ def build_model(counts: DataFrame, parts: int, filter_bytes: int = 256 << 20) ->
     types, mass = np.zeros((3, LEVELS), np.int64), np.zeros((3, LEVELS), np.int64)
     for row in each.groupBy("size", "level").agg(F.sum("x.types").alias("t"), F.sum("x.mass").alias("m")).collect():
         types[row["size"], row.level], mass[row["size"], row.level] = row.t, row.m
-    once, twice = types[1, 0], types[1, 2]
+    once, twice = types[1, 0], types[1, 1]
 
     def entries(lowest):
         return (types[2, lowest:] * np.arange(1, LEVELS - lowest + 1)).sum()
@@ -197,7 +202,7 @@ def build_model(counts: DataFrame, parts: int, filter_bytes: int = 256 << 20) ->
         discount=float((once + 1) / (once + 2 * twice + 2)),
         weight=float(mass[2, 1:].sum() / (1 + mass[2].sum())),
         lowest=lowest,
-        bits=np.frombuffer(b"".join(segments[p] for p in sorted(segments)), np.uint8),
+        bits=b"".join(segments.pop(p) for p in sorted(segments)),
         offsets=8 * np.cumsum([0, *sizes]).astype(np.uint64),
         spelling=_spelling(letters.reshape(256, 256)),
     )
@@ -227,14 +232,14 @@ def pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
     part = _part(pairs, model.parts)
     first, size = model.offsets[part], model.offsets[part + 1] - model.offsets[part]
     left = np.flatnonzero(size)
-    step = model.lowest
+    bits, step = np.frombuffer(model.bits, np.uint8), model.lowest
     while len(left):
         for number in range(PROBES):
             at = first[left] + _position(pairs[left], step, number, size[left])
-            left = left[probe(model.bits, at)]
+            left = left[probe(bits, at)]
         level[left] = step
         step += 1
-    return np.where(level >= 0, 2.0 ** (level / 2), 0)
+    return np.where(level >= 0, _rounded(level), 0)
 
 
 def _asked(parts: int, shared):
@@ -304,7 +309,7 @@ def _score(model: Model, word_counts, rare_counts, batch, texts) -> pa.RecordBat
     pairs = shingle_hashes(tokens, 2)
     together, rare = pair_counts(model, pairs), rare_counts(pairs)
     # Rare pairs are rounded like those of the filter.
-    together = np.where((together == 0) & (rare > 0), 2.0 ** (_level(np.maximum(rare, 1)) / 2), together)
+    together = np.where((together == 0) & (rare > 0), _rounded(_level(np.maximum(rare, 1))), together)
     # A pair is no more frequent than its words; that also bounds what false hits of the filter do.
     follows = np.minimum(together, np.minimum(before, own)) / np.maximum(before, 1)
     known = np.where(own > 0, model.weight * follows + (1 - model.weight) * alone, 1)
