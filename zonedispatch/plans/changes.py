@@ -201,6 +201,12 @@ def order_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- whole feeds
 
 
+def apply_patches_and_deletes(base: DataFrame, feed: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """The stored rows after a feed's patches and deletes."""
+    kept, _ = keyed.delete_keys(base, feed.where(F.col("op") == "delete"), key)
+    return keyed.apply_patches(kept, feed.where(F.col("op") == "patch"), key, fields)
+
+
 def apply_feed(
     base: DataFrame, feed: DataFrame, key: str, fields: list[str], start, named: DataFrame | None = None
 ) -> DataFrame:
@@ -212,11 +218,8 @@ def apply_feed(
     batches. Inserts take ids ``start + 1, ...`` in seq order, skipping those
     in ``named`` if given.
     """
-    deletes = feed.where(F.col("op") == "delete")
-    patches = feed.where(F.col("op") == "patch")
     inserts = keyed.one_per_seq(feed.where(F.col("op") == "insert").select("seq", *fields))
-    kept, _ = keyed.delete_keys(base, deletes, key)
-    patched = keyed.apply_patches(kept, patches, key, fields)
+    patched = apply_patches_and_deletes(base, feed, key, fields)
     existing = patched.select(key, F.lit(None).cast("long").alias("insert_seq"), *fields)
     added = keyed.fresh_ids(inserts, start, key) if named is None else keyed.unnamed_ids(inserts, start, named, key)
     added = added.select(key, F.col("seq").alias("insert_seq"), *fields)
