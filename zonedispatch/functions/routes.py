@@ -42,7 +42,7 @@ def resource(path) -> Column:
     p = _col(path)
     out = F.when(p == "/healthcheck", F.lit("healthcheck"))
     for name in RESOURCES:
-        out = out.when(p.rlike(_VERSION + name + r"(/.*)?\z"), F.lit(name))
+        out = out.when(p.rlike(_VERSION + name + r"(/|\z)"), F.lit(name))
     return out.otherwise(F.lit("other"))
 
 

@@ -42,7 +42,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, rounded toward zero."""
-    return (micros_between(start, end) / F.lit(60_000_000.0)).cast("long")
+    return F.call_function("div", micros_between(start, end), F.lit(60_000_000))
 
 
 def hour_start(ts: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonedispatch.functions.times import wall_micros
 from zonedispatch.operators.keyed import one_per_seq
 from zonedispatch.operators.scan import Running, running
 from zonedispatch.schemas import WAITING
@@ -51,7 +52,7 @@ def courier_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """
     couriers, orders, assignments = (read_table(spark, folder, n) for n in ("couriers", "delivery_orders", "assignments"))
     feeds = [read_table(spark, folder, n) for n in ("courier_feed", "order_feed", "assignment_feed")]
-    at = F.unix_micros(F.col("sent_at").cast("timestamp"))
+    at = wall_micros(F.col("sent_at"))
     times = feeds[0].select(at.alias("at")).union(feeds[1].select(at)).union(feeds[2].select(at))
     first, last = times.agg(F.min("at"), F.max("at")).first()
     if first is None:

@@ -12,21 +12,34 @@ from zonedispatch.sources.tables import table_path
 STORED = ("couriers", "delivery_orders", "assignments")
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return _qualified(spark, rows.first().data_type)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as one spelling for all ways to name it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def create_tables(spark: SparkSession, folder: str, database: str = "dispatch") -> DataFrame:
     """Creates the namespace and the three stored tables over a folder if absent, then lists them.
 
     The tables are external: the catalog points at the folder's Parquet data
     with the fixed schemas, so SQL users can query them by name. Tables that
-    already exist are left as they are. Returns namespace, table_name and the
-    row_count read through the catalog.
+    already exist over the same folder are left as they are; over another one,
+    they are an error. Returns namespace, table_name and the row_count read
+    through the catalog.
     """
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{checkpoint_root(spark)}/catalog/{database}'")
     for name in STORED:
+        path = table_path(folder, name)
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(
-                f"{database}.{name}", path=table_path(folder, name), source="parquet", schema=schemas.TABLES[name]
-            )
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schemas.TABLES[name])
+        elif _location(spark, f"`{database}`.`{name}`") != _qualified(spark, path):
+            raise ValueError(f"table {database}.{name} exists over another folder than {folder}")
     listed = spark.sql(f"SHOW TABLES IN `{database}`").where(~F.col("isTemporary"))
     names = [r.tableName for r in listed.collect()]
     counts = [

@@ -75,10 +75,10 @@ REQUEST_COUNTS_HOURLY_SQL = """
 WITH r AS (SELECT DISTINCT seq, received_at, method, path FROM api_requests)
 SELECT date_trunc('hour', received_at) AS window_start, method,
        CASE WHEN path = '/healthcheck' THEN 'healthcheck'
-            WHEN regexp_matches(path, '^/v[12]/couriers(/.*)?$') THEN 'couriers'
-            WHEN regexp_matches(path, '^/v[12]/orders(/.*)?$') THEN 'orders'
-            WHEN regexp_matches(path, '^/v[12]/assignments(/.*)?$') THEN 'assignments'
-            WHEN regexp_matches(path, '^/v[12]/retryAssignments(/.*)?$') THEN 'retryAssignments'
+            WHEN regexp_matches(path, '^/v[12]/couriers(/|$)') THEN 'couriers'
+            WHEN regexp_matches(path, '^/v[12]/orders(/|$)') THEN 'orders'
+            WHEN regexp_matches(path, '^/v[12]/assignments(/|$)') THEN 'assignments'
+            WHEN regexp_matches(path, '^/v[12]/retryAssignments(/|$)') THEN 'retryAssignments'
             ELSE 'other' END AS resource,
        count(*) AS requests
 FROM r GROUP BY ALL
