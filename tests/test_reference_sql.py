@@ -6,7 +6,7 @@ import pytest
 
 from helpers import rows_of, sort_rows
 from reference import duck, sql_rows
-from zonedispatch.plans import changes, dispatching, exports, lookups, reports, requests
+from zonedispatch.plans import audits, changes, dispatching, exports, lookups, reports, requests
 from zonedispatch.sources import tables
 from zonedispatch.streaming import changes as stream_changes
 from zonedispatch.streaming import counts
@@ -62,6 +62,7 @@ CASES = [
     (stream_changes.stream_apply_changes, stream_changes.STREAMED_COURIER_TABLE_SQL),
     (exports.table_write, exports.TABLE_WRITE_SQL),
     (exports.normalize_added_at, exports.NORMALIZE_ADDED_AT_SQL),
+    (audits.manual_assignment_audit, audits.MANUAL_ASSIGNMENT_AUDIT_SQL),
     (requests.request_log_dedup, requests.REQUEST_LOG_DEDUP_SQL),
 ]
 
