@@ -68,15 +68,19 @@ def test_tracked_state_any_cut_equals_sequential(spark, seed):
     ordered = sorted(feed)
     rnd = random.Random(seed)
     cuts = sorted(rnd.sample(range(1, len(ordered)), 4))
-    state = keyed.tracked(b, "courier_id", COURIER_FIELDS)
-    for lo, hi in zip([0] + cuts, cuts + [len(ordered)]):
-        batch = spark.createDataFrame(ordered[lo:hi], FEED)
-        new = keyed.apply_changes(state, batch, "courier_id", COURIER_FIELDS, keyed.last_id((state, "courier_id")))
-        state = spark.createDataFrame(new.collect(), new.schema)
-    # A replayed batch changes nothing.
-    again = keyed.apply_changes(state, spark.createDataFrame(ordered[:30], FEED), "courier_id", COURIER_FIELDS,
-                                keyed.last_id((state, "courier_id")))
-    rows = keyed.untracked(again, "courier_id", COURIER_FIELDS).collect()
+    top = keyed.last_id((b, "courier_id"))
+    start = spark.range(1).select(top).first()[0]
+    parts = [ordered[lo:hi] for lo, hi in zip([0] + cuts, cuts + [len(ordered)])]
+    # The first requests are sent again at the end, which must change nothing.
+    batches = [spark.createDataFrame(part, FEED) for part in [*parts, ordered[:30]]]
+    folded = [keyed.feed_changes(batch, "courier_id", COURIER_FIELDS) for batch in batches]
+    changes = keyed.fold_changes(folded[0].unionByName(folded[1]), "courier_id", COURIER_FIELDS)
+    inserts = keyed.feed_inserts(batches[0], "courier_id", COURIER_FIELDS, start)
+    for more in folded[2:]:
+        changes = changes.unionByName(more)
+    for batch in batches[1:]:
+        inserts = inserts.unionByName(keyed.feed_inserts(batch, "courier_id", COURIER_FIELDS, start))
+    rows = keyed.with_changes(b, changes, inserts, "courier_id", COURIER_FIELDS).collect()
     stored, inserted, ids = _split(rows)
     assert (stored, inserted) == _sequential(base, feed)
     by_seq = sorted((r.insert_seq, r.courier_id) for r in rows if r.insert_seq is not None)

@@ -115,6 +115,7 @@ def test_apply_stream_equals_batch_any_cut(spark, folder):
             _write(src, parts[:2], 0)
             stream_changes.start_apply(spark, stream(), base, key, fields, state, ck, **extra).awaitTermination()
             _drop_last_commit(ck)
+            stream_changes.compact(spark, state, key, fields)
             _write(src, parts[2:], 2)
             stream_changes.start_apply(spark, stream(), base, key, fields, state, ck, **extra).awaitTermination()
             got = stream_changes.current_table(spark, state, base, key, fields)
@@ -126,6 +127,32 @@ def test_apply_stream_equals_batch_any_cut(spark, folder):
         assert results == [True, True]
 
 
+def test_batches_write_their_own_changes_only(spark, tmp_path):
+    src, state, ck = (str(tmp_path / d) for d in ("src", "state", "ck"))
+    os.makedirs(src)
+    base = spark.range(5000).selectExpr("id AS courier_id", "'x' AS name", "'N' AS zone", "true AS is_available")
+    requests = [(10, "patch", 3, "a", None, None), (11, "patch", 3, None, "S", None), (12, "delete", 4, None, None, None),
+                (13, "insert", 0, "new", "E", True), (14, "patch", 9999, "nobody", None, None), (15, "patch", 3, "b", None, None)]
+    feed = spark.createDataFrame(requests, "seq long, op string, courier_id long, name string, zone string, is_available boolean")
+    feed = feed.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at").toArrow()
+    _write(src, [feed.slice(0, 4), feed.slice(4, 2), feed.slice(0, 1)], 0)
+    args = ("courier_id", changes.COURIER_FIELDS)
+    stream = table_stream(spark, src, "courier_feed", glob="*.parquet", max_files_per_trigger=1)
+    stream_changes.start_apply(spark, stream, base, *args, state, ck, origin=12).awaitTermination()
+    sets = stream_changes.change_sets(spark, state)
+    written = [tuple(spark.read.parquet(f"{sets[b]}/{t}").count() for t in ("changes", "inserts")) for b in range(3)]
+    assert written == [(2, 1), (2, 0), (1, 0)]
+
+    def changed():
+        return rows_of(stream_changes.current_table(spark, state, base, *args).where("name != 'x' OR zone != 'N'"))
+
+    want = [(3, None, "b", "S", True), (5000, 13, "new", "E", True)]
+    assert changed() == want
+    stream_changes.compact(spark, state, *args)
+    assert list(stream_changes.change_sets(spark, state)) == [2]
+    assert changed() == want and stream_changes.current_table(spark, state, base, *args).count() == 5000
+
+
 def test_stream_dispatch_equals_one_dispatch_when_cut(spark, folder):
     from pyspark.sql import functions as F
 

@@ -133,58 +133,42 @@ def spread_join(
     return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
 
 
-def seq_column(field: str) -> str:
-    return f"_seq_{field}"
+def fold_changes(changes: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """One row per key: whether it was deleted and, per field, the (value, seq) set last, or null.
 
+    The result has the form of its input, so what was folded before can be
+    folded again with more, in any order and any number of times.
+    """
+    latest = [F.max_by(f, F.col(f"{f}.seq")).alias(f) for f in fields]
+    return changes.groupBy(key).agg(F.max("deleted").alias("deleted"), *latest)
+
+
+def feed_changes(feed: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """What the patches and deletes of a feed come to, folded by ``fold_changes``."""
+    told = feed.where(F.col("op").isin("patch", "delete") & F.col(key).isNotNull())
+    values = [
+        F.when((F.col("op") == "patch") & F.col(f).isNotNull(), F.struct(F.col(f).alias("value"), "seq")).alias(f)
+        for f in fields
+    ]
+    return fold_changes(told.select(key, (F.col("op") == "delete").alias("deleted"), *values), key, fields)
 
-def tracked(base: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """A stored table as change-tracking state: insert_seq and, per field, the seq that set it."""
-    cols = [F.col(key), F.lit(None).cast("long").alias("insert_seq")] + [F.col(f) for f in fields]
-    cols += [F.lit(None).cast("long").alias(seq_column(f)) for f in fields]
-    return base.select(*cols)
+
+def feed_inserts(feed: DataFrame, key: str, fields: list[str], start: int) -> DataFrame:
+    """The rows that a feed inserts, once each, under the id ``start + seq``.
+
+    An id depends on its request alone, so a replayed request gives the same
+    row again, and ids increase with seq whatever arrived or was deleted before.
+    """
+    new = one_per_seq(feed.where(F.col("op") == "insert").select("seq", *fields))
+    return new.select((F.lit(start) + F.col("seq")).alias(key), F.col("seq").alias("insert_seq"), *fields)
 
 
-def apply_changes(state: DataFrame, batch: DataFrame, key: str, fields: list[str], start: Column) -> DataFrame:
-    """Applies one batch of feed requests to change-tracking state.
+def with_changes(base: DataFrame, changes: DataFrame, inserts: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """The stored table after folded changes, with the inserted rows and their ``insert_seq``.
 
-    Each field remembers the seq of the patch that set it and only a higher
-    seq replaces it, deletes are idempotent, and an insert whose seq is
-    already in the state is skipped. So replayed requests change nothing and
-    the final state does not depend on how the feed is cut into batches.
-    Deletes and patches target stored rows only. An inserted row gets the id
-    ``start + seq``: with the largest id of the initial tables as ``start``, ids
-    are never reused and increase with seq, whatever arrived or was deleted before.
+    Changes address stored rows only; a delete removes its row whatever patches came before or after it.
     """
-    stored = state.where(F.col("insert_seq").isNull())
-    inserted = state.where(F.col("insert_seq").isNotNull())
-    deletes = batch.where(F.col("op") == "delete")
-    kept, _ = delete_keys(stored, deletes, key)
-
-    patches = batch.where(F.col("op") == "patch")
-    folds = []
-    for f in fields:
-        setter = F.when(F.col(f).isNotNull(), F.col("seq"))
-        folds.append(F.max_by(F.struct(F.col(f).alias("v"), F.col("seq").alias("s")), setter).alias(f"_p_{f}"))
-    folded = patches.groupBy(key).agg(*folds)
-    joined = kept.join(folded, key, "left")
-    cols = [F.col(key), F.col("insert_seq")]
-    seqs = []
-    for f in fields:
-        newer = F.col(f"_p_{f}.s").isNotNull() & (
-            F.col(seq_column(f)).isNull() | (F.col(f"_p_{f}.s") > F.col(seq_column(f)))
-        )
-        cols.append(F.when(newer, F.col(f"_p_{f}.v")).otherwise(F.col(f)).alias(f))
-        seqs.append(F.when(newer, F.col(f"_p_{f}.s")).otherwise(F.col(seq_column(f))).alias(seq_column(f)))
-    patched = joined.select(*cols, *seqs)
-
-    seen = inserted.select(F.col("insert_seq").alias("seq"))
-    new = one_per_seq(batch.where(F.col("op") == "insert").select("seq", *fields)).join(seen, "seq", "left_anti")
-    added = new.withColumn(key, start + F.col("seq")).select(
-        key, F.col("seq").alias("insert_seq"), *fields, *[F.lit(None).cast("long").alias(seq_column(f)) for f in fields]
-    )
-    return patched.unionByName(inserted).unionByName(added)
-
-
-def untracked(state: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """The table part of change-tracking state: key, insert_seq and the fields."""
-    return state.select(key, "insert_seq", *fields)
+    folded = fold_changes(changes, key, fields).select(key, "deleted", *[F.col(f"{f}.value").alias(f"_{f}") for f in fields])
+    kept = base.select(key, *fields).join(folded, key, "left").where(~F.coalesce("deleted", F.lit(False)))
+    kept = kept.select(key, F.lit(None).cast("long").alias("insert_seq"), *[F.coalesce(f"_{f}", f).alias(f) for f in fields])
+    return kept.unionByName(inserts.dropDuplicates(["insert_seq"]))

@@ -1,13 +1,15 @@
 """Keeping the courier and order tables current from their feeds read as streams.
 
-Each feed is one streaming query whose micro-batches run in order through
-``foreachBatch``. Batch n reads the state written by the latest complete
-earlier batch (the stored table for the first), applies its requests with
-``keyed.apply_changes`` and writes the new state to a fresh
-``batch=<n>/attempt=<uuid>`` folder, complete once its marker exists. The
-state keeps, per field, the seq that set it, so a replayed request or a batch
-run twice after a restart changes nothing, and the final table is the same
-however the feed was cut into batches. The engine's checkpoint records which
+Each feed is one streaming query. A micro-batch writes only what its own requests
+come to: a row per patched or deleted key, and the inserted rows. It neither reads
+nor rewrites the table, so its cost follows the batch, not what is stored. Readers
+merge the stored table with the changes of all batches. ``compact`` folds those
+into one set now and then, so that reading stays fast; it can run beside the stream.
+
+Changes keep, per field, the seq that set it, so a replayed request or a batch run
+twice after a restart changes nothing, and the table is the same however the feed
+was cut into batches. Each batch goes to a fresh ``batch=<n>/attempt=<uuid>``
+folder, complete once its marker exists. The engine's checkpoint records which
 batches finished.
 """
 
@@ -16,31 +18,31 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonedispatch.operators import keyed
 from zonedispatch.plans.changes import APPLY_COURIER_FEED_SQL, COURIER_FIELDS, ORDER_FIELDS
 from zonedispatch.session import new_location
-from zonedispatch.sources.table_io import batch_attempt, batch_sets, write_set
+from zonedispatch.sources.table_io import batch_sets, write_set
 from zonedispatch.sources.tables import read_table
 from zonedispatch.streaming.sources import table_stream, trigger_options
 
-STATE = "state"
+CHANGES, INSERTS, COMPACTED = "changes", "inserts", "compacted"
 
 
-def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The state written by the latest complete batch (below ``before`` if given), or None.
+def change_sets(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Where the changes stand: the latest compacted set, then every complete batch after it.
 
-    The batch just before ``before`` is looked up directly; only if it has no
-    complete set are all batch folders listed.
+    Keys are batch numbers; a compacted set has the number of the last batch in it.
     """
-    location = batch_attempt(spark, state_dir, before - 1) if before else None
-    if location is None:
-        sets = [(b, loc) for b, loc in batch_sets(spark, state_dir) if before is None or b < before]
-        if not sets:
-            return None
-        location = sets[-1][1]
-    return spark.read.parquet(f"{location}/{STATE}")
+    compacted = dict(batch_sets(spark, f"{state_dir}/{COMPACTED}")[-1:])
+    last = max(compacted, default=-1)
+    return compacted | {b: location for b, location in batch_sets(spark, state_dir) if b > last}
+
+
+def _read(spark: SparkSession, sets: dict[int, str], name: str) -> DataFrame:
+    return spark.read.parquet(*[f"{location}/{name}" for location in sets.values()])
 
 
 def start_apply(
@@ -52,21 +54,23 @@ def start_apply(
     state_dir: str,
     checkpoint_dir: str,
     floor: DataFrame | None = None,
+    origin: int = 0,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Starts applying a streaming feed to ``base``.
+    """Starts collecting the changes that a streaming feed makes to ``base``.
 
-    Inserts get ids above all of ``base`` and ``floor``, which must be the same tables at every restart.
+    An insert gets the id ``seq - origin`` above all ids of ``base`` and ``floor``. ``origin`` must be below
+    the seq of every insert. All three must be the same at every restart.
     """
-    initial = keyed.tracked(base, key, fields)
     top = keyed.last_id(*[(table, key) for table in (base, floor) if table is not None])
+    start = spark.range(1).select(top).first()[0] - origin
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        state = latest_state(spark, state_dir, before=batch_id)
-        state = initial if state is None else state
-        new = keyed.apply_changes(state, batch, key, fields, top)
-        write_set(spark, f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}", {STATE: new})
+        write_set(spark, f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}", {
+            CHANGES: keyed.feed_changes(batch, key, fields),
+            INSERTS: keyed.feed_inserts(batch, key, fields, start),
+        })
 
     return (
         feed.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -76,11 +80,31 @@ def start_apply(
     )
 
 
+def compact(spark: SparkSession, state_dir: str, key: str, fields: list[str]) -> None:
+    """Folds the changes of all complete batches into one set, which readers use from then on.
+
+    Older sets stay where they are, for readers that have already begun.
+    """
+    sets = change_sets(spark, state_dir)
+    if len(sets) < 2:
+        return
+    write_set(spark, f"{state_dir}/{COMPACTED}/batch={max(sets)}/attempt={uuid.uuid4().hex}", {
+        CHANGES: keyed.fold_changes(_read(spark, sets, CHANGES), key, fields),
+        INSERTS: _read(spark, sets, INSERTS).dropDuplicates(["insert_seq"]),
+    })
+
+
 def current_table(spark: SparkSession, state_dir: str, base: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """The table as of the latest complete batch, or ``base`` if none has run."""
-    state = latest_state(spark, state_dir)
-    state = keyed.tracked(base, key, fields) if state is None else state
-    return keyed.untracked(state, key, fields)
+    sets = change_sets(spark, state_dir)
+    if not sets:
+        return base.select(key, F.lit(None).cast("long").alias("insert_seq"), *fields)
+    return keyed.with_changes(base, _read(spark, sets, CHANGES), _read(spark, sets, INSERTS), key, fields)
+
+
+def _before_first_insert(feed: DataFrame) -> int:
+    first = feed.where(F.col("op") == "insert").agg(F.min("seq")).first()[0]
+    return 0 if first is None else first - 1
 
 
 def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,16 +114,22 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "delivery_orders")
     assignments = read_table(spark, folder, "assignments").select("order_id")
     running = [
-        start_apply(spark, table_stream(spark, folder, "courier_feed"), couriers, "courier_id", COURIER_FIELDS,
-                    f"{loc}/couriers", f"{loc}/checkpoint/couriers"),
-        start_apply(spark, table_stream(spark, folder, "order_feed"), orders, "order_id", ORDER_FIELDS,
-                    f"{loc}/orders", f"{loc}/checkpoint/orders", floor=assignments),
+        start_apply(spark, table_stream(spark, folder, feed), base, key, fields, f"{loc}/{feed}", f"{loc}/checkpoint/{feed}",
+                    floor, _before_first_insert(read_table(spark, folder, feed)))
+        for feed, base, key, fields, floor in (
+            ("courier_feed", couriers, "courier_id", COURIER_FIELDS, None),
+            ("order_feed", orders, "order_id", ORDER_FIELDS, assignments),
+        )
     ]
     for query in running:
         query.awaitTermination()
-    return current_table(spark, f"{loc}/couriers", couriers, "courier_id", COURIER_FIELDS)
+    final = write_set(spark, f"{loc}/tables", {
+        "couriers": current_table(spark, f"{loc}/courier_feed", couriers, "courier_id", COURIER_FIELDS),
+        "delivery_orders": current_table(spark, f"{loc}/order_feed", orders, "order_id", ORDER_FIELDS),
+    })
+    return final["couriers"]
 
 
 # Reference SQL (DuckDB): once the whole feed has arrived, the courier table equals the feed
 # applied in one batch, but for the ids of inserts, which follow seq without closing its gaps.
-STREAMED_COURIER_TABLE_SQL = APPLY_COURIER_FEED_SQL.replace("row_number() OVER (ORDER BY seq)", "seq")
+STREAMED_COURIER_TABLE_SQL = APPLY_COURIER_FEED_SQL.replace("row_number() OVER (ORDER BY seq)", "seq - min(seq) OVER () + 1")
