@@ -1,8 +1,11 @@
 """Finds the licence of each file from its notices, or from the licence file nearest above it.
 
-Every line of every file is compared with the known notices by the cosine of their TF-IDF vectors.
+Files are compared with licence texts, headings and notices by the cosine of TF-IDF vectors: every line, every
+two lines in a row, every paragraph, every block between blank lines, and the whole file. So a notice may be
+wrapped, stand in a comment above code, or be a licence's full text. Lines that name a copyright holder do not count.
+
 Word weights come from document frequencies over all files. The vectors are sparse: only words
-of the notices have a place of their own, all others add to a line's length as the rarest words. A file without
+of the templates have a place of their own, all others add to a passage's length as the rarest words. A file without
 a notice takes the licence of the closest directory above that has a licence file.
 """
 
@@ -12,20 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from zonedispatch.llm.text import LOWER, Texts, map_texts, span_hashes, stored
-
-#: Notices as licensors write them, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
-    "NOASSERTION": "All rights reserved",
-}
+from zonedispatch.llm.licence_texts import TEMPLATES
+from zonedispatch.llm.text import IS_SPACE, LOWER, Texts, map_texts, span_hashes, stored
+
+#: Says that there is some owner, but no licence. It counts only where no other template fits.
+NO_LICENCE = "NOASSERTION"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
 _IN_WORD = np.array([chr(b).isalnum() or b in b".-" or b > 127 for b in range(256)])
 
@@ -44,12 +38,9 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), starts - owner
 
 
-def _notice_terms(notices: dict[str, str]) -> list[np.ndarray]:
-    out = []
-    for text in notices.values():
-        data = np.frombuffer(text.encode(), np.uint8)
-        out.append(_terms(Texts(data, np.array([0, len(data)])))[0])
-    return out
+def _terms_of(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return _terms(Texts(data, np.array([0, len(data)])))[0]
 
 
 def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -58,10 +49,49 @@ def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
-def notices_found(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
-    """The best notice of each file that has one: path, licence and similarity (``least`` to 1)."""
-    notices = notices or NOTICES
-    terms = _notice_terms(notices)
+def _without_holders(texts: Texts, hashes: np.ndarray, starts: np.ndarray, edges: np.ndarray):
+    """The terms but for those of lines like ``Copyright 2020 Ann``, and the line of each."""
+    line = np.searchsorted(edges, starts, "right") - 1
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    digits = np.append(0, np.cumsum((texts.data >= 48) & (texts.data < 58)))
+    ends = np.append(edges[1:], len(texts.data))
+    own = line[first[hashes[first] == _terms_of("copyright")[0]]]
+    holder = np.zeros(len(edges), bool)
+    holder[own] = digits[ends[own]] > digits[edges[own]]
+    keep = ~holder[line]
+    return hashes[keep], line[keep]
+
+
+def _passages(texts: Texts, line: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages to compare: their first term, the term after their last, and their text."""
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    lines = line[first]
+    owner = np.searchsorted(texts.offsets, edges[lines], "right") - 1
+    solid = np.append(0, np.cumsum(~IS_SPACE[texts.data]))
+    blank = np.cumsum(np.diff(solid[np.append(edges, len(texts.data))]) == 0)
+    new_text = np.diff(owner, prepend=-1) != 0
+    even = np.arange(len(lines)) % 2 == 0
+    cuts = [
+        np.ones(len(lines), bool),
+        even,
+        ~even,
+        np.diff(lines, prepend=-1) != 1,
+        np.diff(blank[lines], prepend=-1) != 0,
+        new_text,
+    ]
+    begins = [np.flatnonzero(cut | new_text) for cut in cuts]
+    spans = np.concatenate([np.stack([first[b], np.append(first[b], len(line))[1:], owner[b]], axis=1) for b in begins])
+    return tuple(np.unique(spans, axis=0).T)
+
+
+def notices_found(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
+    """The best notice of each file that has one: path, licence and similarity (``least`` to 1).
+
+    A passage is compared with templates of half to twice its number of terms. Of equally similar notices the
+    first in the file counts.
+    """
+    terms = [_terms_of(text) for _, text in templates]
+    sizes = np.array([len(t) for t in terms])
     vocabulary = np.unique(np.concatenate(terms))
     size = len(vocabulary)
     files = files.select("path", "text")
@@ -79,45 +109,59 @@ def notices_found(files: DataFrame, notices: dict[str, str] | None = None, least
     rarest = np.log(1 + total) + 1
     known = np.stack([np.bincount(np.searchsorted(vocabulary, t), minlength=size) for t in terms]) * weights
     known /= np.linalg.norm(known, axis=1, keepdims=True)
-    names = np.array(list(notices), object)
+    names = np.array([name for name, _ in templates], object)
+    squares = np.append(weights, rarest) ** 2
+    # What one occurrence of each word adds to the product with each template.
+    gains = np.pad(known * weights, ((0, 0), (0, 1)))
 
     def best(batch, texts):
         hashes, starts = _terms(texts)
         edges = np.union1d(np.flatnonzero(texts.data == 10), texts.offsets[:-1])
-        line = np.searchsorted(edges, starts, "right") - 1
+        hashes, line = _without_holders(texts, hashes, starts, edges)
         place = _places(hashes, vocabulary)
-        hits = np.bincount(line[place < size], minlength=len(edges))
-        # A line needs as many known terms as half of the shortest notice.
-        some = np.flatnonzero(2 * hits >= min(map(len, terms)))
-        row = np.full(len(edges), -1)
-        row[some] = np.arange(len(some))
-        own = row[line] >= 0
-        table = np.bincount((row[line] * (size + 1) + place)[own], minlength=len(some) * (size + 1)).reshape(-1, size + 1)
-        vectors = table[:, :size] * weights
-        length = np.sqrt((vectors**2).sum(axis=1) + table[:, size] * rarest**2)
-        close = vectors @ known.T / np.maximum(length, 1e-9)[:, None]
-        top = close.max(axis=1, initial=0)
-        good = np.flatnonzero(top >= least)
-        owner = np.searchsorted(texts.offsets, edges[some[good]], "right") - 1
-        order = np.lexsort((-top[good], owner))
-        first = order[np.unique(owner[order], return_index=True)[1]]
+        begin, end, owner = _passages(texts, line, edges)
+
+        def sums(values):
+            total = np.append(0, np.cumsum(values[place]))
+            return total[end] - total[begin]
+
+        # Repeated words make a vector longer than this, so no passage that fits is missed.
+        shortest = (least - 1e-6) * np.sqrt(sums(squares))
+        fits = np.zeros(len(begin), bool)
+        for n, gain in zip(sizes, gains):
+            alike = (2 * (end - begin) >= n) & (end - begin <= 2 * n)
+            if alike.any():
+                fits |= alike & (sums(gain) >= shortest)
+        found = []
+        for i in np.flatnonzero(fits):
+            times = np.bincount(place[begin[i] : end[i]], minlength=size + 1)
+            vector, n = times[:size] * weights, end[i] - begin[i]
+            close = known @ vector / np.sqrt((vector**2).sum() + times[size] * rarest**2)
+            close[(2 * n < sizes) | (n > 2 * sizes) | (close < least)] = 0
+            # Another licence, however weak its match, comes before the note that there is none.
+            top = np.lexsort((-close, names == NO_LICENCE, close == 0))[0]
+            if close[top]:
+                found.append((owner[i], names[top] == NO_LICENCE, -round(close[top], 6), begin[i], names[top]))
+        chosen = {}
+        for text, _, similarity, _, name in sorted(found):
+            chosen.setdefault(text, (name, min(1.0, -similarity)))
         return {
-            "path": batch.column("path").take(pa.array(owner[first])),
-            "licence": pa.array(names[close[good[first]].argmax(axis=1)] if len(first) else [], pa.string()),
-            "similarity": top[good[first]].clip(0, 1),
+            "path": batch.column("path").take(pa.array(list(chosen), pa.int64())),
+            "licence": pa.array([name for name, _ in chosen.values()], pa.string()),
+            "similarity": pa.array([similarity for _, similarity in chosen.values()], pa.float64()),
         }
 
     return map_texts(files, "path string, licence string, similarity double", best)
 
 
-def file_licences(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
+def file_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Each file's licence: path, licence, similarity and found_in.
 
     found_in is the file's own path, or the directory that the licence was inherited from. Files
     without either have nulls. Rows with a null path are left out; paths use ``/`` and must be unique.
     """
     files = files.where("path is not null").select("path", "text")
-    own = stored(notices_found(files, notices, least), "licences")
+    own = stored(notices_found(files, templates, least), "licences")
     name, folder = F.regexp_extract("path", "[^/]*$", 0), F.regexp_replace("path", "/?[^/]*$", "")
     paths = files.select("path", folder.alias("folder"))
     granted = own.where(name.rlike(LICENCE_FILE)).select(folder.alias("above"), "licence", "path")
