@@ -80,7 +80,8 @@ def test_tracked_state_any_cut_equals_sequential(spark, seed):
         changes = changes.unionByName(more)
     for batch in batches[1:]:
         inserts = inserts.unionByName(keyed.feed_inserts(batch, "courier_id", COURIER_FIELDS, start))
-    rows = keyed.with_changes(b, changes, inserts, "courier_id", COURIER_FIELDS).collect()
+    stored = keyed.with_changes(keyed.stored_rows(b, "courier_id", COURIER_FIELDS), changes, "courier_id", COURIER_FIELDS)
+    rows = stored.unionByName(inserts.dropDuplicates(["insert_seq"])).collect()
     stored, inserted, ids = _split(rows)
     assert (stored, inserted) == _sequential(base, feed)
     by_seq = sorted((r.insert_seq, r.courier_id) for r in rows if r.insert_seq is not None)

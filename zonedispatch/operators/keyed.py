@@ -143,11 +143,15 @@ def fold_changes(changes: DataFrame, key: str, fields: list[str]) -> DataFrame:
     return changes.groupBy(key).agg(F.max("deleted").alias("deleted"), *latest)
 
 
-def feed_changes(feed: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """What the patches and deletes of a feed come to, folded by ``fold_changes``."""
+def feed_changes(feed: DataFrame, key: str, fields: list[str], order: Column | None = None) -> DataFrame:
+    """What the patches and deletes of a feed come to, folded by ``fold_changes``.
+
+    Changes follow seq, or ``order`` if given.
+    """
     told = feed.where(F.col("op").isin("patch", "delete") & F.col(key).isNotNull())
+    seq = (F.col("seq") if order is None else order).alias("seq")
     values = [
-        F.when((F.col("op") == "patch") & F.col(f).isNotNull(), F.struct(F.col(f).alias("value"), "seq")).alias(f)
+        F.when((F.col("op") == "patch") & F.col(f).isNotNull(), F.struct(F.col(f).alias("value"), seq)).alias(f)
         for f in fields
     ]
     return fold_changes(told.select(key, (F.col("op") == "delete").alias("deleted"), *values), key, fields)
@@ -163,12 +167,13 @@ def feed_inserts(feed: DataFrame, key: str, fields: list[str], start: int) -> Da
     return new.select((F.lit(start) + F.col("seq")).alias(key), F.col("seq").alias("insert_seq"), *fields)
 
 
-def with_changes(base: DataFrame, changes: DataFrame, inserts: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """The stored table after folded changes, with the inserted rows and their ``insert_seq``.
-
-    Changes address stored rows only; a delete removes its row whatever patches came before or after it.
-    """
+def with_changes(rows: DataFrame, changes: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """The rows after folded changes; a delete removes its row whatever patches came before or after it."""
     folded = fold_changes(changes, key, fields).select(key, "deleted", *[F.col(f"{f}.value").alias(f"_{f}") for f in fields])
-    kept = base.select(key, *fields).join(folded, key, "left").where(~F.coalesce("deleted", F.lit(False)))
-    kept = kept.select(key, F.lit(None).cast("long").alias("insert_seq"), *[F.coalesce(f"_{f}", f).alias(f) for f in fields])
-    return kept.unionByName(inserts.dropDuplicates(["insert_seq"]))
+    kept = rows.join(folded, key, "left").where(~F.coalesce("deleted", F.lit(False)))
+    return kept.select(*[F.coalesce(f"_{c}", c).alias(c) if c in fields else F.col(c) for c in rows.columns])
+
+
+def stored_rows(base: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """A stored table with the columns of ``feed_inserts``: no request inserted its rows."""
+    return base.select(key, F.lit(None).cast("long").alias("insert_seq"), *fields)

@@ -21,12 +21,13 @@ from zonedispatch.sources.tables import read_table
 FIELDS = ["name", "details", "zone", "is_available", "added_at"]
 
 
-def log_operations(requests: DataFrame) -> DataFrame:
+def log_operations(requests: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """One row per valid request on couriers or orders: seq, method, entity, op, id and the fields sent.
 
     ``op`` is insert, patch, delete or lookup; ``id`` is the target, null for inserts.
+    ``decoded`` is the log as ``decode_log`` gives it, if it is at hand.
     """
-    writes = decode_log(requests).where(F.col("reason").isNull())
+    writes = (decode_log(requests) if decoded is None else decoded).where(F.col("reason").isNull())
     entity, op = F.split_part("kind", F.lit("_"), F.lit(1)), F.split_part("kind", F.lit("_"), F.lit(2))
     method = F.when(op == "insert", F.lit("POST")).otherwise(F.lit("PUT"))
     writes = writes.select("seq", method.alias("method"), entity.alias("entity"), op.alias("op"),

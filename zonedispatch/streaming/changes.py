@@ -16,6 +16,7 @@ batches finished.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +32,35 @@ from zonedispatch.streaming.sources import table_stream, trigger_options
 CHANGES, INSERTS, COMPACTED = "changes", "inserts", "compacted"
 
 
-def change_sets(spark: SparkSession, state_dir: str) -> dict[int, str]:
+def change_sets(spark: SparkSession, state_dir: str, before: int | None = None) -> dict[int, str]:
     """Where the changes stand: the latest compacted set, then every complete batch after it.
 
-    Keys are batch numbers; a compacted set has the number of the last batch in it.
+    Keys are batch numbers, all below ``before`` if given; a compacted set has the number of the last batch in it.
     """
-    compacted = dict(batch_sets(spark, f"{state_dir}/{COMPACTED}")[-1:])
+    def complete(folder):
+        return {b: location for b, location in batch_sets(spark, folder) if before is None or b < before}
+
+    compacted = dict(list(complete(f"{state_dir}/{COMPACTED}").items())[-1:])
     last = max(compacted, default=-1)
-    return compacted | {b: location for b, location in batch_sets(spark, state_dir) if b > last}
+    return compacted | {b: location for b, location in complete(state_dir).items() if b > last}
 
 
-def _read(spark: SparkSession, sets: dict[int, str], name: str) -> DataFrame:
+def read_sets(spark: SparkSession, sets: dict[int, str], name: str) -> DataFrame:
+    """One table of all the sets together."""
     return spark.read.parquet(*[f"{location}/{name}" for location in sets.values()])
 
 
+def fold_sets(spark: SparkSession, state_dir: str, folds: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Writes one set for all complete batches, which readers use from then on; ``folds`` has a function per table.
+
+    Older sets stay where they are, for readers that have already begun.
+    """
+    sets = change_sets(spark, state_dir)
+    if len(sets) > 1:
+        folded = {name: fold(read_sets(spark, sets, name)) for name, fold in folds.items()}
+        write_set(spark, f"{state_dir}/{COMPACTED}/batch={max(sets)}/attempt={uuid.uuid4().hex}", folded)
+
+
 def start_apply(
     spark: SparkSession,
     feed: DataFrame,
@@ -81,25 +97,20 @@ def start_apply(
 
 
 def compact(spark: SparkSession, state_dir: str, key: str, fields: list[str]) -> None:
-    """Folds the changes of all complete batches into one set, which readers use from then on.
-
-    Older sets stay where they are, for readers that have already begun.
-    """
-    sets = change_sets(spark, state_dir)
-    if len(sets) < 2:
-        return
-    write_set(spark, f"{state_dir}/{COMPACTED}/batch={max(sets)}/attempt={uuid.uuid4().hex}", {
-        CHANGES: keyed.fold_changes(_read(spark, sets, CHANGES), key, fields),
-        INSERTS: _read(spark, sets, INSERTS).dropDuplicates(["insert_seq"]),
+    """Folds the changes of all complete batches into one set."""
+    fold_sets(spark, state_dir, {
+        CHANGES: lambda changes: keyed.fold_changes(changes, key, fields),
+        INSERTS: lambda inserts: inserts.dropDuplicates(["insert_seq"]),
     })
 
 
 def current_table(spark: SparkSession, state_dir: str, base: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """The table as of the latest complete batch, or ``base`` if none has run."""
-    sets = change_sets(spark, state_dir)
+    """The table as of the latest complete batch, or ``base`` if none has run. Changes address rows of ``base`` only."""
+    sets, rows = change_sets(spark, state_dir), keyed.stored_rows(base, key, fields)
     if not sets:
-        return base.select(key, F.lit(None).cast("long").alias("insert_seq"), *fields)
-    return keyed.with_changes(base, _read(spark, sets, CHANGES), _read(spark, sets, INSERTS), key, fields)
+        return rows
+    inserts = read_sets(spark, sets, INSERTS).dropDuplicates(["insert_seq"])
+    return keyed.with_changes(rows, read_sets(spark, sets, CHANGES), key, fields).unionByName(inserts)
 
 
 def _before_first_insert(feed: DataFrame) -> int:
