@@ -68,16 +68,18 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
     * coarse buckets split at up to ``MAX_SPLITS`` approximate quantiles of
       the key, taken from a sample of about ``SAMPLE_PER_SPLIT`` keys per
       split, and found per row by binary search;
-    * each coarse bucket is cut into equal steps between its own minimum and
-      maximum, as many as its row count needs.
+    * each coarse bucket is cut into equal steps of the key, as many as its
+      share of the rows needs.
 
-    Only the row count, the split points and one row per coarse bucket reach
-    the driver, all bounded by ``MAX_SPLITS``.
+    The quantiles also say how many rows lie between them, so the input runs
+    once to be counted and, if it needs more than one bucket, once more for the
+    sample. Only the count, the key's range and the split points reach the driver.
     """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
     k = F.col(key).cast("double")
-    n = df.select(k.alias("_k")).where(F.col("_k").isNotNull()).count()
+    keys = df.select(k.alias("_k")).where(F.col("_k").isNotNull())
+    n, low, high = keys.agg(F.count("_k"), F.min("_k"), F.max("_k")).first()
     buckets = math.ceil(n / rows_per_bucket)
     if buckets <= 1:
         return None
@@ -85,26 +87,29 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
     fractions = [i / parts for i in range(1, parts)]
     # Split points come from a seeded sample, as in Spark's range partitioning;
     # every row is still bucketed. The sketch then stays small in every task.
-    keys = df.select(k.alias("_k")).where(F.col("_k").isNotNull())
     share = SAMPLE_PER_SPLIT * parts / n
     if share < 1:
         keys = keys.sample(fraction=share, seed=SAMPLE_SEED)
     bounds = keys.agg(F.percentile_approx("_k", fractions, 20 * parts)).first()[0] or []
-    splits = [-math.inf] + sorted({b for b in bounds if b is not None}) + [math.inf]
+    # Where each coarse bucket starts, and how many parts of the rows come before it.
+    starts = [(low, 0)]
+    for i, bound in enumerate(bounds, 1):
+        if bound > starts[-1][0]:
+            starts.append((bound, i))
     x = df.withColumn(_KEY, k)
-    if len(splits) > 2:
+    if len(starts) > 1:
+        splits = [-math.inf, *[bound for bound, _ in starts[1:]], math.inf]
         x = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_COARSE, handleInvalid="keep").transform(x)
     else:
         x = x.withColumn(_COARSE, F.lit(0.0))
 
-    stats = x.where(F.col(_KEY).isNotNull()).groupBy(_COARSE).agg(F.min(_KEY), F.max(_KEY), F.count(F.lit(1))).collect()
     cuts, offset = [], 0
-    for coarse, lo, hi, rows in sorted(stats, key=lambda r: r[0]):
-        steps = max(1, math.ceil(rows / rows_per_bucket))
-        cuts.append((coarse, float(lo), max(float(hi) - float(lo), 1.0), steps, offset))
+    for coarse, ((lo, first), (hi, last)) in enumerate(zip(starts, [*starts[1:], (high, parts)])):
+        steps = max(1, math.ceil((last - first) / parts * n / rows_per_bucket))
+        cuts.append((float(coarse), lo, max(hi - lo, 1.0), steps, offset))
         offset += steps
     table = x.sparkSession.createDataFrame(cuts, f"{_COARSE} double, _lo double, _span double, _steps long, _offset long")
-    # At most MAX_SPLITS + 1 rows by construction, so broadcasting it is safe.
+    # At most MAX_SPLITS rows by construction, so broadcasting it is safe.
     x = x.join(F.broadcast(table), _COARSE, "left")
     fine = F.floor((F.col(_KEY) - F.col("_lo")) / F.col("_span") * F.col("_steps"))
     fine = F.least(F.col("_steps") - 1, F.greatest(F.lit(0), fine))
