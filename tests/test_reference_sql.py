@@ -6,7 +6,7 @@ import pytest
 
 from helpers import rows_of, sort_rows
 from reference import duck, sql_rows
-from zonedispatch.plans import audits, changes, dispatching, exports, lookups, reports, requests
+from zonedispatch.plans import archiving, audits, changes, dispatching, exports, lookups, reports, requests, supply
 from zonedispatch.sources import tables
 from zonedispatch.streaming import changes as stream_changes
 from zonedispatch.streaming import counts
@@ -48,6 +48,8 @@ CASES = [
     (changes.order_missing_keys, changes.ORDER_MISSING_KEYS_SQL),
     (changes.apply_courier_feed, changes.APPLY_COURIER_FEED_SQL),
     (changes.apply_order_feed, changes.APPLY_ORDER_FEED_SQL),
+    (archiving.archive_finished_orders, archiving.ARCHIVE_FINISHED_ORDERS_SQL),
+    (supply.zone_supply_hourly, supply.ZONE_SUPPLY_HOURLY_SQL),
     (reports.zone_backlog, reports.ZONE_BACKLOG_SQL),
     (reports.courier_load, reports.COURIER_LOAD_SQL),
     (reports.assignment_integrity, reports.ASSIGNMENT_INTEGRITY_SQL),

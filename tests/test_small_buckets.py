@@ -7,7 +7,7 @@ import pytest
 from helpers import rows_of, sort_rows
 from reference import duck, sql_rows
 from zonedispatch.operators.scan import ROWS_PER_BUCKET_CONF
-from zonedispatch.plans import changes, dispatching, reports
+from zonedispatch.plans import changes, dispatching, reports, supply
 
 CASES = [
     (dispatching.dispatch_orders, dispatching.DISPATCH_ORDERS_SQL),
@@ -19,6 +19,7 @@ CASES = [
     (changes.apply_order_feed, changes.APPLY_ORDER_FEED_SQL),
     (reports.late_requests, reports.LATE_REQUESTS_SQL),
     (reports.availability_changes, reports.AVAILABILITY_CHANGES_SQL),
+    (supply.zone_supply_hourly, supply.ZONE_SUPPLY_HOURLY_SQL),
 ]
 
 
