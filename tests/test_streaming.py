@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import rows_of
+from zonedispatch.operators import dispatch, keyed
 from zonedispatch.plans import changes, requests
+from zonedispatch.schemas import TABLES
 from zonedispatch.sources.tables import read_table
 from zonedispatch.streaming import changes as stream_changes
-from zonedispatch.streaming import counts, ingest
+from zonedispatch.streaming import counts, dispatching, ingest, service
 from zonedispatch.streaming.sources import table_stream
 
 
@@ -153,51 +155,46 @@ def test_batches_write_their_own_changes_only(spark, tmp_path):
     assert changed() == want and stream_changes.current_table(spark, state, base, *args).count() == 5000
 
 
-def test_stream_dispatch_equals_one_dispatch_when_cut(spark, folder):
-    from pyspark.sql import functions as F
-
-    from zonedispatch.operators import dispatch, keyed
-    from zonedispatch.streaming import dispatching as sd
-
+def test_stream_dispatch_serves_whom_one_dispatch_serves_when_cut(spark, folder):
     orders = read_table(spark, folder, "delivery_orders")
     assignments = read_table(spark, folder, "assignments")
     couriers = read_table(spark, folder, "couriers")
     inserts = read_table(spark, folder, "order_feed").where("op = 'insert'")
-    start = keyed.last_id((orders, "order_id"), (assignments, "order_id"))
-    new = keyed.fresh_ids(keyed.one_per_seq(inserts.select("seq", "details", "zone", "added_at")), start, "order_id")
-    want = rows_of(dispatch.match(new, couriers, policy="lowest_id"), ["seq", "order_id", "courier_id"])
+    new = keyed.one_per_seq(inserts.select("seq", "zone"))
+    want = rows_of(dispatch.match(new, couriers, "seq").where("courier_id != -1"), ["seq"])
 
     run = tempfile.mkdtemp(prefix="dispatch-")
-    src, retry_src, state, ck = (os.path.join(run, d) for d in ("src", "retry", "state", "ck"))
+    src, other, state, ck = (os.path.join(run, d) for d in ("src", "other", "state", "ck"))
     os.makedirs(src)
-    os.makedirs(retry_src)
-    parts = _chunks(folder, "order_feed", 4, replay_from=0)
-    _write(src, parts[:2], 0)
+    os.makedirs(other)
+    parts = _chunks(folder, "order_feed", 2, replay_from=0)
+    stored = {"couriers": couriers, "orders": orders, "assignments": assignments}
 
-    def stream():
+    def run_stream():
         feed = table_stream(spark, src, "order_feed", glob="*.parquet", max_files_per_trigger=1)
-        calls = table_stream(spark, retry_src, "retry_calls", glob="*.parquet")
-        return sd.events(feed, calls)
-
-    initial = sd.initial_state(spark, orders, assignments, couriers)
-    sd.start_dispatch(spark, stream(), initial, state, ck, policy="lowest_id").awaitTermination()
+        stream = dispatching.events(table_stream(spark, other, "courier_feed"), feed, table_stream(spark, other, "retry_calls"))
+        dispatching.start_dispatch(spark, stream, stored, state, ck).awaitTermination()
+        placed = dispatching.placed_orders(spark, stored, state).collect()
+        assert len({r.order_id for r in placed}) == len(placed)
+        return {r.seq: r.courier_id for r in placed}
+
+    _write(src, parts[:1], 0)
+    run_stream()
     _drop_last_commit(ck)
-    _write(src, parts[2:], 2)
-    sd.start_dispatch(spark, stream(), initial, state, ck, policy="lowest_id").awaitTermination()
-    got = sd.placed_orders(spark, state)
-    assert rows_of(got) == want
-
-    # A retry call arriving later serves waiting orders with couriers still free, once.
-    before = {r.order_id: r.courier_id for r in got.collect()}
-    pq.write_table(pq.read_table(os.path.join(folder, "retry_calls.parquet")).slice(0, 1),
-                   os.path.join(retry_src, "call.parquet"))
-    sd.start_dispatch(spark, stream(), initial, state, ck, policy="lowest_id").awaitTermination()
-    after = sd.latest_state(spark, state)
-    used = [r.courier_id for r in after["assignments"].where(F.col("courier_id") != -1).collect()]
-    placed = {r.order_id: r.courier_id for r in sd.placed_orders(spark, state).collect()}
-    assert all(before[o] == c for o, c in placed.items() if before[o] != -1)
-    free_before = couriers.where("is_available").select("courier_id")
-    newly = [c for o, c in placed.items() if before[o] == -1 and c != -1]
-    assert len(newly) == len(set(newly))
-    assert set(newly) <= {r.courier_id for r in free_before.collect()}
-    assert len(set(used)) <= len(used)
+    _write(src, parts[1:], 1)
+    before = run_stream()
+    assert sorted((seq,) for seq, courier in before.items() if courier != -1) == want
+    assert len(before) == new.count()
+
+    # Couriers who arrive later serve those who wait, at the next retry, once each.
+    last = max(before)
+    newcomers = [(last + i, "insert", 0, f"new {i}", "E", True, None) for i in (1, 2, 3)]
+    feed = spark.createDataFrame(newcomers, TABLES["courier_feed"]).toArrow()
+    pq.write_table(feed, os.path.join(other, "courier_feed.parquet"))
+    call = spark.createDataFrame([(last + 9, None)], TABLES["retry_calls"]).toArrow()
+    pq.write_table(call, os.path.join(other, "retry_calls.parquet"))
+    run_stream()
+    served = service.read_sets(spark, service.change_sets(spark, state), "served").where(f"seq = {last + 9}").collect()
+    assert len({r.courier_id for r in served}) == len({r.order_id for r in served}) == len(served) >= 3
+    new_ids = service.read_sets(spark, service.change_sets(spark, state), "new_couriers").collect()
+    assert {r.courier_id for r in new_ids} <= {r.courier_id for r in served}

@@ -1,21 +1,13 @@
-"""Dispatching orders as they arrive, with retries on request.
-
-New orders (order feed inserts) and retry calls are read as one stream. Each
-micro-batch handles its requests in seq order: a new order takes a free courier
-of its zone at once or waits, and a retry serves the orders that wait at that
-point, oldest first. The batch is one replay (see ``operators.timeline``) that
-starts from the stored state: the orders already waiting, then the couriers
-free, in the order of a seeded draw. Which orders are served therefore does not
-depend on how a stream in seq order is cut into batches.
-
-The tables after each batch are written to a fresh ``batch=<id>/attempt=<uuid>``
-folder, complete once its marker exists, and the next batch starts from the
-latest complete one. The state remembers which order and retry seqs it has
-handled, so a replayed request changes nothing.
-
-Each batch uses its own draw round, so couriers left over from one batch do
-not keep losing to newcomers. With ``policy="lowest_id"`` and no retries the
-result equals one dispatch of all the orders at once.
+"""Dispatching orders as they arrive, while couriers come, change and go.
+
+The courier feed, the order feed and the retry calls are read as one stream. Each micro-batch handles
+its requests in seq order: a new order takes a free courier of its zone at once or waits, a retry serves
+those who wait, lowest id first, and a courier who arrives, becomes available or changes zone counts
+from then on. Who is free and who waits carries over from batch to batch, so a stream in seq order gives
+a valid run of all its requests however it is cut.
+
+A batch writes its own changes only, in the form of ``streaming.service``, whose readers and compaction
+serve here too. Manual changes to assignments are not part of the stream.
 """
 
 from __future__ import annotations
@@ -26,140 +18,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonedispatch.operators import dispatch, keyed
-from zonedispatch.operators.scan import rank_within
-from zonedispatch.operators.timeline import replay
-from zonedispatch.plans.changes import ORDER_FIELDS
-from zonedispatch.schemas import WAITING
+from zonedispatch.operators.dispatch import DEFAULT_SEED
 from zonedispatch.session import new_location
-from zonedispatch.sources.table_io import batch_attempt, batch_sets, write_and_read, write_set
+from zonedispatch.sources.table_io import write_and_read, write_set
 from zonedispatch.sources.tables import read_table
-from zonedispatch.streaming.sources import table_stream, trigger_options
-
-# Where the stored state stands in a batch's replay: before every seq, waiting orders first. Doubles
-# hold these numbers exactly.
-WAITING_FROM = -(1 << 51)
-FREE_FROM = -(1 << 50)
-
-STATE_TABLES = ("delivery_orders", "assignments", "couriers", "placed", "retries")
-
-
-def events(orders_feed: DataFrame, retry_calls: DataFrame) -> DataFrame:
-    """New orders and retry calls as one stream of (seq, is_retry, order fields)."""
-    placed = orders_feed.where(F.col("op") == "insert").select(
-        "seq", F.lit(False).alias("is_retry"), *ORDER_FIELDS
-    )
-    retries = retry_calls.select(
-        "seq",
-        F.lit(True).alias("is_retry"),
-        *[F.lit(None).cast(t).alias(c) for c, t in (("details", "string"), ("zone", "string"),
-                                                    ("added_at", "timestamp_ntz"))],
-    )
-    return placed.unionByName(retries)
-
-
-def initial_state(spark: SparkSession, orders: DataFrame, assignments: DataFrame, couriers: DataFrame) -> dict:
-    return {
-        "delivery_orders": orders,
-        "assignments": assignments,
-        "couriers": couriers,
-        "placed": spark.createDataFrame([], "seq long, order_id long, courier_id long"),
-        "retries": spark.createDataFrame([], "seq long"),
-    }
-
-
-def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> dict | None:
-    """The tables written by the latest complete batch (below ``before`` if given), or None."""
-    location = batch_attempt(spark, state_dir, before - 1) if before else None
-    if location is None:
-        sets = [(b, loc) for b, loc in batch_sets(spark, state_dir) if before is None or b < before]
-        if not sets:
-            return None
-        location = sets[-1][1]
-    return {name: spark.read.parquet(f"{location}/{name}") for name in STATE_TABLES}
-
-
-def dispatch_batch(state: dict, batch: DataFrame, batch_id: int, seed: int, policy: str, persist) -> dict:
-    """The tables after handling a batch's new orders and retries in seq order.
-
-    ``persist(df, name)`` stores an intermediate result and returns it read
-    back, so each step is computed once and feeds every table after it.
-    """
-    orders, assignments, couriers = state["delivery_orders"], state["assignments"], state["couriers"]
-    new = keyed.one_per_seq(batch.where(~F.col("is_retry")).select("seq", *ORDER_FIELDS))
-    new = new.join(state["placed"].select("seq"), "seq", "left_anti")
-    start = keyed.last_id((orders, "order_id"), (assignments, "order_id"))
-    new = persist(keyed.fresh_ids(new, start, "order_id"), "new")
-    calls = batch.where(F.col("is_retry")).select("seq").distinct()
-    calls = persist(calls.join(state["retries"], "seq", "left_anti"), "calls")
-
-    waiting = rank_within(dispatch.pending_with_zone(assignments, orders), [], ["order_id"], "k")
-    waiting = waiting.select((F.col("k") + WAITING_FROM).alias("seq"), "order_id", "zone")
-    to_serve = persist(waiting.unionByName(new.select("seq", "order_id", "zone")), "to_serve")
-    free = dispatch.ranked_candidates(couriers, seed, batch_id, policy, by=())
-    free = persist(free.select((F.col("k") + FREE_FROM).alias("seq"), "courier_id", "zone"), "free")
-    served = replay(free, to_serve, calls).where(F.col("courier_seq").isNotNull())
-    served = served.join(to_serve.select(F.col("seq").alias("order_seq"), "order_id"), "order_seq")
-    served = served.join(free.select(F.col("seq").alias("courier_seq"), "courier_id"), "courier_seq")
-    served = persist(served.select("order_id", "courier_id"), "served")
-
-    orders = orders.unionByName(new.select("order_id", *ORDER_FIELDS))
-    placed = new.select("seq", "order_id", F.lit(WAITING).cast("long").alias("courier_id"))
-    assignments = dispatch.apply_matches(assignments.unionByName(placed.drop("seq")), served)
-    placed = dispatch.apply_matches(state["placed"].unionByName(placed), served)
-    couriers = dispatch.reserve(couriers, served)
-    retries = state["retries"].unionByName(calls)
-    return {"delivery_orders": orders, "assignments": assignments, "couriers": couriers,
-            "placed": placed, "retries": retries}
+from zonedispatch.streaming import service
+from zonedispatch.streaming.changes import change_sets, read_sets
+from zonedispatch.streaming.sources import table_stream
 
+RETRY = "retry"
+
+
+def events(courier_feed: DataFrame, order_feed: DataFrame, retry_calls: DataFrame) -> DataFrame:
+    """Both feeds and the retry calls as one stream of seq, entity, op, id and the fields sent."""
+    found = retry_calls.select("seq", F.lit(RETRY).alias("entity"), F.lit(RETRY).alias("op"))
+    for name, feed in (("couriers", courier_feed), ("orders", order_feed)):
+        key, fields = service.KEYS[name]
+        found = found.unionByName(feed.select("seq", F.lit(name[:-1]).alias("entity"), "op", F.col(key).alias("id"), *fields), True)
+    return found
 
-def start_dispatch(
-    spark: SparkSession,
-    stream: DataFrame,
-    initial: dict,
-    state_dir: str,
-    checkpoint_dir: str,
-    seed: int = dispatch.DEFAULT_SEED,
-    policy: str = "random",
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Starts dispatching a stream from ``events`` against the ``initial`` tables."""
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        state = latest_state(spark, state_dir, before=batch_id) or initial
-        attempt = f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+def handle_batch(
+    spark: SparkSession, batch: DataFrame, stored: dict[str, DataFrame], state_dir: str, batch_id: int, starts: dict, seed: int
+) -> None:
+    """Handles one batch of ``events`` and writes what it changes; events of earlier batches are skipped."""
+    attempt = f"{state_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
 
-        def persist(df: DataFrame, name: str) -> DataFrame:
-            return write_and_read(spark, df, f"{attempt}/_work/{name}")
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return write_and_read(spark, df, f"{attempt}/_work/{name}")
+
+    same = ["seq", "entity"]
+    sets = change_sets(spark, state_dir, before=batch_id)
+    if sets:
+        batch = batch.join(read_sets(spark, sets, "handled"), same, "left_anti")
+    batch = written(batch.dropDuplicates(same), "events")
+    retries = batch.where(F.col("entity") == RETRY).select("seq")
+    now = service.state_tables(spark, stored, sets)
+    changes = service.dispatch_changes(batch, retries, now, batch_id, starts, seed, written)
+    write_set(spark, attempt, changes | {"handled": batch.select(same)})
+
+
+def start_dispatch(
+    spark: SparkSession, stream: DataFrame, stored: dict[str, DataFrame], state_dir: str, checkpoint_dir: str, **options
+) -> StreamingQuery:
+    """Starts dispatching a stream of ``events``; arguments and options are those of ``service.start_service``."""
+    return service.start_service(spark, stream, stored, state_dir, checkpoint_dir, handle=handle_batch, **options)
 
-        write_set(spark, attempt, dispatch_batch(state, batch, batch_id, seed, policy, persist))
 
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(run_batch)
-        .trigger(**trigger_options(available_now, interval))
-        .start()
-    )
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Folds what all complete batches wrote into one set."""
+    service.compact(spark, state_dir, reports=())
 
 
-def placed_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    """seq, order_id and current courier of every order the stream placed."""
-    state = latest_state(spark, state_dir)
-    if state is None:
-        return spark.createDataFrame([], "seq long, order_id long, courier_id long")
-    return state["placed"]
+def placed_orders(spark: SparkSession, stored: dict[str, DataFrame], state_dir: str) -> DataFrame:
+    """seq, order_id and current courier (-1: waits) of every order the stream placed."""
+    assignments = service.state_tables(spark, stored, change_sets(spark, state_dir))["assignments"]
+    placed = assignments.where(F.col("insert_seq").isNotNull())
+    return placed.select(F.col("insert_seq").alias("seq"), "order_id", "courier_id")
 
 
-def stream_dispatch(spark: SparkSession, folder: str, seed: int = dispatch.DEFAULT_SEED) -> DataFrame:
-    """Streams the order feed's new orders and the retry calls through dispatch."""
+def stream_dispatch(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Streams both feeds and the retry calls through dispatch; who got which new order."""
     loc = new_location(spark, "stream_dispatch")
-    initial = initial_state(
-        spark,
-        read_table(spark, folder, "delivery_orders"),
-        read_table(spark, folder, "assignments"),
-        read_table(spark, folder, "couriers"),
-    )
-    stream = events(table_stream(spark, folder, "order_feed"), table_stream(spark, folder, "retry_calls"))
-    start_dispatch(spark, stream, initial, f"{loc}/state", f"{loc}/checkpoint", seed).awaitTermination()
-    return placed_orders(spark, f"{loc}/state")
+    stored = {name: read_table(spark, folder, table) for name, table in service.STORED.items()}
+    feeds = ("courier_feed", "order_feed", "retry_calls")
+    first = events(*[read_table(spark, folder, name) for name in feeds]).agg(F.min("seq")).first()[0] or 0
+    stream = events(*[table_stream(spark, folder, name) for name in feeds])
+    start_dispatch(
+        spark, stream, stored, f"{loc}/state", f"{loc}/checkpoint", origin=first - service.ID_GAP, seed=seed
+    ).awaitTermination()
+    return placed_orders(spark, stored, f"{loc}/state")

@@ -13,6 +13,7 @@ nothing. A request that comes later than others of higher seq is handled when it
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from zonedispatch.streaming.sources import table_stream, trigger_options
 #: New ids start this far above the stored ones, where requests that guess at the next ids don't reach.
 ID_GAP = 1 << 32
 
+STORED = {"couriers": "couriers", "orders": "delivery_orders", "assignments": "assignments"}
 KEYS = {"couriers": ("courier_id", COURIER_FIELDS), "orders": ("order_id", ORDER_FIELDS)}
 
 
@@ -56,6 +58,37 @@ def state_tables(spark: SparkSession, stored: dict[str, DataFrame], sets: dict[i
     return tables | {"assignments": given.select("order_id", "insert_seq", F.coalesce("_courier", "courier_id").alias("courier_id"), "served_seq")}
 
 
+def dispatch_changes(
+    operations: DataFrame, retries: DataFrame, now: dict[str, DataFrame], batch_id: int, starts: dict, seed: int, written
+) -> dict[str, DataFrame]:
+    """What a batch of operations and retries, handled in seq order, changes in the tables ``now``.
+
+    ``operations`` has seq, entity (courier or order), op, id and the fields sent. ``written(df, name)`` stores an
+    intermediate result and returns it read back.
+    """
+    feeds, new = {}, {}
+    for name, (key, fields) in KEYS.items():
+        feeds[name] = operations.where(F.col("entity") == name[:-1]).select(
+            "seq", "op", F.col("id").alias(key), *fields, F.lit(False).alias("picked")
+        )
+        new[name] = written(keyed.feed_inserts(feeds[name], key, fields, starts[name]), f"new_{name}")
+    steps = service.courier_moves(now["couriers"], feeds["couriers"])
+    steps = steps.unionByName(service.arrivals(new["couriers"].withColumnRenamed("insert_seq", "seq")), True)
+    repointed = operations.sparkSession.createDataFrame([], schemas.TABLES["assignment_feed"])
+    steps = steps.unionByName(service.order_moves(now["orders"], now["assignments"], feeds["orders"], repointed))
+    placed = new["orders"].select(F.col("order_id").alias("id"), F.col("insert_seq").alias("seq"), "zone")
+    served = service.serve(steps, placed, retries, seed).where(F.col("courier_id") != schemas.WAITING)
+
+    taken = served.select("seq", F.lit("patch").alias("op"), "courier_id", F.lit(False).alias("is_available"), F.lit(True).alias("picked"))
+    feeds["couriers"] = feeds["couriers"].unionByName(taken, True)
+    order = F.struct(F.lit(batch_id).cast("long").alias("batch"), "seq", "picked")
+    return {
+        **{f"new_{name}": rows for name, rows in new.items()},
+        **{f"changed_{name}": keyed.feed_changes(feeds[name], *KEYS[name], order) for name in KEYS},
+        "served": served.select("seq", "order_id", "courier_id"),
+    }
+
+
 def handle_batch(
     spark: SparkSession, requests: DataFrame, stored: dict[str, DataFrame], state_dir: str, batch_id: int, starts: dict, seed: int
 ) -> None:
@@ -74,24 +107,7 @@ def handle_batch(
     retries = requests.where((F.col("method") == "GET") & is_collection("path", "retryAssignments")).select("seq")
 
     now = state_tables(spark, stored, sets)
-    feeds, new = {}, {}
-    for name, (key, fields) in KEYS.items():
-        feeds[name] = operations.where(F.col("entity") == name[:-1]).select("seq", "op", F.col("id").alias(key), *fields)
-        new[name] = written(keyed.feed_inserts(feeds[name], key, fields, starts[name]), f"new_{name}")
-    steps = service.courier_moves(now["couriers"], feeds["couriers"])
-    steps = steps.unionByName(service.arrivals(new["couriers"].withColumnRenamed("insert_seq", "seq")), True)
-    repointed = spark.createDataFrame([], schemas.TABLES["assignment_feed"])
-    steps = steps.unionByName(service.order_moves(now["orders"], now["assignments"], feeds["orders"], repointed))
-    placed = new["orders"].select(F.col("order_id").alias("id"), F.col("insert_seq").alias("seq"), "zone")
-    served = service.serve(steps, placed, retries, seed).where(F.col("courier_id") != schemas.WAITING)
-
-    taken = served.select("seq", F.lit("patch").alias("op"), "courier_id", F.lit(False).alias("is_available"))
-    feeds["couriers"] = feeds["couriers"].unionByName(taken, True)
-    order = F.struct(F.lit(batch_id).cast("long").alias("batch"), "seq")
-    write_set(spark, attempt, {
-        **{f"new_{name}": rows for name, rows in new.items()},
-        **{f"changed_{name}": keyed.feed_changes(feeds[name], *KEYS[name], order) for name in KEYS},
-        "served": served.select("seq", "order_id", "courier_id"),
+    write_set(spark, attempt, dispatch_changes(operations, retries, now, batch_id, starts, seed, written) | {
         "handled": requests.select("seq"),
         "rejected": rejects(decoded),
         "not_found": not_found(operations, now["couriers"], now["orders"]),
@@ -108,17 +124,18 @@ def start_service(
     seed: int = DEFAULT_SEED,
     available_now: bool = True,
     interval: str | None = None,
+    handle: Callable[..., None] = handle_batch,
 ) -> StreamingQuery:
     """Starts handling a streamed request log against the ``stored`` couriers, orders and assignments.
 
     A new row gets the id ``seq - origin`` above all stored ids; ``origin`` must be below every seq. It and
-    the stored tables must be the same at every restart.
+    the stored tables must be the same at every restart. ``handle`` takes each batch, as ``handle_batch`` does.
     """
     tops = {name: keyed.last_id((stored[name], key), (stored["assignments"], key)) for name, (key, _) in KEYS.items()}
     starts = {name: spark.range(1).select(top).first()[0] - origin for name, top in tops.items()}
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(spark, batch, stored, state_dir, batch_id, starts, seed)
+        handle(spark, batch, stored, state_dir, batch_id, starts, seed)
 
     return (
         log.writeStream.option("checkpointLocation", checkpoint_dir)
@@ -128,9 +145,9 @@ def start_service(
     )
 
 
-def compact(spark: SparkSession, state_dir: str) -> None:
+def compact(spark: SparkSession, state_dir: str, reports: tuple[str, ...] = ("rejected", "not_found")) -> None:
     """Folds what all complete batches wrote into one set, so that later batches and readers open fewer files."""
-    same = ("new_couriers", "new_orders", "served", "handled", "rejected", "not_found")
+    same = ("new_couriers", "new_orders", "served", "handled", *reports)
     folds = {f"changed_{name}": lambda rows, of=of: keyed.fold_changes(rows, *of) for name, of in KEYS.items()}
     fold_sets(spark, state_dir, folds | {name: lambda rows: rows for name in same})
 
@@ -153,8 +170,7 @@ def current_assignments(spark: SparkSession, stored: dict[str, DataFrame], state
 def stream_service(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the request log through the whole service; who holds which order in the end, and since when."""
     loc = new_location(spark, "stream_service")
-    names = {"couriers": "couriers", "orders": "delivery_orders", "assignments": "assignments"}
-    stored = {name: read_table(spark, folder, table) for name, table in names.items()}
+    stored = {name: read_table(spark, folder, table) for name, table in STORED.items()}
     first = read_table(spark, folder, "api_requests").agg(F.min("seq")).first()[0] or 0
     log = table_stream(spark, folder, "api_requests")
     start_service(spark, log, stored, f"{loc}/state", f"{loc}/checkpoint", first - ID_GAP).awaitTermination()
