@@ -57,18 +57,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(path))
 
 
-def batch_attempt(spark: SparkSession, root: str, batch: int) -> str | None:
-    """A complete set written for one batch under ``root/batch=<id>/attempt=<x>``, or None."""
-    path, fs = _fs(spark, f"{root}/batch={batch}")
-    if not fs.exists(path):
-        return None
-    for attempt in fs.listStatus(path):
-        location = attempt.getPath().toString()
-        if attempt.isDirectory() and is_complete(spark, location):
-            return location
-    return None
-
-
 def batch_sets(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """(batch id, location) of every complete set written under ``root/batch=<id>/attempt=<x>``.
 
