@@ -95,3 +95,10 @@ def test_edge_bodies(spark):
     assert got[13].reason == "missing:courier_id" and got[15].reason == "type:added_at"
     assert got[18].name == 'Doğa "x"' and got[18].zone == " S"
     assert got[22].reason == "type:courier_id"
+
+
+@pytest.mark.parametrize("wanted", [req.rejects, lambda d: req.accepted(d, "order_insert")])
+def test_a_filter_does_not_repeat_the_parsing(spark, small, capsys, wanted):
+    wanted(req.decode_log(spark.read.parquet(f"{small}/api_requests.parquet"))).explain()
+    # Once for the check that the body is an object and once for its fields.
+    assert 1 <= capsys.readouterr().out.count("parseJson") <= 2

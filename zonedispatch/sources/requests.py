@@ -29,15 +29,6 @@ from zonedispatch.functions.times import parse_time
 COURIER_SPEC = [("courier_id", "id"), ("name", "string"), ("zone", "string"), ("is_available", "boolean")]
 ORDER_SPEC = [("order_id", "id"), ("details", "string"), ("zone", "string"), ("added_at", "time")]
 
-SPECS = {
-    "courier_insert": (COURIER_SPEC, True),
-    "courier_patch": (COURIER_SPEC, False),
-    "order_insert": (ORDER_SPEC, True),
-    "order_patch": (ORDER_SPEC, False),
-}
-
-KINDS = tuple(SPECS)
-
 # Columns of a decoded request.
 DECODED_COLUMNS = [
     "seq", "kind", "path", "target_id", "reason",
@@ -50,31 +41,6 @@ def dedup_log(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"])
 
 
-def _first(conditions: list[tuple[Column, str]]) -> Column:
-    out = None
-    for cond, label in conditions:
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
-
-
-def _type(name: str) -> Column:
-    return F.col(f"_t_{name}")
-
-
-def _reason(spec, required_all: bool) -> tuple[Column, dict[str, Column]]:
-    """First failing check of one kind of write, and its typed field values."""
-    present = {name: _type(name).isNotNull() & (_type(name) != "VOID") for name, _ in spec}
-    missing = _first(
-        [(~present[name], f"missing:{name}") for i, (name, _) in enumerate(spec) if required_all or i == 0]
-    )
-    wrong = _first([(present[name] & (_type(name) != FIELD_TYPES[kind]), f"type:{name}") for name, kind in spec])
-    values = {name: F.col(f"_v_{name}") for name, _ in spec}
-    times = [name for name, kind in spec if kind == "time"]
-    bad_time = _first([(present[name] & values[name].isNull(), "bad_time") for name in times])
-    reason = F.coalesce(*[c for c in (missing, wrong, bad_time) if c is not None])
-    return reason, values
-
-
 def candidates(requests: DataFrame) -> DataFrame:
     """seq, path, body and kind of every courier or order write request."""
     kind = write_kind(F.col("method"), F.col("path"))
@@ -90,49 +56,41 @@ def decode(requests: DataFrame) -> DataFrame:
 def decode_candidates(cand: DataFrame) -> DataFrame:
     """Decodes rows of ``candidates``."""
     obj = F.col("_obj")
-    cand = cand.withColumn("_obj", parse_object(F.col("body")))
-    # Each field's JSON type and typed value, computed once per row for all checks below.
-    fields = dict(COURIER_SPEC + ORDER_SPEC)
-    typed = []
-    for name, kind in fields.items():
-        value = field_value(obj, name, kind)
-        typed += [field_type(obj, name).alias(f"_t_{name}"),
-                  (parse_time(value) if kind == "time" else value).alias(f"_v_{name}")]
-    cand = cand.select("seq", "path", "kind", *typed, obj.isNotNull().alias("_is_object"))
+    of_courier, is_patch = F.col("kind").startswith("courier_"), F.col("kind").endswith("_patch")
     segment = F.coalesce(item_segment(F.col("path"), "couriers"), item_segment(F.col("path"), "orders"))
-    is_patch = F.col("kind").endswith("_patch")
-    target = F.when(is_patch, digits_id(segment))
-    bad_path = is_patch & target.isNull()
-
-    reasons, outputs = {}, {}
-    for k, (spec, required_all) in SPECS.items():
-        reasons[k], outputs[k] = _reason(spec, required_all)
-
-    def by_kind(per_kind: dict[str, Column]) -> Column:
-        out = None
-        for k, c in per_kind.items():
-            out = F.when(F.col("kind") == k, c) if out is None else out.when(F.col("kind") == k, c)
-        return out
-
-    reason = (
-        F.when(bad_path, F.lit("bad_path"))
-        .when(~F.col("_is_object"), F.lit("malformed"))
-        .otherwise(by_kind(reasons))
-    )
-    cols = [F.col("seq"), F.col("kind"), F.col("path"), target.alias("target_id"), reason.alias("reason")]
-    groups = {"courier": (COURIER_SPEC, ("courier_insert", "courier_patch")),
-              "order": (ORDER_SPEC, ("order_insert", "order_patch"))}
-    for entity, (spec, kinds) in groups.items():
-        for name, _ in spec:
-            if name == "zone":
-                continue
-            value = by_kind({k: outputs[k][name] for k in kinds})
-            if name == f"{entity}_id":
-                value = F.when(is_patch, target).otherwise(value)
-            cols.append(value.alias(name))
-    cols.append(by_kind({k: outputs[k]["zone"] for k in KINDS}).alias("zone"))
-    decoded = cand.select(*cols)
-    return decoded.select(*DECODED_COLUMNS)
+
+    def by_entity(courier, order) -> Column:
+        return F.when(of_courier, courier).otherwise(order)
+
+    # Both schemas have four fields, so a row needs the JSON types of its own four only.
+    pairs = list(zip(COURIER_SPEC, ORDER_SPEC))
+    types = [by_entity(field_type(obj, c), field_type(obj, o)).alias(f"_t{i}") for i, ((c, _), (o, _)) in enumerate(pairs)]
+    values = []
+    for spec, own in ((COURIER_SPEC, of_courier), (ORDER_SPEC, ~of_courier)):
+        for name, kind in spec:
+            if name != "zone":
+                value = field_value(obj, name, kind)
+                values.append(F.when(own, parse_time(value) if kind == "time" else value).alias(name))
+    values.append(field_value(obj, "zone", "string").alias("zone"))
+    cand = cand.withColumn("_obj", parse_object(F.col("body")))
+    cand = cand.select("seq", "path", "kind", F.when(is_patch, digits_id(segment)).alias("target_id"),
+                       obj.isNotNull().alias("_is_object"), *types, *values)
+
+    reason = F.when(is_patch & F.col("target_id").isNull(), "bad_path").when(~F.col("_is_object"), "malformed")
+    absent = [F.col(f"_t{i}").isNull() | (F.col(f"_t{i}") == "VOID") for i in range(len(pairs))]
+    for i, ((c, _), (o, _)) in enumerate(pairs):
+        reason = reason.when(absent[i] if i == 0 else absent[i] & ~is_patch, by_entity(f"missing:{c}", f"missing:{o}"))
+    for i, ((c, c_kind), (o, o_kind)) in enumerate(pairs):
+        wrong = F.col(f"_t{i}") != by_entity(FIELD_TYPES[c_kind], FIELD_TYPES[o_kind])
+        reason = reason.when(~absent[i] & wrong, by_entity(f"type:{c}", f"type:{o}"))
+    reason = reason.when(~of_courier & ~absent[-1] & F.col("added_at").isNull(), "bad_time")
+
+    own_id = {f"{e}_id": F.when(is_patch, F.col("target_id")).otherwise(F.col(f"{e}_id")) for e in ("courier", "order")}
+    columns = {"reason": reason, **own_id}
+    decoded = F.struct(*[columns.get(c, F.col(c)).alias(c) for c in DECODED_COLUMNS])
+    # Unpacking a one-element array keeps later filters above it: one on ``reason`` would otherwise
+    # be moved below, with the parsing repeated for every field that it checks.
+    return cand.select(F.inline(F.array(decoded)))
 
 
 def decode_log(requests: DataFrame) -> DataFrame:
