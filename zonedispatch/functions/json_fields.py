@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space around a body.
-_EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+_SPACE = " \t\n\r"
 # A JSON string literal, escapes included, matched without backtracking.
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
@@ -24,7 +24,7 @@ SQL_TYPES = {"id": "bigint", "string": "string", "boolean": "boolean", "time": "
 
 
 def trimmed(body: Column) -> Column:
-    return F.regexp_replace(body, _EDGE_SPACE, "")
+    return F.btrim(body, F.lit(_SPACE))
 
 
 def _ends_after_first_value(text: Column) -> Column:
@@ -45,7 +45,8 @@ def parse_object(body: Column) -> Column:
     """The body as a variant if it is exactly one JSON object, else null."""
     text = trimmed(body)
     parsed = F.try_parse_json(text)
-    single = text.endswith("}") & _ends_after_first_value(text)
+    # An object whose first closing brace is the last character needs no look at its brackets.
+    single = text.endswith("}") & ((F.instr(text, "}") == F.length(text)) | _ends_after_first_value(text))
     return F.when(F.schema_of_variant(parsed).startswith("OBJECT") & single, parsed)
 
 
