@@ -8,7 +8,7 @@ import pytest
 from helpers import rows_of
 from json_reference import decode
 from zonedispatch.operators.scan import ROWS_PER_BUCKET_CONF
-from zonedispatch.plans.request_log import apply_request_log, not_found_requests
+from zonedispatch.plans.request_log import apply_request_log, log_operations, not_found_requests
 from zonedispatch.sources.tables import read_table
 
 ITEM = re.compile(r"/v[12]/(courier|order)s/([0-9]+)")
@@ -77,3 +77,9 @@ def test_log_matches_simulation(spark, table_folder, per_bucket):
     if not per_bucket:
         assert rows_of(not_found_requests(spark, folder)) == rows_of(
             spark.createDataFrame(missing, "seq long, method string, entity string, id long, deleted_seq long"))
+
+
+def test_looking_for_targets_parses_each_body_once(spark, small, capsys):
+    log_operations(read_table(spark, small, "api_requests")).select("seq", "method", "entity", "op", "id").explain()
+    # Once for the check that the body is an object and once for its fields.
+    assert 1 <= capsys.readouterr().out.count("parseJson") <= 2
