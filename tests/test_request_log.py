@@ -83,3 +83,8 @@ def test_looking_for_targets_parses_each_body_once(spark, small, capsys):
     log_operations(read_table(spark, small, "api_requests")).select("seq", "method", "entity", "op", "id").explain()
     # Once for the check that the body is an object and once for its fields.
     assert 1 <= capsys.readouterr().out.count("parseJson") <= 2
+
+
+def test_applying_changes_parses_each_body_once(spark, small, capsys):
+    log_operations(read_table(spark, small, "api_requests")).explain()
+    assert 1 <= capsys.readouterr().out.count("parseJson") <= 2
