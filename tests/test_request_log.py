@@ -8,6 +8,7 @@ import pytest
 from helpers import rows_of
 from json_reference import decode
 from zonedispatch.operators.scan import ROWS_PER_BUCKET_CONF
+from zonedispatch.plans import request_log
 from zonedispatch.plans.request_log import apply_request_log, log_operations, not_found_requests
 from zonedispatch.sources.tables import read_table
 
@@ -88,3 +89,15 @@ def test_looking_for_targets_parses_each_body_once(spark, small, capsys):
 def test_applying_changes_parses_each_body_once(spark, small, capsys):
     log_operations(read_table(spark, small, "api_requests")).explain()
     assert 1 <= capsys.readouterr().out.count("parseJson") <= 2
+
+
+def test_an_object_is_recognised_without_a_second_parse(spark, small, capsys):
+    log_operations(read_table(spark, small, "api_requests")).select("seq", "method", "entity", "op", "id").explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+
+def test_creates_are_not_decoded_to_find_missing_targets(spark, small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(request_log, "log_operations", lambda requests: seen.append(requests) or log_operations(requests))
+    not_found_requests(spark, small)
+    assert seen[0].where("method = 'POST'").isEmpty() and not seen[0].where("method = 'PUT'").isEmpty()

@@ -1,6 +1,6 @@
 """Checks on JSON request bodies, kept inside Spark's variant functions.
 
-A body is parsed once with ``try_parse_json``. Each field's JSON type is read
+A body is parsed once with ``try_parse_json``, if it can be an object at all. Each field's JSON type is read
 with ``schema_of_variant``: BIGINT only for an integer literal without fraction
 or exponent that fits 64 bits, STRING, BOOLEAN, VOID for JSON null, and SQL
 NULL when the key is absent. Spark's parsers stop after the first JSON value,
@@ -44,10 +44,10 @@ def _ends_after_first_value(text: Column) -> Column:
 def parse_object(body: Column) -> Column:
     """The body as a variant if it is exactly one JSON object, else null."""
     text = trimmed(body)
-    parsed = F.try_parse_json(text)
     # An object whose first closing brace is the last character needs no look at its brackets.
     single = text.endswith("}") & ((F.instr(text, "}") == F.length(text)) | _ends_after_first_value(text))
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT") & single, parsed)
+    # Only an object starts with a brace, so the text alone decides what is worth parsing, once.
+    return F.when(text.startswith("{") & single, F.try_parse_json(text))
 
 
 def field_type(obj: Column, name: str) -> Column:

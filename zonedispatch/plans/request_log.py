@@ -69,8 +69,12 @@ def not_found(operations: DataFrame, couriers: DataFrame, orders: DataFrame) ->
 
 
 def not_found_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged lookups, patches and deletes of a courier or order that did not exist at that moment."""
-    operations = log_operations(read_table(spark, folder, "api_requests"))
+    """Logged lookups, patches and deletes of a courier or order that did not exist at that moment.
+
+    Creates have no target, so their bodies are not decoded.
+    """
+    requests = read_table(spark, folder, "api_requests")
+    operations = log_operations(requests.where(F.col("method") != "POST"))
     columns = operations.select("seq", "method", "entity", "op", "id")
     operations = write_and_read(spark, columns, f"{new_location(spark, 'not_found_requests')}/operations")
     return not_found(operations, read_table(spark, folder, "couriers"), read_table(spark, folder, "delivery_orders"))
