@@ -7,6 +7,7 @@ import pytest
 
 from helpers import rows_of
 from json_reference import decode
+from zonedispatch.operators import keyed
 from zonedispatch.operators.scan import ROWS_PER_BUCKET_CONF
 from zonedispatch.plans import request_log
 from zonedispatch.plans.request_log import apply_request_log, log_operations, not_found_requests
@@ -101,3 +102,15 @@ def test_creates_are_not_decoded_to_find_missing_targets(spark, small, monkeypat
     monkeypatch.setattr(request_log, "log_operations", lambda requests: seen.append(requests) or log_operations(requests))
     not_found_requests(spark, small)
     assert seen[0].where("method = 'POST'").isEmpty() and not seen[0].where("method = 'PUT'").isEmpty()
+
+
+def test_numbering_creates_does_not_read_the_log_again(spark, small, monkeypatch):
+    unnamed_ids, files = keyed.unnamed_ids, []
+
+    def spy(new_rows, start, named, name):
+        files.extend(named.inputFiles())
+        return unnamed_ids(new_rows, start, named, name)
+
+    monkeypatch.setattr(keyed, "unnamed_ids", spy)
+    apply_request_log(spark, small)
+    assert files and not [f for f in files if "api_requests" in f]

@@ -84,7 +84,8 @@ def apply_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every courier and order after the log's creates, patches and deletes, without dispatching.
 
     The decoded log is written once. Both new tables and the list of requests
-    that found nothing come from it and are written beside it.
+    that found nothing come from it and are written beside it. So are the ids
+    that requests name, which numbering the creates reads several times.
     """
     requests = read_table(spark, folder, "api_requests")
     couriers = read_table(spark, folder, "couriers")
@@ -97,7 +98,7 @@ def apply_request_log(spark: SparkSession, folder: str) -> DataFrame:
     for entity, base, key, fields in (("courier", couriers, "courier_id", COURIER_FIELDS),
                                       ("order", orders, "order_id", ORDER_FIELDS)):
         feed = operations.where(F.col("entity") == entity).withColumnRenamed("id", key)
-        named = requested_ids(requests, f"{entity}s", key, method=None)
+        named = write_and_read(spark, requested_ids(requests, f"{entity}s", key, method=None), f"{loc}/named_{entity}s")
         start = keyed.last_id((base, key), (assignments, key))
         tables[entity] = apply_feed(base, feed, key, fields, start, named)
     out = write_set(spark, loc, {"couriers": tables["courier"], "delivery_orders": tables["order"],
