@@ -3,10 +3,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from zonedispatch.llm.ngram_model import score_texts
+from zonedispatch.llm.ngram_model import _asked, score_texts
 
 
 def tokens(text):
@@ -64,3 +65,16 @@ def test_chances_of_different_texts_add_up_to_one_at_most(documents):
 def test_unseen_long_words_have_a_finite_score(documents):
     row = score_texts(documents(["a b c", "q" * 5000]), F.col("doc_id") == 0).where("doc_id = 1").first()
     assert -20_000 < row.score < -1000
+
+
+def test_tasks_that_ask_for_counts_load_the_filter_only_for_pairs_beyond_it():
+    class Filter:
+        @property
+        def value(self):
+            raise AssertionError("loaded")
+
+    texts = pa.table({"doc_id": [1, 2], "text": ["one two", "two"], "block": [0, 0]})
+    asked = _asked(1, True, Filter())(texts)
+    assert [len(x) // 8 for x in asked.column("grams").to_pylist()] == [3]
+    with pytest.raises(AssertionError, match="loaded"):
+        _asked(1, False, Filter())(texts)

@@ -242,13 +242,16 @@ def pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
     return np.where(level >= 0, _rounded(level), 0)
 
 
-def _asked(parts: int, shared):
-    """The distinct words of a block of documents and its pairs beyond the filter, dealt out like the counts."""
+def _asked(parts: int, complete: bool, shared):
+    """The distinct words of a block of documents and its pairs beyond the filter, dealt out like the counts.
+
+    A complete filter has no pairs beyond it, so tasks then don't load it.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         tokens = [_tokens(texts)[0] for batch in table.to_batches() for _, texts in pieces(batch)]
         found = {WORDS: np.unique(np.concatenate(tokens))}
-        if shared.value.lowest:
+        if not complete:
             pairs = np.unique(np.concatenate([shingle_hashes(x, 2) for x in tokens]))
             found[PAIRS] = pairs[pair_counts(shared.value, pairs) == 0]
         rows = [(part, size, grams[own].tobytes()) for size, grams in found.items() for part, own in _dealt(grams, parts)]
@@ -348,7 +351,7 @@ def score_texts(docs: DataFrame, training: Column, filter_bytes: int = 256 << 20
     shared = docs.sparkSession.sparkContext.broadcast(model)
     del model
     blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block"))
-    asked = blocks.groupBy("block").applyInArrow(_asked(parts, shared), "part int, size int, block long, grams binary")
+    asked = blocks.groupBy("block").applyInArrow(_asked(parts, complete, shared), "part int, size int, block long, grams binary")
     known = counts.where(F.col("size") != BYTES).select("part", "size", "grams", "counts")
     known = known.where(F.col("size") == WORDS) if complete else known
     answers = asked.groupBy("part", "size").cogroup(known.groupBy("part", "size")).applyInArrow(
