@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from zonedispatch.operators.scan import Running, rank_within, running
+from zonedispatch.operators.scan import Running, rank_within, running, small_groups
 
 from helpers import rows_of
 
@@ -80,3 +80,9 @@ def test_null_keys_rank_first_at_every_size(spark):
     for size in (16, 1000):
         got = rank_within(df, ["g"], ["k", "tie"], rows_per_bucket=size)
         assert rows_of(got, ["g", "tie", "rank"]) == rows_of(want, ["g", "tie", "rank"])
+
+
+def test_groups_are_small_if_none_fills_much_of_a_bucket(spark):
+    df = spark.range(0, 4000).select((F.col("id") % 500).alias("even"), F.when(F.col("id") < 800, 0).otherwise(F.col("id")).alias("hot"))
+    assert small_groups(df, "even", 800) and not small_groups(df, "hot", 800)
+    assert small_groups(df.where("even < 0"), "even", 800)

@@ -7,8 +7,9 @@ import tempfile
 
 import pytest
 
-from helpers import rows_of
+from helpers import rows_of, sort_rows
 from zonedispatch import schemas
+from zonedispatch.operators import scan
 from zonedispatch.plans.utilisation import courier_utilisation
 from zonedispatch.sources.tables import read_table
 
@@ -92,3 +93,36 @@ def test_stored_tables(spark, data_dir, name):
 
 def test_without_requests(spark):
     assert rows_of(courier_utilisation(spark, folder_of(spark, couriers=[(1, "x", "N", True)]))) == [(1, 0, 0, None)]
+
+
+def busy_tables():
+    """Many couriers with few requests each."""
+    rng = random.Random(3)
+    sent = [T + dt.timedelta(seconds=rng.randrange(900)) for _ in range(1200)]
+    ids = [rng.randrange(1, 301) for _ in sent]
+    return {
+        "couriers": [(c, "x", "N", rng.choice([True, False, None])) for c in range(1, 301)],
+        "delivery_orders": [(o, "y", "N", T) for o in range(1, 301)],
+        "assignments": [(o, rng.choice([-1, o])) for o in range(1, 301)],
+        "courier_feed": [(i, "patch", c, None, None, rng.random() < 0.5, t) for i, (c, t) in enumerate(zip(ids, sent), 1)],
+        "order_feed": [(i, "delete", c, None, None, None, t) for i, (c, t) in enumerate(zip(ids[:60], sent), 1)],
+        "assignment_feed": [(i, c, 301 - c, t) for i, (c, t) in enumerate(zip(ids[60:400], sent), 1)],
+    }
+
+
+def test_many_small_groups_need_no_buckets(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(scan, "bucketize", lambda *a: used.append(a))
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 300)
+    check(spark, folder_of(spark, **busy_tables()))
+    assert not used
+
+
+def test_repeated_and_null_rows(spark):
+    tables = busy_tables()
+    want = rows_of(courier_utilisation(spark, folder_of(spark, **tables)))
+    odd = {name: rows * 2 for name, rows in tables.items()}
+    odd["couriers"] += [(None, None, None, True)]
+    odd["assignments"] += [(None, 5), (7, None), (None, None)]
+    got = rows_of(courier_utilisation(spark, folder_of(spark, **odd)))
+    assert got == sort_rows([*want * 2, (None, 0, 0, None)])

courier_utilisation: plain windows unless a courier or order has very many requests

Symptom: Past a million events the query switched to bucketed scans, so from 10 to 50 copies of the sf0.1 tables its CPU time grew 7-fold and its shuffle 18-fold.
Evidence: Event logs showed every bucketed scan running its joins and windows four times, and each feed being de-duplicated whole to find a few requests.
Fix: Count the largest group in the source tables first and use one plain window per scan where all groups are small; filter and narrow the feeds before dropping copies; keep times instead of structs. Large groups are still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 919 -> 473 s, shuffle 3.42 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.67 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 219 -> 176 MB; at 6 GB of input CPU 3652 -> 1326 s, shuffle 23.05 -> 7.41 GB, spill 0.19 -> 0.00 GB, read 6.32 -> 4.05 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 990 -> 705 MB; with hot keys, at 1 GB of input CPU 935 -> 442 s, shuffle 3.40 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.67 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 413 -> 344 MB.

@@ -16,6 +16,9 @@ The bucket table is small next to the data, and the rows keep the
 (group, bucket) partitioning of step 2 through the join, so only the small side
 moves. The result equals the plain window for any input, and input that fits
 one bucket simply gets the plain window.
+
+Buckets run their input several times. Where no group is large, a plain window
+is as parallel and runs it once: ``small_groups`` tells from the source tables.
 """
 
 from __future__ import annotations
@@ -39,6 +42,11 @@ MAX_SPLITS = 4096
 SAMPLE_PER_SPLIT = 100
 SAMPLE_SEED = 17
 
+# A group of up to this part of a bucket adds little to a task, so it need not be split.
+SMALL_GROUP = 1 / 8
+# Groups are counted together by this many hashes of their key.
+GROUP_HASHES = 4096
+
 _BUCKET = "_scan_bucket"
 _KEY = "_scan_key"
 _COARSE = "_scan_coarse"
@@ -58,6 +66,23 @@ class Running:
     inclusive: bool = True
 
 
+def _bucket_rows(df: DataFrame, rows_per_bucket: int | None) -> int:
+    if rows_per_bucket is None:
+        return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+    return rows_per_bucket
+
+
+def small_groups(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> bool:
+    """Whether every group of rows with the same ``key`` is far smaller than a bucket.
+
+    Groups that share a hash are counted as one, so only a few counts are
+    shuffled however many keys there are, and no group is larger than it seems.
+    """
+    counts = df.groupBy(F.pmod(F.hash(key), F.lit(GROUP_HASHES))).count()
+    largest = counts.agg(F.max("count")).first()[0] or 0
+    return largest <= _bucket_rows(df, rows_per_bucket) * SMALL_GROUP
+
+
 def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> DataFrame | None:
     """Adds a bucket number that never decreases as ``key`` grows, or returns None if one bucket will do.
 
@@ -75,8 +100,7 @@ def bucketize(df: DataFrame, key: str, rows_per_bucket: int | None = None) -> Da
     once to be counted and, if it needs more than one bucket, once more for the
     sample. Only the count, the key's range and the split points reach the driver.
     """
-    if rows_per_bucket is None:
-        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(ROWS_PER_BUCKET)))
+    rows_per_bucket = _bucket_rows(df, rows_per_bucket)
     k = F.col(key).cast("double")
     keys = df.select(k.alias("_k")).where(F.col("_k").isNotNull())
     n, low, high = keys.agg(F.count("_k"), F.min("_k"), F.max("_k")).first()
@@ -136,13 +160,15 @@ def running(
     order: list[str],
     specs: list[Running],
     rows_per_bucket: int | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """Adds each running aggregate over rows of the same ``by`` in ``order``.
 
     ``order`` must make rows unique within a group; its first column must be
-    numeric and is the one that is bucketed.
+    numeric and is the one that is bucketed. ``small`` says that no group needs
+    buckets, which spares running the input to count it.
     """
-    x = bucketize(df, order[0], rows_per_bucket)
+    x = None if small else bucketize(df, order[0], rows_per_bucket)
     if x is None:
         return _plain(df, by, order, specs)
     # Group keys as non-null (is-null flag, text) pairs, so that the window, the
