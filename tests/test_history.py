@@ -3,10 +3,12 @@
 import pytest
 
 from helpers import rows_of, sort_rows
+from zonedispatch import schemas
+from zonedispatch.operators import scan
 from zonedispatch.operators.keyed import unnamed_ids
 from zonedispatch.operators.scan import ROWS_PER_BUCKET_CONF
 from zonedispatch.plans.changes import apply_courier_feed
-from zonedispatch.plans.history import courier_history
+from zonedispatch.plans.history import courier_history, record_versions
 from zonedispatch.sources.tables import read_table
 from pyspark.sql import functions as F
 
@@ -57,3 +59,36 @@ def test_new_ids_skip_named_ones(spark, per_bucket):
     rows = spark.createDataFrame([(i * 10,) for i in range(1, 7)], "seq long")
     got = unnamed_ids(rows, F.lit(10).cast("long"), named, "id", per_bucket)
     assert rows_of(got, ["seq", "id"]) == [(10, 13), (20, 14), (30, 16), (40, 17), (50, 18), (60, 19)]
+
+
+def changes_of_many():
+    """Couriers with a few patches and deletes each."""
+    couriers = [(c, f"n{c % 3}", "N", c % 2 == 0) for c in range(1, 201)]
+    feed = [(seq, "delete" if seq % 11 == 0 else "patch", seq * 7 % 211, None, [None, "N", "S"][seq % 3], seq % 5 == 0, None)
+            for seq in range(1, 1001)]
+    return couriers, feed
+
+
+def test_versions_of_many_couriers_need_no_buckets(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(scan, "bucketize", lambda *a: used.append(a))
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 400)
+    couriers, feed = (spark.createDataFrame(rows, schema) for rows, schema in
+                      zip(changes_of_many(), (schemas.COURIERS, schemas.COURIER_FEED)))
+    got = rows_of(record_versions(couriers, feed, "courier_id", list(FIELDS)))
+    assert got == sort_rows(simulate(couriers.collect(), feed.collect())) and not used
+
+
+def test_odd_rows_give_the_same_versions_with_buckets(spark):
+    couriers, feed = changes_of_many()
+    couriers = spark.createDataFrame(couriers + couriers[:50] + [(None, None, "N", None), (300, None, None, None)], schemas.COURIERS)
+    feed += [(2000, "patch", None, "a", None, None, None), (2001, "patch", None, "b", None, None, None),
+             (2002, "patch", 300, "c", None, None, None), (2003, "delete", None, None, None, None, None)]
+    feed = spark.createDataFrame(feed * 2, schemas.COURIER_FEED)
+    plain = rows_of(record_versions(couriers, feed, "courier_id", list(FIELDS)))
+    assert [r[3] for r in plain if r[0] is None] == [None] * 3
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "30")
+    try:
+        assert rows_of(record_versions(couriers, feed, "courier_id", list(FIELDS))) == plain
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

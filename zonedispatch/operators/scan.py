@@ -241,6 +241,7 @@ def rank_within(
     order: list[str],
     name: str = "rank",
     rows_per_bucket: int | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """Numbers rows 1, 2, ... within each ``by`` group in ``order``, like row_number."""
-    return running(df, by, order, [Running(name, "sum", F.lit(1).cast("long"))], rows_per_bucket)
+    return running(df, by, order, [Running(name, "sum", F.lit(1).cast("long"))], rows_per_bucket, small)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonedispatch.operators.keyed import last_id, one_per_seq, unnamed_ids
-from zonedispatch.operators.scan import Running, rank_within, running
+from zonedispatch.operators.scan import Running, rank_within, running, small_groups
 from zonedispatch.operators.timeline import replay
 from zonedispatch.plans.changes import COURIER_FIELDS
 from zonedispatch.session import cut_lineage
@@ -52,9 +52,14 @@ def record_versions(base: DataFrame, feed: DataFrame, key: str, fields: list[str
     Returns key, version, from_seq (null for the stored version), to_seq (null
     while current) and the fields. A patch that changes no value gives no version.
     """
-    events = one_per_seq(feed.where(F.col("op").isin("patch", "delete")).select(key, "seq", "op", *fields))
+    told = feed.where(F.col("op").isin("patch", "delete"))
+    small = small_groups(told.select(key), key)
+    events = one_per_seq(told.select(key, "seq", "op", *fields))
     # Stored records have no seq and so come first in every scan.
     events = events.unionByName(base.select(key, F.lit("stored").alias("op"), *fields), True)
+    if small:
+        # One shuffle by key serves every scan below, and moves the fields before they are copied for the scan.
+        events = events.repartition(key)
     setters = [
         Running(f"_was_{f}", "max",
                 F.when((F.col("op") == "stored") | F.col(f).isNotNull(), F.struct("seq", F.col(f).alias("value"))),
@@ -63,7 +68,7 @@ def record_versions(base: DataFrame, feed: DataFrame, key: str, fields: list[str
     ]
     ended = Running("_ended", "max", (F.col("op") == "delete").cast("int"), inclusive=False)
     known = Running("_known", "max", (F.col("op") == "stored").cast("int"))
-    events = running(events, [key], ["seq"], [*setters, ended, known])
+    events = running(events, [key], ["seq"], [*setters, ended, known], small=small)
 
     differs = F.lit(False)
     for f in fields:
@@ -73,11 +78,15 @@ def record_versions(base: DataFrame, feed: DataFrame, key: str, fields: list[str
         key, "seq", "op", *[F.when(F.col("op") == "stored", F.col(f))
                             .otherwise(F.coalesce(F.col(f), F.col(f"_was_{f}.value"))).alias(f) for f in fields]
     )
-    steps = cut_lineage(rank_within(cut_lineage(steps), [key], ["seq"], "version"))
-    ends = steps.select(key, (F.col("version") - 1).alias("version"), F.col("seq").alias("to_seq"))
-    return steps.where(F.col("op") != "delete").join(ends, [key, "version"], "left").select(
-        key, "version", F.col("seq").alias("from_seq"), "to_seq", *fields
-    )
+    if small:
+        steps = rank_within(steps, [key], ["seq"], "version", small=True)
+        following = F.lead("seq").over(Window.partitionBy(key).orderBy("seq"))
+        steps = cut_lineage(steps.withColumn("to_seq", F.when(F.col(key).isNotNull(), following)))
+    else:
+        steps = cut_lineage(rank_within(cut_lineage(steps), [key], ["seq"], "version"))
+        ends = steps.select(key, (F.col("version") - 1).alias("version"), F.col("seq").alias("to_seq"))
+        steps = steps.where(F.col("op") != "delete").join(ends, [key, "version"], "left")
+    return steps.where(F.col("op") != "delete").select(key, "version", F.col("seq").alias("from_seq"), "to_seq", *fields)
 
 
 def courier_history(spark: SparkSession, folder: str) -> DataFrame:
