@@ -1,4 +1,8 @@
-"""Comparison helpers shared by the tests."""
+"""Comparisons and table folders shared by the tests."""
+
+import tempfile
+
+from zonedispatch import schemas
 
 
 def _key(row):
@@ -13,3 +17,11 @@ def rows_of(df, cols=None):
 
 def sort_rows(rows):
     return sorted((tuple(r) for r in rows), key=_key)
+
+
+def folder_of(spark, **tables):
+    """A folder with every table, holding the given rows or none."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame(tables.get(name, []), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from helpers import rows_of
+from helpers import folder_of, rows_of
 from json_reference import decode
 from zonedispatch.operators import keyed
 from zonedispatch.operators.scan import ROWS_PER_BUCKET_CONF
@@ -114,3 +114,31 @@ def test_numbering_creates_does_not_read_the_log_again(spark, small, monkeypatch
     monkeypatch.setattr(keyed, "unnamed_ids", spy)
     apply_request_log(spark, small)
     assert files and not [f for f in files if "api_requests" in f]
+
+
+def test_numbering_creates_reads_only_creates_and_paths_of_new_ids(spark, small, monkeypatch):
+    unnamed_ids, rows = keyed.unnamed_ids, []
+
+    def spy(new_rows, start, named, name):
+        rows.append([(df.count(), spark.read.parquet(*df.inputFiles()).count()) for df in (new_rows, named)])
+        return unnamed_ids(new_rows, start, named, name)
+
+    monkeypatch.setattr(keyed, "unnamed_ids", spy)
+    apply_request_log(spark, small)
+    stored = read_table(spark, small, "couriers").count()
+    assert len(rows) == 2
+    for (creates, read), (_, paths) in rows:
+        assert creates == read and paths < stored
+
+
+def test_odd_log(spark):
+    # Requests made up for this test: copies, null paths and bodies, and ids that no create has got yet.
+    courier = '{"courier_id": 1, "name": "a", "zone": "N", "is_available": true}'
+    log = [(1, None, "POST", "/v1/couriers", courier), (2, None, "GET", "/v1/couriers/8", None),
+           (3, None, "POST", "/v2/couriers", courier), (4, None, "PUT", "/v1/couriers/9", None),
+           (5, None, "DELETE", None, None), (6, None, "PUT", None, courier), (7, None, "POST", "/v1/couriers", None),
+           (8, None, "GET", "/v1/orders/10", None)]
+    tables = {"couriers": [(5, "x", None, None), (5, "x", None, None)], "assignments": [(3, 7), (None, None)]}
+    got = rows_of(apply_request_log(spark, folder_of(spark, api_requests=log * 2, **tables)), ["id", "insert_seq", "name", "zone"])
+    assert got == [(5, None, "x", None)] * 2 + [(10, 1, "a", "N"), (11, 3, "a", "N")]
+    assert apply_request_log(spark, folder_of(spark, **tables)).count() == 2

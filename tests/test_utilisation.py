@@ -3,12 +3,10 @@
 import datetime as dt
 import os
 import random
-import tempfile
 
 import pytest
 
-from helpers import rows_of, sort_rows
-from zonedispatch import schemas
+from helpers import folder_of, rows_of, sort_rows
 from zonedispatch.operators import scan
 from zonedispatch.plans.utilisation import courier_utilisation
 from zonedispatch.sources.tables import read_table
@@ -53,13 +51,6 @@ def check(spark, folder):
     assert rows_of(courier_utilisation(spark, folder)) == walk(tables)
 
 
-def folder_of(spark, **tables):
-    folder = tempfile.mkdtemp(prefix="tables-")
-    for name, schema in schemas.TABLES.items():
-        spark.createDataFrame(tables.get(name, []), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder
-
-
 @pytest.mark.parametrize("rows_per_bucket", [1 << 20, 40])
 def test_random_requests(spark, rows_per_bucket):
     rng = random.Random(rows_per_bucket)

@@ -207,8 +207,14 @@ def apply_patches_and_deletes(base: DataFrame, feed: DataFrame, key: str, fields
     return keyed.apply_patches(kept, feed.where(F.col("op") == "patch"), key, fields)
 
 
+def inserted_rows(feed: DataFrame, fields: list[str]) -> DataFrame:
+    """seq and fields of every insert of a feed, once each."""
+    return keyed.one_per_seq(feed.where(F.col("op") == "insert").select("seq", *fields))
+
+
 def apply_feed(
-    base: DataFrame, feed: DataFrame, key: str, fields: list[str], start, named: DataFrame | None = None
+    base: DataFrame, feed: DataFrame, key: str, fields: list[str], start, named: DataFrame | None = None,
+    inserts: DataFrame | None = None,
 ) -> DataFrame:
     """The table after every insert, patch and delete of a feed, with ``insert_seq``.
 
@@ -216,9 +222,11 @@ def apply_feed(
     patch of a missing row does nothing, so the result does not depend on how
     the feed is ordered or split: that is what lets a stream apply it in
     batches. Inserts take ids ``start + 1, ...`` in seq order, skipping those
-    in ``named`` if given.
+    in ``named`` if given. ``inserts`` is what ``inserted_rows`` gives for
+    the feed, if it is at hand.
     """
-    inserts = keyed.one_per_seq(feed.where(F.col("op") == "insert").select("seq", *fields))
+    if inserts is None:
+        inserts = inserted_rows(feed, fields)
     patched = apply_patches_and_deletes(base, feed, key, fields)
     existing = patched.select(key, F.lit(None).cast("long").alias("insert_seq"), *fields)
     added = keyed.fresh_ids(inserts, start, key) if named is None else keyed.unnamed_ids(inserts, start, named, key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonedispatch.functions.routes import item_id
 from zonedispatch.operators import keyed
-from zonedispatch.plans.changes import COURIER_FIELDS, ORDER_FIELDS, apply_feed
+from zonedispatch.plans.changes import COURIER_FIELDS, ORDER_FIELDS, apply_feed, inserted_rows
 from zonedispatch.plans.lookups import requested_ids
 from zonedispatch.session import new_location
 from zonedispatch.sources.requests import decode_log
@@ -84,8 +84,9 @@ def apply_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every courier and order after the log's creates, patches and deletes, without dispatching.
 
     The decoded log is written once. Both new tables and the list of requests
-    that found nothing come from it and are written beside it. So are the ids
-    that requests name, which numbering the creates reads several times.
+    that found nothing come from it and are written beside it. Numbering the
+    creates reads them several times, so they are written apart, and so are the
+    paths that name an id which a create could otherwise get.
     """
     requests = read_table(spark, folder, "api_requests")
     couriers = read_table(spark, folder, "couriers")
@@ -94,13 +95,21 @@ def apply_request_log(spark: SparkSession, folder: str) -> DataFrame:
     loc = new_location(spark, "apply_request_log")
     operations = write_and_read(spark, log_operations(requests), f"{loc}/operations")
 
+    last_ids = spark.range(1).select(
+        keyed.last_id((couriers, "courier_id"), (assignments, "courier_id")).alias("courier"),
+        keyed.last_id((orders, "order_id"), (assignments, "order_id")).alias("order"),
+    ).first()
+    start = {entity: F.lit(last).cast("long") for entity, last in last_ids.asDict().items()}
+    is_new = (item_id("path", "couriers") > start["courier"]) | (item_id("path", "orders") > start["order"])
+    new_paths = write_and_read(spark, requests.select("path").where(is_new).distinct(), f"{loc}/new_paths")
+
     tables = {}
     for entity, base, key, fields in (("courier", couriers, "courier_id", COURIER_FIELDS),
                                       ("order", orders, "order_id", ORDER_FIELDS)):
         feed = operations.where(F.col("entity") == entity).withColumnRenamed("id", key)
-        named = write_and_read(spark, requested_ids(requests, f"{entity}s", key, method=None), f"{loc}/named_{entity}s")
-        start = keyed.last_id((base, key), (assignments, key))
-        tables[entity] = apply_feed(base, feed, key, fields, start, named)
+        named = requested_ids(new_paths, f"{entity}s", key, method=None)
+        inserts = write_and_read(spark, inserted_rows(feed, fields), f"{loc}/inserted_{entity}s")
+        tables[entity] = apply_feed(base, feed, key, fields, start[entity], named, inserts)
     out = write_set(spark, loc, {"couriers": tables["courier"], "delivery_orders": tables["order"],
                                  "not_found": not_found(operations, couriers, orders)})
 
